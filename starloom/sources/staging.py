@@ -75,7 +75,7 @@ SHOP_COLUMNS = ["feed", "source_file", "event_time", "event_type", "order_id", "
 def _strict_number(feed: str, column: str, type_name: str):
     """Typed value; non-empty text that is not a valid number fails the job, naming feed and column."""
     text = F.col(column)
-    typed = F.try_cast(F.nullif(text, F.lit("")), type_name)
+    typed = F.nullif(text, F.lit("")).try_cast(type_name)
     bad = text.isNotNull() & (text != F.lit("")) & typed.isNull()
     message = F.concat(F.lit(f"shop feed {feed}: column {column} cannot be typed as {type_name}: '"), text, F.lit("'"))
     return F.when(bad, F.raise_error(message).cast(type_name)).otherwise(typed).alias(column)
