@@ -17,7 +17,7 @@ from starloom.plans import daily, lake, lookup, shop, upsert, warehouse
 from starloom.plans.music import MusicSources, load_music_sources
 from starloom.session import new_work_dir, prepare
 from starloom.sources.landed import read_csv_event_records, read_log_records, read_song_records
-from starloom.sources.staging import stage_activity_log, stage_song_catalog
+from starloom.sources import staging
 
 
 def _path(tables: str, name: str) -> str:
@@ -31,12 +31,12 @@ def _music(spark: SparkSession, tables: str) -> MusicSources:
 
 def _catalog(spark, tables):
     prepare(spark)
-    return stage_song_catalog(read_song_records(spark, _path(tables, "song_files")))
+    return staging.stage_song_catalog(read_song_records(spark, _path(tables, "song_files")))
 
 
 def _log(spark, tables):
     prepare(spark)
-    return stage_activity_log(read_log_records(spark, _path(tables, "listen_events")))
+    return staging.stage_activity_log(read_log_records(spark, _path(tables, "listen_events")))
 
 
 def _events(spark, tables):
@@ -52,11 +52,11 @@ def _feeds(spark, tables):
 
 # --- staging --------------------------------------------------------------------
 
-def stage_activity_log_table(spark: SparkSession, tables: str) -> DataFrame:
+def stage_activity_log(spark: SparkSession, tables: str) -> DataFrame:
     return _log(spark, tables)
 
 
-def stage_song_catalog_table(spark: SparkSession, tables: str) -> DataFrame:
+def stage_song_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return _catalog(spark, tables)
 
 
@@ -70,9 +70,7 @@ def first_record_per_file(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stage_shop_feeds(spark: SparkSession, tables: str) -> DataFrame:
-    from starloom.sources.staging import SHOP_COLUMNS, stage_shop_feeds as stage
-
-    return stage(_feeds(spark, tables)).select(*SHOP_COLUMNS)
+    return staging.stage_shop_feeds(_feeds(spark, tables)).select(*staging.SHOP_COLUMNS)
 
 
 # --- upsert star ----------------------------------------------------------------------
