@@ -11,12 +11,15 @@ file at a time; the result equals one load of all rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import storage
 from starloom.functions.text import full_name, text_to_number
-from starloom.operators.loads import read_csv_quoted, upsert_rows, write_clustered, write_csv_quoted
+from starloom.operators.loads import read_csv_quoted, write_clustered, write_csv_quoted
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.ranking import first_per_key
 from starloom.schemas import CONSOLIDATED_EVENT_FIELDS, ddl
 
@@ -157,24 +160,42 @@ def run_lookup_load(spark: SparkSession, events: DataFrame, out: str) -> DataFra
     return consolidated
 
 
+def read_lookup_state(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """A lookup table as the committed batches left it: the newest commit's row per key."""
+    spec = LOOKUPS[table]
+    rows = storage.read_deltas(spark, out, table, spec["schema"], storage.commits(spark, out))
+    return first_per_key(rows, spec["key"], [F.col("commit").desc()]).select(*spec["schema"].names)
+
+
 def run_lookup_incremental(spark: SparkSession, events: DataFrame, out: str, files: list[str] | None = None) -> DataFrame:
     """Merge the export into the stored lookups one CSV file at a time, in name order.
 
-    Each batch keeps its last row per key and replaces only those keys of the
-    stored table; re-running the latest batch therefore changes nothing.
-    Returns the final session/item lookup.
+    Every file is one batch and one commit holding only that batch's last row
+    per key; a key's newest commit wins when the table is read, so a batch
+    replaces exactly the keys it touches and running a batch again changes
+    nothing.  All pending batches are computed in one pass, each tagged with
+    its commit number, and their markers are written in file order.  Without
+    ``files``, every file not yet applied is loaded.  Returns the final
+    session/item lookup.
     """
-    names = files or [r[0] for r in events.select("csv_file").distinct().orderBy("csv_file").collect()]
-    for name in names:
-        batch = events.where(F.col("csv_file") == F.lit(name))
-        for table in LOOKUPS:
-            path = f"{out}/{table}"
-            spec = LOOKUPS[table]
-            stored = storage.read_current(spark, path, spec["schema"])
-            winners = last_write_wins(lookup_rows(batch, table), table)
-            merged = upsert_rows(stored, winners, spec["key"], [])
+    markers = storage.commits(spark, out)
+    applied = {m["file"] for _, m in markers}
+    if files is None:
+        names = [r[0] for r in events.select("csv_file").distinct().orderBy("csv_file").collect()]
+        files = [n for n in names if n not in applied]
+    first = (markers[-1][0] if markers else 0) + 1
+    if files:
+        run = uuid.uuid4().hex[:12]
+        numbering = spark.createDataFrame([(f, first + i) for i, f in enumerate(files)], "csv_file string, commit int")
+        batches = events.join(broadcast_if_small(numbering), "csv_file")
+        for table, spec in LOOKUPS.items():
+            rows = lookup_rows(batches, table).join(broadcast_if_small(numbering), "csv_file")
+            winners = first_per_key(rows, ["commit", *spec["key"]], [F.col(c).desc() for c in ORDER])
             rest = [c for c in spec["key"] if c not in spec["cluster"]]
-            # The new version is a new folder, so it may be computed from the current one.
-            version = storage.version_path(path, storage.current_version(spark, path) + 1)
-            write_clustered(merged, version, spec["cluster"], rest)
-    return storage.read_current(spark, f"{out}/session_item", LOOKUPS["session_item"]["schema"])
+            (winners.select(*spec["schema"].names, "commit")
+             .repartitionByRange(F.col("commit"), *[F.col(c) for c in spec["cluster"]])
+             .sortWithinPartitions("commit", *spec["cluster"], *rest)
+             .write.mode("overwrite").partitionBy("commit").parquet(f"{out}/{table}/run={run}"))
+        for i, name in enumerate(files):
+            storage.mark_commit(spark, out, first + i, {"run": run, "file": name})
+    return read_lookup_state(spark, out, "session_item")

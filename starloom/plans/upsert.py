@@ -12,7 +12,8 @@ stopped run resumes where it stopped.
 
 from __future__ import annotations
 
-import json
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ from pyspark.sql import types as T
 from starloom import storage
 from starloom.functions.time import calendar_parts, day_name, epoch_ms_to_timestamp
 from starloom.operators.filters import plays
-from starloom.operators.joins import lowest_id_per_match_key, new_members
+from starloom.operators.joins import broadcast_if_small, lowest_id_per_match_key, new_members
 from starloom.operators.keys import line_blocks, sequence_numbers
-from starloom.operators.quality import check_constraints, check_foreign_key, gate, union_checks
+from starloom.operators.quality import check_constraints, check_foreign_keys, gate, union_checks
 from starloom.operators.ranking import first_per_key
 from starloom.plans.music import load_music_sources
 from starloom.schemas import UPSERT_STAR
@@ -86,8 +87,11 @@ def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return lowest_id_per_match_key(joined, "song_id", ["artist_id"])
 
 
-def upsert_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Matched plays only, one song each, numbered 1..n in (log_file, line_no) order."""
+def upsert_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Matched plays only, one song each, numbered 1..n in (log_file, line_no) order.
+
+    ``carry`` names extra log columns to keep on each fact row.
+    """
     lookup = song_lookup(songs, artists)
     p = plays(log)
     matched = p.join(lookup, (p["song"] == lookup["title"]) & (p["artist"] == lookup["artist_name"])
@@ -103,6 +107,7 @@ def upsert_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame) -> Da
         F.col("session_id").cast("long").alias("session_id"),
         "location",
         "user_agent",
+        *carry,
     )
 
 
@@ -118,14 +123,19 @@ def build_upsert_star(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame
     }
 
 
-def foreign_key_checks(star: dict[str, DataFrame]) -> DataFrame:
-    """Orphan references: songs to artists, plays to songs, artists, users and time."""
-    return union_checks([
-        check_foreign_key(star["songs"], "artist_id", star["artists"], "artist_id", "songs.artist_id"),
-        check_foreign_key(star["songplays"], "song_id", star["songs"], "song_id", "songplays.song_id"),
-        check_foreign_key(star["songplays"], "artist_id", star["artists"], "artist_id", "songplays.artist_id"),
-        check_foreign_key(star["songplays"], "user_id", star["users"], "user_id", "songplays.user_id"),
-        check_foreign_key(star["songplays"], "start_time", star["time"], "start_time", "songplays.start_time"),
+def foreign_key_checks(star: dict[str, DataFrame], children: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Orphan references: songs to artists, and plays to songs, artists, users and time.
+
+    With ``children``, only those child rows are checked (against the full
+    parent tables of ``star``).
+    """
+    c = children or star
+    return check_foreign_keys([
+        (c["songs"], "artist_id", star["artists"], "artist_id", "songs.artist_id"),
+        (c["songplays"], "song_id", star["songs"], "song_id", "songplays.song_id"),
+        (c["songplays"], "artist_id", star["artists"], "artist_id", "songplays.artist_id"),
+        (c["songplays"], "user_id", star["users"], "user_id", "songplays.user_id"),
+        (c["songplays"], "start_time", star["time"], "start_time", "songplays.start_time"),
     ])
 
 
@@ -143,75 +153,91 @@ def songs_by_user(star: dict[str, DataFrame]) -> DataFrame:
 
 # --- whole job -----------------------------------------------------------------
 #
-# Stored layout: each table is a folder of commit deltas, ``<table>/commit=N``,
-# holding only the rows commit N added (users: the rows it changed).  A
-# commit is in force once its marker ``_commits/N`` exists; the marker lists
-# the log files the commit applied and the last fact id.  A run that dies
-# before writing the marker leaves nothing visible, and its deltas are
-# replaced when commit N is written again.
-
-
-def _committed(spark: SparkSession, out: str) -> list[tuple[int, dict]]:
-    markers = []
-    for path in storage.list_files(spark, f"{out}/_commits"):
-        name = path.rsplit("/", 1)[-1]
-        if name.isdigit():
-            markers.append((int(name), json.loads(storage.read_text(spark, path))))
-    return sorted(markers)
+# Stored layout: commit deltas (``starloom.storage``).  Each commit adds the
+# songs, artists and timestamps it saw first, the users it changed and its
+# new facts; its marker names the run that wrote it, the log files it applied
+# and the last fact id.  One pass computes the rows of every pending commit,
+# each tagged with its commit number, exactly as if the files were applied
+# one after another; the markers are then written in file order.  A run that
+# stops before a marker leaves that commit and later ones invisible, and the
+# next run computes them again.
 
 
 def read_upsert_star(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The committed upsert star: the union of committed deltas, users by latest commit."""
-    commits = [n for n, _ in _committed(spark, out)]
+    done = storage.commits(spark, out)
     star = {}
     for s in UPSERT_STAR:
-        path = f"{out}/{s.name}"
-        if not commits or not storage.exists(spark, path):
-            star[s.name] = spark.createDataFrame([], s.schema)
-            continue
-        schema = T.StructType(s.schema.fields + [T.StructField("commit", T.IntegerType())])
-        rows = spark.read.schema(schema).parquet(path).where(F.col("commit").isin(commits))
+        rows = storage.read_deltas(spark, out, s.name, s.schema, done)
         if s.name == "users":
             rows = first_per_key(rows, ["user_id"], [F.col("commit").desc()])
         star[s.name] = rows.drop("commit")
     return star
 
 
-def merge_batch(stored: dict[str, DataFrame], catalog: DataFrame, log: DataFrame, last_id: int) -> dict[str, DataFrame]:
-    """Rows one commit adds: unseen songs, artists and timestamps, changed users, new facts.
+def plan_commits(stored: dict[str, DataFrame], catalog: DataFrame, log: DataFrame, files: list[str],
+                 first: int, last_id: int, per_file: bool) -> dict[str, DataFrame]:
+    """The rows each pending commit adds, tagged with ``commit``, in one pass.
 
-    Users already stored keep their names and gender and take the batch's
-    level; new users come whole from the batch.  Facts are matched against
-    the stored songs plus the new ones and numbered after ``last_id``.
+    The catalog belongs to the first commit.  A timestamp belongs to the
+    first commit that plays it, unless stored.  A user gets a row in every
+    commit that plays them: names as stored (else from their first tuple in
+    the run), level from that commit's last applied tuple.  Facts are
+    numbered after ``last_id`` in (log_file, line_no) order.
     """
-    songs = new_members(upsert_songs(catalog), stored["songs"], ["song_id"])
-    artists = new_members(upsert_artists(catalog), stored["artists"], ["artist_id"])
-    time = new_members(upsert_time(log), stored["time"], ["start_time"])
-    batch_users = upsert_users(log).alias("b")
-    old = stored["users"].withColumn("_stored", F.lit(True)).alias("s")
-    joined = batch_users.join(old, "user_id", "left")
-    is_stored = F.col("s._stored").isNotNull()
-    users = joined.select(
-        "user_id",
-        *[F.when(is_stored, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
-          for c in ("first_name", "last_name", "gender")],
-        F.col("b.level").alias("level"),
-    )
-    all_songs = stored["songs"].unionByName(songs)
-    all_artists = stored["artists"].unionByName(artists)
-    facts = upsert_songplays(log, all_songs, all_artists).withColumn(
+    spark = log.sparkSession
+    numbering = spark.createDataFrame(
+        [(f, first + i if per_file else first) for i, f in enumerate(files)], "log_file string, commit int")
+    batch = log.join(broadcast_if_small(numbering), "log_file")
+    p = plays(batch)
+    songs = new_members(upsert_songs(catalog), stored["songs"], ["song_id"]).withColumn("commit", F.lit(first))
+    artists = new_members(upsert_artists(catalog), stored["artists"], ["artist_id"]).withColumn("commit", F.lit(first))
+
+    first_play = p.groupBy("ts").agg(F.min("commit").alias("commit"))
+    start = epoch_ms_to_timestamp("ts")
+    time = new_members(
+        first_play.select(start.alias("start_time"), *calendar_parts(start), day_name(start).alias("weekday"), "commit"),
+        stored["time"], ["start_time"])
+
+    tuples = (p.where(F.col("user_id").isNotNull())
+              .groupBy("commit", "log_file", *USER_TUPLE).agg(F.min("line_no").alias("first_line")))
+    applied = F.struct("log_file", "first_line")
+    run_names = tuples.groupBy("user_id").agg(F.min_by(F.struct("first_name", "last_name", "gender"), applied).alias("_n"))
+    levels = tuples.groupBy("user_id", "commit").agg(F.max_by("level", applied).alias("level"))
+    old = stored["users"].select("user_id", F.struct("first_name", "last_name", "gender").alias("_s"))
+    names = run_names.join(old, "user_id", "left").select("user_id", F.coalesce("_s", "_n").alias("_names"))
+    users = levels.join(names, "user_id").select(
+        "user_id", "_names.first_name", "_names.last_name", "_names.gender", "level", "commit")
+
+    all_songs = stored["songs"].unionByName(songs.drop("commit"))
+    all_artists = stored["artists"].unionByName(artists.drop("commit"))
+    facts = upsert_songplays(batch, all_songs, all_artists, carry=("commit",)).withColumn(
         "songplay_id", F.col("songplay_id") + F.lit(last_id))
     return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": facts}
 
 
-def _apply(stored: dict[str, DataFrame], delta: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    out = {}
-    for name, df in stored.items():
-        if name == "users":
-            out[name] = stored[name].join(delta[name].select("user_id"), "user_id", "left_anti").unionByName(delta[name])
-        else:
-            out[name] = df.unionByName(delta[name])
-    return out
+def commit_checks(stored: dict[str, DataFrame], delta: dict[str, DataFrame]) -> DataFrame:
+    """Rules for the rows the pending commits add; stored rows passed them when committed.
+
+    Not-null and unique keys among the new rows (a user once per commit), no
+    new key already stored (users excepted: their rows replace the stored
+    ones), and every reference from a new row resolving to a stored or new
+    parent.
+    """
+    parts = []
+    for s in UPSERT_STAR:
+        rule = replace(s, primary_key=("commit",) + s.primary_key) if s.name == "users" else s
+        parts.append(check_constraints(delta[s.name], rule))
+    tagged = lambda t, name, key: t.select(F.lit(name).alias("t"), F.col(key).cast("string").alias("k"))
+    new_keys = union_checks([tagged(delta[s.name], s.name, s.primary_key[0]) for s in UPSERT_STAR if s.name != "users"])
+    old_keys = union_checks([tagged(stored[s.name], s.name, s.primary_key[0]) for s in UPSERT_STAR if s.name != "users"])
+    clash = new_keys.join(old_keys, ["t", "k"], "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(clash.select(F.lit("stored_key").alias("check"), F.lit("songs,artists,time,songplays").alias("subject"),
+                              F.col("n").cast("long").alias("observed"), (F.col("n") == 0).alias("passed")))
+    new = {name: df.drop("commit") for name, df in delta.items()}
+    full = {name: stored[name].unionByName(new[name]) for name in stored}
+    parts.append(foreign_key_checks(full, new))
+    return union_checks(parts)
 
 
 def run_upsert_load(spark: SparkSession, catalog_path: str, log_path: str, out: str,
@@ -220,31 +246,33 @@ def run_upsert_load(spark: SparkSession, catalog_path: str, log_path: str, out:
 
     Log files are applied in ascending name order, all in one commit or, with
     ``per_file``, one commit each; ``max_files`` stops after that many files
-    (a later run resumes).  Each commit is checked for not-null, key and
-    foreign-key rules before its marker is written.  Returns the committed
-    play facts.
+    (a later run resumes with the rest).  The pending commits are checked for
+    not-null, key and foreign-key rules before any marker is written.
+    Returns the committed play facts.
     """
     src = load_music_sources(spark, catalog_path, log_path)
-    markers = _committed(spark, out)
+    markers = storage.commits(spark, out)
     applied = {f for _, m in markers for f in m["files"]}
     last_id = markers[-1][1]["last_songplay_id"] if markers else 0
-    number = markers[-1][0] if markers else 0
+    first = (markers[-1][0] if markers else 0) + 1
+    # One small row per log file: file names are metadata, not data.
     files = [r[0] for r in src.log.select("log_file").distinct().orderBy("log_file").collect()]
     pending = [f for f in files if f not in applied]
     if max_files is not None:
         pending = pending[:max_files]
-    groups = [[f] for f in pending] if per_file else ([pending] if pending or not markers else [])
-    for group in groups:
-        stored = read_upsert_star(spark, out)
-        batch = src.log.where(F.col("log_file").isin(group))
-        delta = merge_batch(stored, src.catalog, batch, last_id)
-        delta = {k: v.checkpoint() for k, v in delta.items()}
-        star = _apply(stored, delta)
-        gate(union_checks([constraint_checks(star), foreign_key_checks(star)]))
-        number += 1
-        for name, df in delta.items():
-            (df.withColumn("commit", F.lit(number)).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").partitionBy("commit").parquet(f"{out}/{name}"))
-        last_id = delta["songplays"].agg(F.coalesce(F.max("songplay_id"), F.lit(last_id))).first()[0]
-        storage.write_text(spark, f"{out}/_commits/{number:06d}", json.dumps({"files": group, "last_songplay_id": last_id}))
+    if not pending and markers:
+        return read_upsert_star(spark, out)["songplays"]
+    run = uuid.uuid4().hex[:12]
+    stored = read_upsert_star(spark, out)
+    for name, df in plan_commits(stored, src.catalog, src.log, pending, first, last_id, per_file).items():
+        storage.write_deltas(df, out, name, run)
+    delta = {s.name: spark.read.schema(T.StructType(s.schema.fields + [T.StructField("commit", T.IntegerType())]))
+             .parquet(f"{out}/{s.name}/run={run}") for s in UPSERT_STAR}
+    gate(commit_checks(stored, delta))
+    last_ids = dict(delta["songplays"].groupBy("commit").agg(F.max("songplay_id")).collect())
+    commit_files = [[f] for f in pending] if per_file else [pending]
+    for i, group in enumerate(commit_files):
+        number = first + i
+        last_id = last_ids.get(number, last_id)
+        storage.mark_commit(spark, out, number, {"run": run, "files": group, "last_songplay_id": last_id})
     return read_upsert_star(spark, out)["songplays"]

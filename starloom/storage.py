@@ -5,16 +5,27 @@ because they go through the session's Hadoop configuration rather than the
 local disk of the machine running Python.
 
 Parquet tables cannot be changed in place, and Spark refuses to overwrite a
-table it is reading.  Tables that change from run to run are therefore kept
-as numbered versions, ``<table>/v=000001`` and so on: a run computes the
-new state, writes it as the next version, and readers take the highest
-version whose ``_SUCCESS`` marker exists.  A half-written version is never
-read, so a job that dies mid-write leaves the previous state in force.
+table it is reading.  Two layouts cover the tables that change from run to
+run:
+
+* versions, ``<table>/v=000001`` and so on: a run writes the whole new
+  state as the next version, and readers take the highest version whose
+  ``_SUCCESS`` marker exists;
+* commit deltas, ``<table>/commit=7``: a run writes only the rows it adds,
+  then a marker ``_commits/000007`` that makes all of that commit's deltas
+  visible at once.  Readers take the deltas of marked commits only.
+
+Either way a job that dies mid-write leaves the previous state in force,
+and writing the same version or commit again replaces what it left.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,6 +45,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def commits(spark: SparkSession, root: str) -> list[tuple[int, dict]]:
+    """Committed commit numbers under ``root`` with the payload of each marker, ascending."""
+    out = []
+    for path in list_files(spark, f"{root}/_commits"):
+        name = path.rsplit("/", 1)[-1]
+        if name.isdigit():
+            out.append((int(name), json.loads(read_text(spark, path))))
+    return sorted(out)
+
+
+def write_deltas(df: DataFrame, root: str, table: str, run: str) -> None:
+    """Write the rows a run's commits add to a table, partitioned by ``commit``.
+
+    Each run writes under its own folder, so a run never overwrites files it
+    did not make; a commit's rows stay invisible until its marker names the run.
+    """
+    df.write.mode("overwrite").partitionBy("commit").parquet(f"{root}/{table}/run={run}")
+
+
+def read_deltas(spark: SparkSession, root: str, table: str, schema, done: list[tuple[int, dict]]) -> DataFrame:
+    """The committed deltas of a table, with their ``commit`` number (empty if none)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("run", T.StringType()),
+                                                T.StructField("commit", T.IntegerType())])
+    if not done or not exists(spark, f"{root}/{table}"):
+        return spark.createDataFrame([], full).drop("run")
+    rows = spark.read.schema(full).parquet(f"{root}/{table}")
+    keep = F.lit(False)
+    by_run: dict[str, list[int]] = {}
+    for number, payload in done:
+        by_run.setdefault(payload["run"], []).append(number)
+    for run, numbers in by_run.items():
+        keep = keep | ((F.col("run") == F.lit(run)) & F.col("commit").isin(numbers))
+    return rows.where(keep).drop("run")
+
+
+def mark_commit(spark: SparkSession, root: str, commit: int, payload: dict) -> None:
+    """Make commit ``commit`` visible; ``payload`` must name the ``run`` that wrote it."""
+    write_text(spark, f"{root}/_commits/{commit:06d}", json.dumps(payload))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, hpath = _fs(spark, path)
