@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import play_hash
@@ -25,7 +25,7 @@ from starloom.plans.music import MusicSources
 from starloom.schemas import DAILY_STAR, ddl
 from starloom.sources.dated import stage_dated_log
 from starloom.sources.landed import read_song_records
-from starloom.sources.staging import stage_song_catalog
+from starloom.sources.staging import stage_activity_log, stage_song_catalog
 
 FACT_SCHEMA = ddl(
     "playid string, start_time timestamp_ntz, userid bigint, level string, songid string, artistid string, "
@@ -54,9 +54,13 @@ def daily_users(log: DataFrame) -> DataFrame:
     return p.select("user_id", "first_name", "last_name", "gender", "level").distinct()
 
 
-def daily_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every play, left-joined to the catalog on whole-second lengths, with a hashed key."""
-    p = plays(log).select("ts", "user_id", "level", "session_id", "location", "user_agent", "song", "artist", "length")
+def daily_songplays(log: DataFrame, catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every play, left-joined to the catalog on whole-second lengths, with a hashed key.
+
+    ``carry`` names extra log columns to keep on each fact row.
+    """
+    p = plays(log).select("ts", "user_id", "level", "session_id", "location", "user_agent", "song", "artist", "length",
+                          *carry)
     c = catalog.select("title", "artist_name", "duration", "song_id", "artist_id")
     start = epoch_ms_to_second("ts")
     return catalog_match(p, c, how="left", whole_seconds=True).select(
@@ -69,6 +73,7 @@ def daily_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("session_id").cast("long").alias("sessionid"),
         "location",
         "user_agent",
+        *carry,
     )
 
 
@@ -152,12 +157,67 @@ def log_dates(log_records: DataFrame) -> list[dt.date]:
 
 def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, out: str,
                        dates: list | None = None, rerun: bool = True) -> DataFrame:
-    """Run the daily load for every date in order (then rerun the middle one); return the whole fact."""
+    """Load every run date, as the daily job would one date after another, in one pass.
+
+    Each log row lands in the fact partition of the date its file names, and
+    every date's partition is replaced, never appended to.  The dimensions
+    end as the last run leaves them (users of the last date in replace
+    mode), and each run's dimension gate is evaluated for its own date in
+    one grouped check.  With ``rerun``, the middle date is then loaded again
+    by the daily job itself, which must leave the same state.  Returns the
+    whole fact table.
+    """
+    from starloom.sources.dated import file_date
     from starloom.sources.landed import read_log_records
 
-    days = dates or log_dates(read_log_records(spark, log_path))
-    for day in days:
-        run_daily_load(spark, log_path, catalog_path, day, out)
+    records = read_log_records(spark, log_path).withColumn("run_date", file_date("log_file"))
+    days = sorted(dates or log_dates(records))
+    log = stage_activity_log(records.where(F.col("run_date").isin(days))).join(
+        records.select("log_file", "line_no", "run_date").where(F.col("run_date").isin(days)), ["log_file", "line_no"])
+    catalog = stage_song_catalog(read_song_records(spark, catalog_path))
+    fact = daily_songplays(log, catalog, carry=("run_date",))
+    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_date").parquet(f"{out}/songplays"))
+    stored = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")
+    last = days[-1]
+    dims = {
+        "songs": daily_songs(catalog),
+        "artists": daily_artists(catalog),
+        "users": daily_users(log.where(F.col("run_date") == F.lit(last))),
+        "time": daily_time(stored),
+    }
+    for name, df in dims.items():
+        _load_dimension(df, f"{out}/{name}", "replace")
+    gate(backfill_checks(spark, out, log, stored, days))
     if rerun and days:
         run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out)
     return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")
+
+
+def backfill_checks(spark: SparkSession, out: str, log: DataFrame, fact: DataFrame, days: list) -> DataFrame:
+    """The dimension gate of every run date at once.
+
+    Songs and artists are the same for every run; users are that date's
+    distinct play tuples; time holds every fact row loaded up to that date.
+    """
+    songs = dimension_checks({n: spark.read.parquet(f"{out}/{n}") for n in DIMENSION_IDS}).where(
+        F.col("subject").isin("songs", "artists"))
+    day_list = spark.createDataFrame([(d,) for d in days], "run_date date")
+    users = (daily_users(log).join(log.select("user_id", "run_date").distinct(), "user_id")
+             .groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("user_id").isNull()).alias("nulls")))
+    per_day_users = day_list.join(users, "run_date", "left").select(
+        "run_date", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("nulls", F.lit(0)).alias("nulls"))
+    rows_per_day = fact.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    time_rows = day_list.join(rows_per_day, "run_date", "left").select(
+        "run_date", F.sum(F.coalesce("rows", F.lit(0))).over(upto).alias("n"))
+    label = lambda what: F.concat(F.lit(what + "@"), F.col("run_date").cast("string"))
+    return union_checks([
+        songs,
+        per_day_users.select(F.lit("row_count").alias("check"), label("users").alias("subject"),
+                             F.col("n").cast("long").alias("observed"), (F.col("n") != 0).alias("passed")),
+        per_day_users.select(F.lit("null_id").alias("check"), label("users").alias("subject"),
+                             F.col("nulls").cast("long").alias("observed"), (F.col("nulls") == 0).alias("passed")),
+        time_rows.select(F.lit("row_count").alias("check"), label("time").alias("subject"),
+                         F.col("n").cast("long").alias("observed"), (F.col("n") != 0).alias("passed")),
+    ])
