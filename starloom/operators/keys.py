@@ -21,23 +21,28 @@ BLOCK_ROWS = 1_000_000
 HASH_BLOCKS = 1024
 
 
-def sequence_numbers(df: DataFrame, name: str, order: list[Column], block: list[Column], start: int = 1) -> DataFrame:
+def sequence_numbers(df: DataFrame, name: str, order: list[Column], block: list[Column], start: int = 1,
+                     within: list[str] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``.
 
     ``block`` must be a coarsening of ``order``: every row of an earlier
     block sorts before every row of a later one, and blocks sort by their
     own values ascending.  ``order`` must be total for stable numbers.
+    With ``within``, numbering restarts at ``start`` for each value of those
+    columns (which must be constant inside a block).
     """
+    within = within or []
     block_cols = [f"_blk{i}" for i in range(len(block))]
     with_block = df.select("*", *[b.alias(n) for b, n in zip(block, block_cols)])
-    counts = with_block.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_n"))
+    counts = with_block.groupBy(*within, *block_cols).agg(F.count(F.lit(1)).alias("_n"))
     # One row per block: this window sees only the block table, never the data.
-    before = Window.orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*block_cols, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start - 1)).alias("_base"))
-    within = Window.partitionBy(*block_cols).orderBy(*order)
+    before = Window.partitionBy(*within).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*within, *block_cols,
+                            (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start - 1)).alias("_base"))
+    inside = Window.partitionBy(*within, *block_cols).orderBy(*order)
     return (
-        with_block.join(offsets, block_cols)
-        .withColumn(name, (F.col("_base") + F.row_number().over(within)).cast("long"))
+        with_block.join(offsets, [*within, *block_cols])
+        .withColumn(name, (F.col("_base") + F.row_number().over(inside)).cast("long"))
         .drop("_base", *block_cols)
     )
 

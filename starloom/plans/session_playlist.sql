@@ -9,4 +9,4 @@ WITH user_session AS (
 busiest AS (SELECT user_id, session_id FROM user_session GROUP BY 1, 2
             ORDER BY count(*) DESC, user_id ASC NULLS FIRST, session_id ASC NULLS FIRST LIMIT 1)
 SELECT item_in_session, artist, song, username FROM user_session JOIN busiest USING (user_id, session_id)
-ORDER BY item_in_session
+ORDER BY item_in_session ASC NULLS FIRST

@@ -125,18 +125,20 @@ class TableSpec:
     partition_by: tuple[str, ...] = field(default=())
 
 
+# Not-null columns and keys as the upsert star declares them.
 UPSERT_STAR = [
     TableSpec("songs", ddl("song_id string, title string, artist_id string, year int, duration double"),
-              ("song_id", "title", "artist_id"), ("song_id",)),
+              ("song_id", "artist_id"), ("song_id",)),
     TableSpec("artists", ddl("artist_id string, name string, location string, latitude double, longitude double"),
-              ("artist_id", "name"), ("artist_id",)),
+              ("artist_id",), ("artist_id",)),
     TableSpec("users", ddl("user_id bigint, first_name string, last_name string, gender string, level string"),
-              ("user_id", "level"), ("user_id",)),
+              ("user_id",), ("user_id",)),
     TableSpec("time", ddl("start_time timestamp_ntz, hour int, day int, week int, month int, year int, "
                           "weekday string"), ("start_time",), ("start_time",)),
     TableSpec("songplays", ddl("songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, "
                                "song_id string, artist_id string, session_id bigint, location string, "
-                               "user_agent string"), ("songplay_id", "start_time", "level"), ("songplay_id",)),
+                               "user_agent string"),
+              ("songplay_id", "song_id", "start_time", "user_id", "artist_id"), ("songplay_id",)),
 ]
 
 WAREHOUSE_STAR = [
