@@ -20,7 +20,7 @@ from starloom.functions.text import play_hash
 from starloom.functions.time import calendar_parts, day_number, epoch_ms_to_second
 from starloom.operators.filters import plays
 from starloom.operators.joins import catalog_match
-from starloom.operators.quality import check_constraints, check_dimension, gate, union_checks
+from starloom.operators.quality import CheckFailed, check_constraints, check_dimension, gate, union_checks
 from starloom.plans.music import MusicSources
 from starloom.schemas import DAILY_STAR, ddl
 from starloom.sources.dated import stage_dated_log
@@ -124,8 +124,11 @@ def run_daily_load(spark: SparkSession, log_template: str, catalog_path: str, ru
                    dimension_mode: str = "replace", forbidden_count: int = 0, log_format: str = "landed") -> DataFrame:
     """Load one run date: stage its log files, replace its fact partition, reload and gate dimensions.
 
-    A rerun for the same date replaces the same partition, so it leaves the
-    same state.  Returns the fact rows of the run date as stored.
+    The fact partition is written first and the dimensions after it (time is
+    derived from the stored fact); the gate then raises ``CheckFailed`` if a
+    dimension is empty or has null ids, leaving the loaded partition in
+    place.  A rerun for the same date replaces the same partition, so it
+    leaves the same state.  Returns the fact rows of the run date as stored.
     """
     day = dt.date.fromisoformat(str(run_date))
     log = stage_dated_log(spark, log_template, day, log_format)
@@ -156,16 +159,18 @@ def log_dates(log_records: DataFrame) -> list[dt.date]:
 
 
 def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, out: str,
-                       dates: list | None = None, rerun: bool = True) -> DataFrame:
+                       dates: list | None = None, rerun: bool = True, stop_on_failure: bool = False) -> DataFrame:
     """Load every run date, as the daily job would one date after another, in one pass.
 
     Each log row lands in the fact partition of the date its file names, and
     every date's partition is replaced, never appended to.  The dimensions
     end as the last run leaves them (users of the last date in replace
     mode), and each run's dimension gate is evaluated for its own date in
-    one grouped check.  With ``rerun``, the middle date is then loaded again
-    by the daily job itself, which must leave the same state.  Returns the
-    whole fact table.
+    one grouped check, written to ``checks``.  As with independently
+    scheduled runs, a date that fails its gate keeps its facts and does not
+    stop the others unless ``stop_on_failure``.  With ``rerun``, the middle
+    date is then loaded again by the daily job itself, which must leave the
+    same state.  Returns the whole fact table.
     """
     from starloom.sources.dated import file_date
     from starloom.sources.landed import read_log_records
@@ -188,9 +193,16 @@ def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, ou
     }
     for name, df in dims.items():
         _load_dimension(df, f"{out}/{name}", "replace")
-    gate(backfill_checks(spark, out, log, stored, days))
+    checks = backfill_checks(spark, out, log, stored, days)
+    checks.write.mode("overwrite").parquet(f"{out}/checks")
+    if stop_on_failure:
+        gate(spark.read.parquet(f"{out}/checks"))
     if rerun and days:
-        run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out)
+        try:
+            run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out)
+        except CheckFailed:
+            if stop_on_failure:
+                raise
     return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")
 
 
