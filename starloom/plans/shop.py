@@ -125,22 +125,35 @@ def new_seconds(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return timed.select("ts1", "ts", *parts[:4], is_weekday("ts").alias("is_weekday"), *parts[4:])
 
 
-def resolve(tuples: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
+def resolve(tuples: DataFrame, products: DataFrame, brands: DataFrame, checked: bool = False) -> DataFrame:
     """Tuples with category code and brand swapped for member keys; unresolved tuples drop out.
 
-    Both dimensions are vocabulary-sized; each is broadcast only after its
-    row count is checked.
+    Both dimensions are vocabulary-sized.  Adaptive execution measures each
+    side after its shuffle and broadcasts it only below the broadcast
+    threshold, falling back to a sort-merge join above it.  With ``checked``
+    (stored dimensions, cheap to count) the row count is checked up front
+    and the broadcast planned from the start.
     """
-    p = broadcast_if_small(products.select("product_id", "category_code"))
-    b = broadcast_if_small(brands.select("brand_id", "brand_name"))
+    p = products.select("product_id", "category_code")
+    b = brands.select("brand_id", "brand_name")
+    if checked:
+        p, b = broadcast_if_small(p), broadcast_if_small(b)
     return tuples.join(p, "category_code").join(b, "brand_name")
 
 
-def activity_fact(rows: DataFrame, products: DataFrame, brands: DataFrame, after: int = 0) -> DataFrame:
-    """Distinct activity tuples across feeds, resolved, with a distinct f_id each."""
-    distinct = activity_tuples(rows).select(*TUPLE).distinct()
-    keyed = assign_surrogate_keys(resolve(distinct, products, brands), "f_id", TUPLE, after)
-    return keyed.select("f_id", "ts", "event_type", "product_id", "brand_id", "category_code", "brand_name",
+def activity_fact(rows: DataFrame, products: DataFrame, brands: DataFrame, after: int = 0,
+                  keyed: bool = True, checked: bool = False) -> DataFrame:
+    """Distinct activity tuples across feeds, resolved, with a distinct f_id each.
+
+    Reports that never read ``f_id`` pass ``keyed=False`` and skip numbering
+    (``f_id`` is then null).
+    """
+    distinct = resolve(activity_tuples(rows).select(*TUPLE).distinct(), products, brands, checked)
+    if keyed:
+        distinct = assign_surrogate_keys(distinct, "f_id", TUPLE, after)
+    else:
+        distinct = distinct.withColumn("f_id", F.lit(None).cast("long"))
+    return distinct.select("f_id", "ts", "event_type", "product_id", "brand_id", "category_code", "brand_name",
                         "price", "user_id", "user_session")
 
 
@@ -176,13 +189,13 @@ def reconciliation(rows: DataFrame, products: DataFrame, brands: DataFrame) -> D
             .withColumn("passed", F.col("feed_sum") == F.col("fact_rows")))
 
 
-def build_shop_star(rows: DataFrame) -> dict[str, DataFrame]:
-    """The whole star over all cleaned rows at once."""
+def build_shop_star(rows: DataFrame, keyed: bool = True) -> dict[str, DataFrame]:
+    """The whole star over all cleaned rows at once (facts numbered unless ``keyed`` is false)."""
     kept = cleaned(rows)
     products = new_products(kept)
     brands = new_brands(kept)
     return {"dim_product": products, "dim_brand": brands, "dim_time": new_seconds(kept),
-            "fact": activity_fact(kept, products, brands)}
+            "fact": activity_fact(kept, products, brands, keyed=keyed)}
 
 
 # --- reports ---------------------------------------------------------------------
@@ -304,7 +317,7 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
                                 "observed": f"{r['feed_sum']} feed tuples against {r['fact_rows']} fact tuples"}
                                for r in failed])
         after = read_fact(spark, out).agg(F.coalesce(F.max("f_id"), F.lit(0))).first()[0]
-        fact = activity_fact(kept, products, brands, after).drop("category_code", "brand_name")
+        fact = activity_fact(kept, products, brands, after, checked=True).drop("category_code", "brand_name")
         day = F.to_date((F.col("ts") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
         (fact.withColumn("batch_id", F.lit(batch)).withColumn("event_date", day)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -309,8 +309,8 @@ def lookup_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- shop star -------------------------------------------------------------------------
 
-def _shop_star(spark, tables):
-    return shop.build_shop_star(shop.staged(_feeds(spark, tables)))
+def _shop_star(spark, tables, keyed: bool = True):
+    return shop.build_shop_star(shop.staged(_feeds(spark, tables)), keyed=keyed)
 
 
 def shop_cleanup(spark: SparkSession, tables: str) -> DataFrame:
@@ -348,15 +348,15 @@ def check_shop_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_brands(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.top_brands(_shop_star(spark, tables))
+    return shop.top_brands(_shop_star(spark, tables, keyed=False))
 
 
 def viewed_never_bought(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.viewed_never_bought(_shop_star(spark, tables))
+    return shop.viewed_never_bought(_shop_star(spark, tables, keyed=False))
 
 
 def top_viewed_products(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.top_viewed_products(_shop_star(spark, tables))
+    return shop.top_viewed_products(_shop_star(spark, tables, keyed=False))
 
 
 def shop_monthly_load(spark: SparkSession, tables: str, batch: str = "2024-Feb") -> DataFrame:
