@@ -69,8 +69,8 @@ def land_log_files(spark: SparkSession, paths, root: str | None = None) -> DataF
 
 def first_song_records(spark: SparkSession, root: str) -> DataFrame:
     """Only the first record of every song file under ``root`` (a file is read whole; song files are small)."""
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.json").text(root)
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+             .text(root, wholetext=True)
              .select(F.col("value"), _relative(spark, root).alias("file_path")))
     first = files.select("file_path", F.substring_index(F.ltrim(F.col("value")), "\n", 1).alias("value"))
     return first.select("file_path", F.lit(0).alias("record_no"), *bind_fields(first, schemas.SONG_JSON_FIELDS))
