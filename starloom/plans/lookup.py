@@ -150,7 +150,8 @@ def run_lookup_load(spark: SparkSession, events: DataFrame, out: str) -> DataFra
     """Consolidate rows with an artist into one quoted CSV, then fill the three lookups.
 
     ``events`` holds the export's rows as text with their file and line.
-    Returns the consolidated CSV read back.
+    Every field is quoted, so a missing value is written, and read back, as
+    ``''``.  Returns the consolidated CSV read back.
     """
     kept = played_rows(events)
     write_csv_quoted(kept.select(*CONSOLIDATED_EVENT_FIELDS), f"{out}/event_datafile")
