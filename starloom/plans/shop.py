@@ -221,14 +221,16 @@ def viewed_never_bought(star: dict[str, DataFrame], k: int = 10) -> DataFrame:
 
 
 def top_viewed_products(star: dict[str, DataFrame], year: int = 2024, month: int = 1, k: int = 5) -> DataFrame:
-    """Category codes with the most views in one month."""
+    """Category codes with the most views in one month.
+
+    The fact's ``ts`` is the time dimension's key, yyyyMMddHHmmss, so the
+    month is a key range on the fact itself (pushed down to a stored fact's
+    scan) rather than a join with a table of every second.
+    """
     lo = (year * 100 + month) * 100_000_000
     views = star["fact"].where((F.col("event_type") == F.lit("view")) & (F.col("ts") >= F.lit(lo))
                                & (F.col("ts") < F.lit(lo + 100_000_000)))
-    month_seconds = star["dim_time"].where((F.col("year") == year) & (F.col("month") == month)).select(
-        F.col("ts1").alias("ts"))
-    counted = (views.join(month_seconds, "ts", "left_semi").groupBy("product_id")
-               .agg(F.count(F.lit(1)).alias("views")))
+    counted = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
     named = counted.join(star["dim_product"], "product_id").groupBy("category_code").agg(
         F.sum("views").cast("long").alias("views"))
     return top_k(named, "views", k, ["category_code"])
