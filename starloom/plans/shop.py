@@ -236,6 +236,25 @@ def top_viewed_products(star: dict[str, DataFrame], year: int = 2024, month: int
     return top_k(named, "views", k, ["category_code"])
 
 
+def conversion_funnel(star: dict[str, DataFrame]) -> DataFrame:
+    """Per month and category code: fact rows viewed, carted and bought, to see where shoppers drop off.
+
+    The month comes from the fact's own time key; counts are summed per
+    product member first (partial counts before the shuffle), then named.
+    """
+    fact = star["fact"].select(
+        (F.col("ts") / F.lit(10_000_000_000)).cast("int").alias("year"),
+        F.pmod((F.col("ts") / F.lit(100_000_000)).cast("long"), F.lit(100)).cast("int").alias("month"),
+        "product_id", "event_type")
+    per = fact.groupBy("year", "month", "product_id").agg(
+        F.count_if(F.col("event_type") == F.lit("view")).alias("views"),
+        F.count_if(F.col("event_type") == F.lit("cart")).alias("carts"),
+        F.count_if(F.col("event_type").isin(*BOUGHT)).alias("purchases"))
+    named = per.join(star["dim_product"].select("product_id", "category_code"), "product_id")
+    return named.groupBy("year", "month", "category_code").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("views", "carts", "purchases")])
+
+
 # --- incremental monthly load -------------------------------------------------------
 #
 # Stored layout under ``out``: each dimension is a folder of per-batch deltas

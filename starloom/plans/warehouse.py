@@ -157,6 +157,22 @@ def recent_plays(star: dict[str, DataFrame], k: int = 5) -> DataFrame:
     return top_k(newest, "last_played", k, cols)
 
 
+def listener_sessions(log: DataFrame) -> DataFrame:
+    """Per user and session: plays, distinct titles, first and last play, and the span in seconds.
+
+    Sessions are the log's own session ids; only plays count.  One partial
+    aggregation per session, so a long session never sits in one task whole.
+    """
+    p = plays(log).where(F.col("user_id").isNotNull())
+    agg = p.groupBy("user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("song").alias("titles"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return agg.select(
+        "user_id", F.col("session_id").cast("long").alias("session_id"), "plays", "titles",
+        epoch_ms_to_second("first_ts").alias("first_play"), epoch_ms_to_second("last_ts").alias("last_play"),
+        ((F.col("last_ts") - F.col("first_ts")) / 1000).cast("long").alias("span_seconds"))
+
+
 # --- whole job -----------------------------------------------------------------
 
 

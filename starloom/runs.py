@@ -187,6 +187,10 @@ def monthly_top_songs(spark: SparkSession, tables: str) -> DataFrame:
     return warehouse.monthly_top_songs(_warehouse_star(spark, tables))
 
 
+def listener_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return warehouse.listener_sessions(_log(spark, tables))
+
+
 def music_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     prepare(spark)
     out = new_work_dir(spark, "warehouse")
@@ -359,6 +363,10 @@ def top_viewed_products(spark: SparkSession, tables: str) -> DataFrame:
     return shop.top_viewed_products(_shop_star(spark, tables, keyed=False))
 
 
+def shop_conversion_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    return shop.conversion_funnel(_shop_star(spark, tables, keyed=False))
+
+
 def shop_monthly_load(spark: SparkSession, tables: str, batch: str = "2024-Feb") -> DataFrame:
     out = new_work_dir(spark, "shop")
     return shop.run_shop_monthly_load(spark, _feeds(spark, tables), batch, out)
