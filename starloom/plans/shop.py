@@ -32,7 +32,7 @@ from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.quality import CheckFailed, check_not_empty, gate
 from starloom.operators.ranking import top_k
-from starloom.schemas import SHOP_STAR, spec
+from starloom.schemas import spec
 from starloom.sources.landed import read_shop_feeds
 from starloom.sources.staging import stage_shop_feeds
 
@@ -315,7 +315,10 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
     loaded again.
     """
     if batch not in _marked(spark, out, "_batches"):
-        rows = staged(feeds).where(F.col("batch_id") == F.lit(batch)).checkpoint()
+        # The batch's typed rows become a staging table; later steps read it, not the feeds.
+        staging = f"{out}/staging/batch={batch}"
+        staged(feeds).where(F.col("batch_id") == F.lit(batch)).write.mode("overwrite").parquet(staging)
+        rows = spark.read.parquet(staging)
         gate(batch_not_empty(rows, batch))
         kept = cleaned(rows)
         if batch not in _marked(spark, out, "_dims"):
@@ -325,9 +328,9 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
                 "dim_brand": new_brands(kept, stored["dim_brand"]),
                 "dim_time": new_seconds(kept, stored["dim_time"]),
             }
-            delta = {n: d.checkpoint() for n, d in delta.items()}
+            # Each delta goes to its own batch folder, which the stored rows it is computed from never include.
             for n, d in delta.items():
-                _write_delta(d, f"{out}/{n}", batch)
+                d.write.mode("overwrite").parquet(f"{out}/{n}/batch={batch}")
             storage.write_text(spark, f"{out}/_dims/{batch}", json.dumps({"batch": batch}))
         products = read_dimension(spark, out, "dim_product")
         brands = read_dimension(spark, out, "dim_brand")
