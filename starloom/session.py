@@ -46,7 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep intermediate tables and default outputs there, never on a
-    machine-local disk.  Raises if the cluster names no such folder.
+    machine-local disk.  Without that setting, a ``_starloom_work`` folder in
+    the cluster's table warehouse (``spark.sql.warehouse.dir``) is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -55,7 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job work files")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir names a shared folder")
+        path = warehouse.rstrip("/") + "/_starloom_work"
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(path)
