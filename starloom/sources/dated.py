@@ -30,7 +30,8 @@ def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str =
     ``landed``: ``template`` is a landed log table and rows are chosen by the
     date in ``log_file``.  ``json``: ``template`` is rendered to the day's
     file path or glob and the files are read with the declared fields.
-    Other formats raise.
+    ``csv``: the rendered folder holds event-export CSV files, read by
+    position.  Other formats raise.
     """
     if fmt == "landed":
         records = read_log_records(spark, template).where(file_date("log_file") == F.lit(day))
@@ -39,4 +40,22 @@ def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str =
         from starloom.sources.json_files import land_log_files
 
         return stage_activity_log(land_log_files(spark, render_template(template, day)))
-    raise ValueError(f"unsupported log format {fmt!r}; use landed or json")
+    if fmt == "csv":
+        from starloom.sources.csv_files import scan_event_csv_folder
+
+        return stage_activity_log(export_as_log(scan_event_csv_folder(spark, render_template(template, day))))
+    raise ValueError(f"unsupported log format {fmt!r}; use landed, json or csv")
+
+
+def export_as_log(records: DataFrame) -> DataFrame:
+    """Event-export CSV records (all text, ``''`` for missing) in the landed log layout."""
+    number = lambda c, t: F.nullif(F.col(c), F.lit("")).cast(t)
+    text = lambda c: F.nullif(F.col(c), F.lit(""))
+    return records.select(
+        F.col("csv_file").alias("log_file"), "line_no", text("artist").alias("artist"), "auth",
+        text("firstName").alias("firstName"), text("gender").alias("gender"),
+        number("itemInSession", "bigint").alias("itemInSession"), text("lastName").alias("lastName"),
+        number("length", "double").alias("length"), "level", text("location").alias("location"), "method", "page",
+        number("registration", "double").alias("registration"), number("sessionId", "bigint").alias("sessionId"),
+        text("song").alias("song"), number("status", "bigint").alias("status"), number("ts", "bigint").alias("ts"),
+        F.lit(None).cast("string").alias("userAgent"), F.col("userId"))

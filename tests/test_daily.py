@@ -57,3 +57,15 @@ def test_gate_fails_when_no_user_played(spark, scratch):
     with pytest.raises(CheckFailed, match="users"):
         daily.run_daily_load(spark, f"{scratch}/listen_events.parquet", f"{scratch}/song_files.parquet",
                              "2024-01-05", f"{scratch}/star")
+
+
+def test_daily_load_from_event_csv_export(spark, scratch):
+    header = ",".join(schemas.CSV_EVENT_FIELDS)
+    line = lambda i, song_title: ",".join(["Solo", "Logged In", "Ann", "F", str(i), "Lee", "99.2", "free", '"Town, ST"',
+                                           "PUT", "NextSong", "1700000000000.0", "5", song_title, "200",
+                                           str(T0 + i * 1000), "7"])
+    _write(f"{scratch}/events/2024-01-05/part.csv", "\n".join([header, line(0, "Gold"), line(1, "Other")]) + "\n")
+    write_tables(spark, f"{scratch}/tables", [song("S1", "Gold", "A1", "Solo", 99.4)], None)
+    got = daily.run_daily_load(spark, f"{scratch}/events/{{date}}", f"{scratch}/tables/song_files.parquet",
+                               "2024-01-05", f"{scratch}/star", log_format="csv").collect()
+    assert sorted((r.songid or "-", r.location, r.userid) for r in got) == [("-", "Town, ST", 7), ("S1", "Town, ST", 7)]
