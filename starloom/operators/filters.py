@@ -15,21 +15,11 @@ def plays(log: DataFrame, page: str = "page") -> DataFrame:
     return log.where(F.col(page) == F.lit(PLAY_PAGE))
 
 
-def with_user(log: DataFrame, user: str = "userId") -> DataFrame:
-    """Rows that carry a user id (neither null nor ``''``)."""
-    return log.where(F.col(user).isNotNull() & (F.col(user) != F.lit("")))
-
-
 def delete_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
     """Remove rows where any of ``cols`` is null."""
     return df.dropna(how="any", subset=cols)
 
 
-def in_month(df: DataFrame, year: int, month: int, year_col: str = "year", month_col: str = "month") -> DataFrame:
-    """Rows of one calendar month."""
-    return df.where((F.col(year_col) == F.lit(year)) & (F.col(month_col) == F.lit(month)))
-
-
 def first_record_per_file(records: DataFrame, file_col: str = "file_path", order_col: str = "record_no") -> DataFrame:
     """Each file's record with the smallest position, all columns kept."""
     return first_per_key(records, [file_col], [F.col(order_col).asc()])

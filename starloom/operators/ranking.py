@@ -36,14 +36,3 @@ def top_k_per_group(df: DataFrame, groups: list[str], measure: str, k: int, ties
     """The top ``k`` rows of every group, numbered 1..k in ``rank``."""
     w = Window.partitionBy(*groups).orderBy(F.col(measure).desc(), *[F.col(c).asc_nulls_first() for c in ties])
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
-
-
-def count_distinct_per_group(df: DataFrame, key: list[str], value: list[str], name: str) -> DataFrame:
-    """Per key, the number of distinct ``value`` tuples; unlike ``countDistinct`` a null counts."""
-    return df.select(*key, *value).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias(name))
-
-
-def latest_distinct(df: DataFrame, cols: list[str], order: str, name: str, k: int) -> DataFrame:
-    """Distinct ``cols`` tuples ranked by their greatest ``order``; the newest ``k``."""
-    ranked = df.groupBy(*cols).agg(F.max(order).alias(name))
-    return top_k(ranked, name, k, cols)

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from starloom import storage
 from starloom.functions.text import UNKNOWN, blank_to_unknown, split_category
 from starloom.functions.time import calendar_parts, is_weekday, parse_utc_text, time_key
+from starloom.operators.filters import delete_incomplete
 from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.quality import CheckFailed, check_not_empty, gate
@@ -56,7 +57,7 @@ def staged(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def cleaned(staged_rows: DataFrame) -> DataFrame:
     """Rows that have both a user id and a price."""
-    return staged_rows.where(F.col("user_id").isNotNull() & F.col("price").isNotNull())
+    return delete_incomplete(staged_rows, ["user_id", "price"])
 
 
 def cleanup_report(staged_rows: DataFrame) -> DataFrame:

@@ -139,10 +139,6 @@ def foreign_key_checks(star: dict[str, DataFrame], children: dict[str, DataFrame
     ])
 
 
-def constraint_checks(star: dict[str, DataFrame]) -> DataFrame:
-    return union_checks([check_constraints(star[s.name], s) for s in UPSERT_STAR])
-
-
 def songs_by_user(star: dict[str, DataFrame]) -> DataFrame:
     """Distinct (user, song title, artist name): what each user listens to."""
     grain = star["songplays"].select("user_id", "song_id", "artist_id").distinct()

@@ -5,18 +5,12 @@ because they go through the session's Hadoop configuration rather than the
 local disk of the machine running Python.
 
 Parquet tables cannot be changed in place, and Spark refuses to overwrite a
-table it is reading.  Two layouts cover the tables that change from run to
-run:
-
-* versions, ``<table>/v=000001`` and so on: a run writes the whole new
-  state as the next version, and readers take the highest version whose
-  ``_SUCCESS`` marker exists;
-* commit deltas, ``<table>/commit=7``: a run writes only the rows it adds,
-  then a marker ``_commits/000007`` that makes all of that commit's deltas
-  visible at once.  Readers take the deltas of marked commits only.
-
-Either way a job that dies mid-write leaves the previous state in force,
-and writing the same version or commit again replaces what it left.
+table it is reading.  Tables that change from run to run are therefore kept
+as commit deltas: a run writes only the rows its commits add, under its own
+folder (``<table>/run=<id>/commit=7``), then one marker per commit
+(``_commits/000007``, naming the run) that makes that commit visible.
+Readers take the deltas of marked commits only, so a job that dies mid-write
+leaves the previous state in force, and no run ever overwrites another's files.
 """
 
 from __future__ import annotations
@@ -85,14 +79,6 @@ def mark_commit(spark: SparkSession, root: str, commit: int, payload: dict) -> N
     write_text(spark, f"{root}/_commits/{commit:06d}", json.dumps(payload))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-
-
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Full paths of the files under ``path``, at any depth, ending in ``suffix``."""
     fs, hpath = _fs(spark, path)
@@ -137,42 +123,3 @@ def copy_file(spark: SparkSession, src: str, dst: str) -> None:
     jvm.org.apache.hadoop.fs.FileUtil.copy(
         src_fs, src_path, dst_fs, dst_path, False, True, spark.sparkContext._jsc.hadoopConfiguration()
     )
-
-
-def current_version(spark: SparkSession, table: str) -> int:
-    """Highest committed version of a versioned table, or 0 if it has none."""
-    best = 0
-    for name in list_dirs(spark, table):
-        if name.startswith("v=") and name[2:].isdigit():
-            n = int(name[2:])
-            if n > best and exists(spark, f"{table}/{name}/_SUCCESS"):
-                best = n
-    return best
-
-
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v={version:06d}"
-
-
-def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The committed state of a versioned table; empty with ``schema`` if none."""
-    v = current_version(spark, table)
-    if v == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, v))
-
-
-def commit_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of ``table`` and return its path.
-
-    The caller must have cut ``df``'s lineage from the current version if it
-    was derived from it (checkpoint), or the new files can depend on files
-    that a later clean-up removes.
-    """
-    spark = df.sparkSession
-    path = version_path(table, current_version(spark, table) + 1)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path

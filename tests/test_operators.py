@@ -86,3 +86,12 @@ def test_constraint_and_foreign_key_checks_report_each_problem(spark):
     assert [(r.subject, r.observed, r.passed) for r in fk] == [("child.pid", 1, False)]
     with pytest.raises(CheckFailed):
         gate(check_foreign_keys([(child, "pid", parent, "id", "child.pid")]))
+
+
+def test_seed_member_adds_the_placeholder_once(spark):
+    from starloom.operators.loads import seed_member
+
+    dim = spark.createDataFrame([(1, "acme")], "brand_id long, brand_name string")
+    seeded = seed_member(dim, {"brand_id": 0, "brand_name": "Unknown"}, "brand_name")
+    again = seed_member(seeded, {"brand_id": 0, "brand_name": "Unknown"}, "brand_name")
+    assert sorted(tuple(r) for r in again.collect()) == [(0, "Unknown"), (1, "acme")]

@@ -95,3 +95,13 @@ def test_clustered_write_keeps_key_ranges_apart_and_sorted(spark, scratch):
     files = spark.read.parquet(f"{scratch}/lookup").withColumn("f", F.input_file_name())
     spans = files.groupBy("f").agg(F.min("session_id").alias("lo"), F.max("session_id").alias("hi")).orderBy("lo").collect()
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+
+
+def test_json_tree_inference_reads_every_depth(spark, scratch):
+    from starloom.sources.json_files import infer_json_tree
+
+    _write(f"{scratch}/tree/a/b/one.json", json.dumps({"song_id": "S1", "year": 1999}) + "\n")
+    _write(f"{scratch}/tree/two.json", json.dumps({"song_id": "S2", "year": 0}) + "\n")
+    _write(f"{scratch}/tree/notes.txt", "not json\n")
+    rows = infer_json_tree(spark, f"{scratch}/tree").orderBy("song_id").collect()
+    assert [(r.song_id, r.year) for r in rows] == [("S1", 1999), ("S2", 0)]
