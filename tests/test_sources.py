@@ -105,3 +105,14 @@ def test_json_tree_inference_reads_every_depth(spark, scratch):
     _write(f"{scratch}/tree/notes.txt", "not json\n")
     rows = infer_json_tree(spark, f"{scratch}/tree").orderBy("song_id").collect()
     assert [(r.song_id, r.year) for r in rows] == [("S1", 1999), ("S2", 0)]
+
+
+def test_hot_partition_value_is_spread_over_several_writers(spark, scratch):
+    rows = [("hot", i) for i in range(400)] + [("cold", i) for i in range(10)]
+    df = spark.createDataFrame(rows, "artist string, n int")
+    write_partitioned(df, f"{scratch}/spread", ["artist"], rows_per_writer=100)
+    hot_files = [f for f in os.listdir(_local(f"{scratch}/spread/artist=hot")) if f.endswith(".parquet")]
+    cold_files = [f for f in os.listdir(_local(f"{scratch}/spread/artist=cold")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1 and len(cold_files) == 1
+    back = spark.read.parquet(f"{scratch}/spread")
+    assert back.count() == 410 and back.where("artist = 'hot'").select("n").distinct().count() == 400
