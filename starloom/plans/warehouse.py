@@ -53,15 +53,22 @@ def warehouse_time(log: DataFrame) -> DataFrame:
         time_key(second).alias("start_time"), *calendar_parts(second), is_weekday(second).alias("is_weekday"))
 
 
-def warehouse_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per (play, exact catalog match), numbered by ts, log_file, line_no, song_id."""
+def warehouse_songplays(log: DataFrame, catalog: DataFrame, numbered: bool = True) -> DataFrame:
+    """One row per (play, exact catalog match), numbered by ts, log_file, line_no, song_id.
+
+    Reports that never read ``songplay_id`` pass ``numbered=False`` and skip
+    the numbering (``songplay_id`` is then null).
+    """
     p = plays(log).select("ts", "log_file", "line_no", "user_id", "session_id", "location", "user_agent",
                           "song", "artist", "length")
     c = catalog.select("title", "artist_name", "duration", "song_id", "artist_id", "file_path", "record_no")
     matched = catalog_match(p, c)
-    order = [F.col(x).asc() for x in ("ts", "log_file", "line_no", "song_id", "artist_id", "file_path", "record_no")]
-    numbered = sequence_numbers(matched, "songplay_id", order, [F.floor(F.col("ts") / 1000)])
-    return numbered.select(
+    if numbered:
+        order = [F.col(x).asc() for x in ("ts", "log_file", "line_no", "song_id", "artist_id", "file_path", "record_no")]
+        matched = sequence_numbers(matched, "songplay_id", order, [F.floor(F.col("ts") / 1000)])
+    else:
+        matched = matched.withColumn("songplay_id", F.lit(None).cast("long"))
+    return matched.select(
         "songplay_id",
         time_key(epoch_ms_to_second("ts")).alias("start_time"),
         "user_id",
@@ -73,13 +80,13 @@ def warehouse_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse_star(src: MusicSources) -> dict[str, DataFrame]:
+def build_warehouse_star(src: MusicSources, numbered: bool = True) -> dict[str, DataFrame]:
     return {
         "songs": warehouse_songs(src.catalog),
         "artists": warehouse_artists(src.catalog),
         "users": warehouse_users(src.log),
         "time": warehouse_time(src.log),
-        "songplays": warehouse_songplays(src.log, src.catalog),
+        "songplays": warehouse_songplays(src.log, src.catalog, numbered),
     }
 
 

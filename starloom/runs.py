@@ -147,7 +147,8 @@ def reset_star_tables(spark: SparkSession, tables: str) -> DataFrame:
 # --- warehouse star ----------------------------------------------------------------
 
 def _warehouse_star(spark, tables):
-    return warehouse.build_warehouse_star(_music(spark, tables))
+    # The reports never read the fact's sequence key, so it is not assigned here.
+    return warehouse.build_warehouse_star(_music(spark, tables), numbered=False)
 
 
 def warehouse_songs(spark: SparkSession, tables: str) -> DataFrame:
