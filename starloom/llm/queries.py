@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, quality, simhash
+from starloom.llm import language, packing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all documents: SimHash of three-word shingles, at most two bits apart."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=2)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), length=2048)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document after removing 50-byte passages that a smaller id holds."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

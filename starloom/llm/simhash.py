@@ -1,6 +1,6 @@
 """Near-duplicate texts by SimHash: fingerprints that differ in few bits are linked.
 
-A fingerprint is embedded as the bit counts of its 16 four-bit segments.  Two
+A fingerprint is embedded as the bit counts of its 22 segments of three bits (the last has one).  Two
 fingerprints at most two bits apart have bit counts at most two apart in
 Manhattan distance, so some grid point lies within one step of both.  Each
 fingerprint visits the grid points within one step; one that meets no other
@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from starloom.llm.components import components
 from starloom.llm.store import save
 
-SEGMENTS = 16
+SEGMENT = 3
 CHUNK = 1 << 16
 
 
@@ -60,12 +60,12 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
 
 
 def grid_points() -> Column:
-    """The segment bit counts (0 to 4) of ``bits`` packed in a long, and all points one step away."""
-    ones = int("1" * SEGMENTS, 16)
-    counts = "(" + " + ".join(f"(shiftrightunsigned(bits, {i}) & {ones}L)" for i in range(4)) + ")"
-    digit = f"(shiftrightunsigned({counts}, 4 * s) & 15L)"
-    steps = (f"transform(sequence(0, {SEGMENTS - 1}), s -> array(if({digit} < 4, {counts} + shiftleft(1L, 4 * s), {counts}), "
-             f"if({digit} > 0, {counts} - shiftleft(1L, 4 * s), {counts})))")
+    """The segment bit counts of ``bits``, three bits of a long each, and all points one step away."""
+    firsts = sum(1 << i for i in range(0, 64, SEGMENT)) - (1 << 64)  # as a signed value
+    counts = "(" + " + ".join(f"(shiftrightunsigned(bits, {i}) & ({firsts}L))" for i in range(SEGMENT)) + ")"
+    digit, one = f"(shiftrightunsigned({counts}, {SEGMENT} * s) & 7L)", f"shiftleft(1L, {SEGMENT} * s)"
+    steps = (f"transform(sequence(0, {63 // SEGMENT}), s -> array(if({digit} < if(s < {63 // SEGMENT}, {SEGMENT}, 1), {counts} + {one}, {counts}), "
+             f"if({digit} > 0, {counts} - {one}, {counts})))")
     return F.expr(f"array_distinct(concat(array({counts}), flatten({steps})))")
 
 
@@ -74,8 +74,8 @@ def link_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
     if distance not in (0, 1, 2):
         raise ValueError("distance must be 0, 1 or 2")
     visits = distinct.select("bits", F.explode(grid_points()).alias("point"))
-    met = visits.groupBy("point").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high")
-    near = save(visits.join(met.select("point"), "point", "left_semi").select("bits").distinct(), "near-fingerprints")
+    met = save(visits.groupBy("point").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low < high").select("point"), "met-points")
+    near = save(visits.join(met, "point", "left_semi").select("bits").distinct(), "near-fingerprints")
     flips = F.expr("concat(array(bits), transform(sequence(0, 63), s -> bits ^ shiftleft(1L, s)))")
     meetings = near.select("bits", F.explode(flips).alias("value")).groupBy("value").agg(F.collect_set("bits").alias("met"))
     links = (meetings.where(F.size("met") > 1).select(F.explode("met").alias("bits"), F.array_min("met").alias("hub"), "value")
