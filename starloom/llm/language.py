@@ -116,9 +116,12 @@ def decide(x: np.ndarray, machines: dict[tuple[str, str], np.ndarray], classes:
     return best, narrow[np.arange(len(x)), best]
 
 
-def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+             whole_rows: bool = False) -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (0 to 1) for every whole text of ``docs``.
 
+    With ``whole_rows``, ``row`` holds all columns of ``docs``.
+
     Learns from the texts and non-null languages of ``labelled``; predictions
     see the text alone.  ``und`` with score 0 is given to null texts, texts
     without a letter, and all texts if nothing was labelled.
@@ -143,9 +146,11 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
                             named[own] = np.array(members[f], object)[best]
                             score[own] = np.minimum(sure[own], within)
                     named[~letters[rows]], score[~letters[rows]] = "und", 0
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(named, pa.string()), pa.array(score, pa.float64())],
-                                                 [id_col, "lang_pred", "score"])
+                given = batch.slice(rows.start, rows.stop - rows.start).drop_columns(["_text", "_letters"])
+                yield pa.RecordBatch.from_arrays([*given.columns, pa.array(named, pa.string()), pa.array(score, pa.float64())],
+                                                 [*given.schema.names, "lang_pred", "score"])
 
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters")
-    source = docs.select(F.col(id_col), _clean(text_col), has_letter)
-    return source.mapInArrow(run, source.select(id_col).schema.add("lang_pred", "string").add("score", "double"))
+    row = [F.struct("*").alias("row")] if whole_rows else []
+    source = docs.select(F.col(id_col), *row, _clean(text_col), has_letter)
+    return source.mapInArrow(run, source.drop("_text", "_letters").schema.add("lang_pred", "string").add("score", "double"))

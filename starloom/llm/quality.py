@@ -78,9 +78,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              [*kept.schema.names, *COUNTS])
 
 
-def text_counts(docs: DataFrame, id_col: str, text_col: str, stratum: Column) -> DataFrame:
-    """Id, ``stratum`` and COUNTS of every whole text (a null text has none of anything)."""
-    source = docs.select(F.col(id_col), stratum.cast("string").alias("stratum"), F.col(text_col).cast("binary").alias("_text"))
+def text_counts(docs: DataFrame, id_col: str, text_col: str, stratum: Column | None, whole_rows: bool = False) -> DataFrame:
+    """Id, ``stratum`` and COUNTS of every whole text (a null text has none of anything).
+
+    A null stratum counts as ``''``.  With ``whole_rows``, ``row`` holds all columns of ``docs``.
+    """
+    stratum = F.lit("all") if stratum is None else F.coalesce(stratum.cast("string"), F.lit(""))
+    row = [F.struct("*").alias("row")] if whole_rows else []
+    source = docs.select(F.col(id_col), stratum.alias("stratum"), F.col(text_col).cast("binary").alias("_text"), *row)
     kept = source.drop("_text").schema
     for name in COUNTS:
         kept = kept.add(name, "long")
@@ -137,6 +142,15 @@ def learn_cutoffs(counts: DataFrame, labels: DataFrame, id_col: str, good: Colum
     return tried.mapInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
 
 
+def _judged(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``counts`` with their stratum's cutoffs, ``base_failed`` and ``kept``."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    verdict = ~failed
+    for rule in RULES:
+        verdict = verdict & F.coalesce(share(rule) <= F.col(rule), F.lit(True))
+    return counts.join(cutoffs, "stratum", "left").withColumn("base_failed", failed).withColumn("kept", verdict)
+
+
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           stratum: Column | None = None, good: Column | None = None, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` for every document.
@@ -148,17 +162,22 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     no words and fails; a document id given twice is judged row by row;
     an empty table gives an empty result.
     """
-    stratum = F.lit("all") if stratum is None else F.coalesce(stratum.cast("string"), F.lit(""))
     good = F.col("quality") == 1 if good is None else good
     counts = save(text_counts(docs, id_col, text_col, stratum), "quality-counts")
-    cutoffs = learn_cutoffs(counts, labels, id_col, good, risk, error)
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    passed = [F.coalesce(share(r) <= F.col(r), F.lit(True)) for r in RULES]
-    verdict = ~F.col("base_failed")
-    for rule in passed:
-        verdict = verdict & rule
-    return (counts.join(cutoffs, "stratum", "left").withColumn("base_failed", failed).withColumn("kept", verdict)
-            .select(id_col, *COUNTS[:5], "base_failed", "kept", "stratum", *[F.col(r).alias(f"{r}_cutoff") for r in RULES]))
+    judged = _judged(counts, learn_cutoffs(counts, labels, id_col, good, risk, error))
+    return judged.select(id_col, *COUNTS[:5], "base_failed", "kept", "stratum", *[F.col(r).alias(f"{r}_cutoff") for r in RULES])
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              stratum: Column | None = None, good: Column | None = None, risk: float = 0.02, error: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
+
+    Texts are counted twice rather than shuffled: once to prove the cutoffs, once to apply them.
+    """
+    good = F.col("quality") == 1 if good is None else good
+    counts = save(text_counts(docs, id_col, text_col, stratum), "quality-counts")
+    cutoffs = save(learn_cutoffs(counts, labels, id_col, good, risk, error), "quality-cutoffs")
+    return _judged(text_counts(docs, id_col, text_col, stratum, whole_rows=True), cutoffs).where("kept").select("row.*")
 
 
 def smallest_holdout(risk: float = 0.02, error: float = 0.05, strata: int = 1) -> int:

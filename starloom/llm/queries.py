@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, packing, quality, repeats, simhash
+from starloom.llm import embeddings, language, packing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document after removing 50-byte passages that a smaller id holds."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of near-duplicate vectors of the same label: cosine of 0.93 or more."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.93)

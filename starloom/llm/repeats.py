@@ -17,17 +17,17 @@ Passages are compared byte by byte.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starloom.llm.chunks import write_chunks
 from starloom.llm.store import save
 from starloom.llm.words import mix
-from starloom.session import new_work_dir
 
 GRAM = 20
 CHUNK_BYTES = 1 << 20
@@ -36,45 +36,6 @@ PART_BYTES = 4 << 20
 BATCH_PASSAGES = 1 << 20
 
 
-def write_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Documents in id order as chunks of about CHUNK_BYTES: first id, ids, text bounds and bytes end to end.
-
-    The table is bucketed by chunk, so that later joins with it move only
-    the other side, never the texts.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        texts: list[bytes] = []
-        size = 0
-
-        def chunk() -> pa.RecordBatch:
-            bounds = np.cumsum([0, *map(len, texts)], dtype=np.int64)
-            return pa.RecordBatch.from_pylist([{"chunk": ids[0], "size": int(bounds[-1]), "ids": np.array(ids, np.int64).tobytes(),
-                                                "bounds": bounds.tobytes(), "body": b"".join(texts)}], schema)
-
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc)
-                texts.append(text.as_py() or b"")
-                size += len(texts[-1])
-                if size >= CHUNK_BYTES:
-                    yield chunk()
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield chunk()
-
-    schema = pa.schema([("chunk", pa.int64()), ("size", pa.int64()), ("ids", pa.binary()), ("bounds", pa.binary()), ("body", pa.binary())])
-    spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    packed = (source.repartitionByRange(n, "id").sortWithinPartitions("id")
-              .mapInArrow(run, "chunk long, size long, ids binary, bounds binary, body binary"))
-    name = f"text_chunks_{uuid.uuid4().hex}"
-    (packed.write.format("parquet").bucketBy(n, "chunk").option("compression", "zstd")
-     .option("path", new_work_dir(spark, "text-chunks")).saveAsTable(name))
-    return spark.table(name)
-
-
 def runs(body: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring passages with the same mark: first byte, end of the last passage, mark."""
     n = len(body) - length + 1
@@ -257,11 +218,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A byte goes if it lies in a string of ``length`` bytes that also starts in
     a document with a smaller id; strings are judged on the input and never
     cross documents.  Returns ``id_col``, ``kept`` (the remaining UTF-8 bytes,
-    which may end within a character), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (maximal removed stretches).  Null and short texts lose
+    which may end within a character), ``n_bytes``, ``n_removed``,
+    ``n_spans`` (maximal removed stretches) and ``row`` (the other columns).  Null and short texts lose
     nothing; ids must be unique and not null; an empty table stays empty.
     """
-    chunks = write_chunks(docs, id_col, text_col)
+    chunks = write_chunks(docs, id_col, text_col, CHUNK_BYTES, in_order=True)
     total = chunks.agg(F.sum("size")).first()[0] or 0
     parts = max(1, total // PART_BYTES)
     shared = save(shared_marks(chunks, length, parts), "shared-marks")
@@ -269,7 +230,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row, others in zip(batch.drop_columns(["rows"]).to_pylist(), batch.column("rows")):
                 body, bounds = np.frombuffer(row["body"], np.uint8), np.frombuffer(row["bounds"], np.int64)
                 depth = np.zeros(len(body) + 1, np.int32)
                 for pairs in row["spans"] or []:
@@ -281,9 +242,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 breaks = [int(np.count_nonzero(np.diff(gone[a:b].view(np.int8), prepend=0) > 0)) for a, b in zip(bounds, bounds[1:])]
                 size = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["ids"], np.int64)), pa.array(kept, pa.binary()), pa.array(size),
-                                                  pa.array(size - [len(k) for k in kept]), pa.array(breaks, pa.int64())],
-                                                 [id_col, "kept", "n_bytes", "n_removed", "n_spans"])
+                                                  pa.array(size - [len(k) for k in kept]), pa.array(breaks, pa.int64()), others.values],
+                                                 [id_col, "kept", "n_bytes", "n_removed", "n_spans", "row"])
 
+    schema = T.StructType.fromDDL(f"`{id_col}` long, kept binary, n_bytes long, n_removed long, n_spans long")
     return (chunks.join(spans.groupBy("chunk").agg(F.collect_list("spans").alias("spans")), "chunk", "left")
-            .select("ids", "bounds", "body", "spans")
-            .mapInArrow(cut, f"`{id_col}` long, kept binary, n_bytes long, n_removed long, n_spans long"))
+            .select("ids", "bounds", "body", "spans", "rows").mapInArrow(cut, schema.add("row", chunks.schema["rows"].dataType.elementType)))
