@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import embeddings, language, packing, quality, repeats, simhash
+from starloom.llm import embeddings, language, packing, pieces, quality, repeats, scoring, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Links and classes of near-duplicate vectors of the same label: cosine of 0.93 or more."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 likelihood of every document under a model learned from six of seven folds."""
+    found = scoring.score(_table(spark, folder, "documents"), training=_fold(7) != 2)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the checksum of the text decoded from them."""
+    found = pieces.decode_ids(pieces.encode_texts(_table(spark, folder, "documents")))
+    return found.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
