@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = "▁"
 # A word with the spaces before it; no piece has a space after another character.
@@ -167,7 +168,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(found), pa.int32()))], [id_col, "ids"])
 
     source = docs.select(id_col, F.col(text_col).cast("string"))
-    return source.mapInArrow(run, source.select(id_col).schema.add("ids", "array<int>"))
+    return source.mapInArrow(run, source.select(id_col).schema.add("ids", T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(encoded: DataFrame, ids_col: str = "ids", text_col: str = "decoded", model_path: str | None = None) -> DataFrame:
