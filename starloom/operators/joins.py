@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a side may have to be shipped whole to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides shuffle.
-
-    Adaptive execution would also switch a join to broadcast from runtime
-    sizes, but an explicit count keeps the bound visible and checked.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def catalog_match(plays: DataFrame, catalog: DataFrame, how: str = "inner", whole_seconds: bool = False) -> DataFrame:
     """Pair plays with catalog rows equal on title, artist name and length.
 

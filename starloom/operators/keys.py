@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 # Rows per block when a block is cut from a running position such as a line number.
 BLOCK_ROWS = 1_000_000
-# Blocks used when rows have no natural order (keys then only need to be distinct).
+# Fewest blocks when rows have no natural order (keys then only need to be distinct);
+# with more shuffle partitions there are four blocks for each.
 HASH_BLOCKS = 1024
 
 
@@ -54,7 +55,8 @@ def assign_surrogate_keys(new_rows: DataFrame, name: str, natural_key: list[str]
     are reproducible; stored rows keep theirs because only new rows come here.
     """
     cols = [F.col(c) for c in natural_key]
-    block = [F.pmod(F.xxhash64(*cols), F.lit(HASH_BLOCKS))]
+    partitions = int(new_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = [F.pmod(F.xxhash64(*cols), F.lit(max(HASH_BLOCKS, 4 * partitions)))]
     return sequence_numbers(new_rows, name, [c.asc_nulls_first() for c in cols], block, start=after + 1)
 
 

@@ -133,9 +133,8 @@ def run_daily_load(spark: SparkSession, log_template: str, catalog_path: str, ru
     day = dt.date.fromisoformat(str(run_date))
     log = stage_dated_log(spark, log_template, day, log_format)
     catalog = stage_song_catalog(read_song_records(spark, catalog_path))
-    fact = daily_songplays(log, catalog).withColumn("run_date", F.lit(day))
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(f"{out}/songplays"))
+    # The partition's own folder is overwritten, so a rerun without plays leaves it empty.
+    daily_songplays(log, catalog).write.mode("overwrite").parquet(f"{out}/songplays/run_date={day}")
     stored = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")
     dims = {
         "songs": daily_songs(catalog),
@@ -215,8 +214,8 @@ def backfill_checks(spark: SparkSession, out: str, log: DataFrame, fact: DataFra
     songs = dimension_checks({n: spark.read.parquet(f"{out}/{n}") for n in DIMENSION_IDS}).where(
         F.col("subject").isin("songs", "artists"))
     day_list = spark.createDataFrame([(d,) for d in days], "run_date date")
-    users = (daily_users(log).join(log.select("user_id", "run_date").distinct(), "user_id")
-             .groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("user_id").isNull()).alias("nulls")))
+    tuples = plays(log).where("user_id IS NOT NULL").select("run_date", "user_id", "first_name", "last_name", "gender", "level").distinct()
+    users = (tuples.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("user_id").isNull()).alias("nulls")))
     per_day_users = day_list.join(users, "run_date", "left").select(
         "run_date", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("nulls", F.lit(0)).alias("nulls"))
     rows_per_day = fact.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))

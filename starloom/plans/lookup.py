@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from starloom import storage
 from starloom.functions.text import full_name, text_to_number
 from starloom.operators.loads import read_csv_quoted, write_clustered, write_csv_quoted
-from starloom.operators.joins import broadcast_if_small
 from starloom.operators.ranking import first_per_key
 from starloom.schemas import CONSOLIDATED_EVENT_FIELDS, ddl
 
@@ -188,9 +187,9 @@ def run_lookup_incremental(spark: SparkSession, events: DataFrame, out: str, fil
     if files:
         run = uuid.uuid4().hex[:12]
         numbering = spark.createDataFrame([(f, first + i) for i, f in enumerate(files)], "csv_file string, commit int")
-        batches = events.join(broadcast_if_small(numbering), "csv_file")
+        batches = events.join(numbering, "csv_file")
         for table, spec in LOOKUPS.items():
-            rows = lookup_rows(batches, table).join(broadcast_if_small(numbering), "csv_file")
+            rows = lookup_rows(batches, table).join(numbering, "csv_file")
             winners = first_per_key(rows, ["commit", *spec["key"]], [F.col(c).desc() for c in ORDER])
             rest = [c for c in spec["key"] if c not in spec["cluster"]]
             (winners.select(*spec["schema"].names, "commit")

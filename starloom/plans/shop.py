@@ -29,7 +29,6 @@ from starloom import storage
 from starloom.functions.text import UNKNOWN, blank_to_unknown, split_category
 from starloom.functions.time import calendar_parts, is_weekday, parse_utc_text, time_key
 from starloom.operators.filters import delete_incomplete
-from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.quality import CheckFailed, check_not_empty, gate
 from starloom.operators.ranking import top_k
@@ -126,30 +125,26 @@ def new_seconds(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return timed.select("ts1", "ts", *parts[:4], is_weekday("ts").alias("is_weekday"), *parts[4:])
 
 
-def resolve(tuples: DataFrame, products: DataFrame, brands: DataFrame, checked: bool = False) -> DataFrame:
+def resolve(tuples: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
     """Tuples with category code and brand swapped for member keys; unresolved tuples drop out.
 
     Both dimensions are vocabulary-sized.  Adaptive execution measures each
     side after its shuffle and broadcasts it only below the broadcast
-    threshold, falling back to a sort-merge join above it.  With ``checked``
-    (stored dimensions, cheap to count) the row count is checked up front
-    and the broadcast planned from the start.
+    threshold, falling back to a sort-merge join above it.
     """
     p = products.select("product_id", "category_code")
     b = brands.select("brand_id", "brand_name")
-    if checked:
-        p, b = broadcast_if_small(p), broadcast_if_small(b)
     return tuples.join(p, "category_code").join(b, "brand_name")
 
 
 def activity_fact(rows: DataFrame, products: DataFrame, brands: DataFrame, after: int = 0,
-                  keyed: bool = True, checked: bool = False) -> DataFrame:
+                  keyed: bool = True) -> DataFrame:
     """Distinct activity tuples across feeds, resolved, with a distinct f_id each.
 
     Reports that never read ``f_id`` pass ``keyed=False`` and skip numbering
     (``f_id`` is then null).
     """
-    distinct = resolve(activity_tuples(rows).select(*TUPLE).distinct(), products, brands, checked)
+    distinct = resolve(activity_tuples(rows).select(*TUPLE).distinct(), products, brands)
     if keyed:
         distinct = assign_surrogate_keys(distinct, "f_id", TUPLE, after)
     else:
@@ -322,17 +317,18 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
         rows = spark.read.parquet(staging)
         gate(batch_not_empty(rows, batch))
         kept = cleaned(rows)
-        if batch not in _marked(spark, out, "_dims"):
-            stored = {n: read_dimension(spark, out, n) for n in DIM_NAMES}
-            delta = {
-                "dim_product": new_products(kept, stored["dim_product"]),
-                "dim_brand": new_brands(kept, stored["dim_brand"]),
-                "dim_time": new_seconds(kept, stored["dim_time"]),
-            }
-            # Each delta goes to its own batch folder, which the stored rows it is computed from never include.
-            for n, d in delta.items():
-                d.write.mode("overwrite").parquet(f"{out}/{n}/batch={batch}")
-            storage.write_text(spark, f"{out}/_dims/{batch}", json.dumps({"batch": batch}))
+        stored = {n: read_dimension(spark, out, n) for n in DIM_NAMES}
+        delta = {
+            "dim_product": new_products(kept, stored["dim_product"]),
+            "dim_brand": new_brands(kept, stored["dim_brand"]),
+            "dim_time": new_seconds(kept, stored["dim_time"]),
+        }
+        # A corrected feed after a failed reconciliation adds to the members that the first try stored;
+        # without a marker, what lies in the batch's folders never counted.
+        mode = "append" if batch in _marked(spark, out, "_dims") else "overwrite"
+        for n, d in delta.items():
+            d.write.mode(mode).parquet(f"{out}/{n}/batch={batch}")
+        storage.write_text(spark, f"{out}/_dims/{batch}", json.dumps({"batch": batch}))
         products = read_dimension(spark, out, "dim_product")
         brands = read_dimension(spark, out, "dim_brand")
         checks = reconciliation(rows, products, brands).collect()
@@ -342,7 +338,7 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
                                 "observed": f"{r['feed_sum']} feed tuples against {r['fact_rows']} fact tuples"}
                                for r in failed])
         after = read_fact(spark, out).agg(F.coalesce(F.max("f_id"), F.lit(0))).first()[0]
-        fact = activity_fact(kept, products, brands, after, checked=True).drop("category_code", "brand_name")
+        fact = activity_fact(kept, products, brands, after).drop("category_code", "brand_name")
         day = F.to_date((F.col("ts") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
         (fact.withColumn("batch_id", F.lit(batch)).withColumn("event_date", day)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

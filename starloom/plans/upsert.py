@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from starloom import storage
 from starloom.functions.time import calendar_parts, day_name, epoch_ms_to_timestamp
 from starloom.operators.filters import plays
-from starloom.operators.joins import broadcast_if_small, lowest_id_per_match_key, new_members
+from starloom.operators.joins import lowest_id_per_match_key, new_members
 from starloom.operators.keys import line_blocks, sequence_numbers
 from starloom.operators.quality import check_constraints, check_foreign_keys, gate, union_checks
 from starloom.operators.ranking import first_per_key
@@ -184,7 +184,7 @@ def plan_commits(stored: dict[str, DataFrame], catalog: DataFrame, log: DataFram
     spark = log.sparkSession
     numbering = spark.createDataFrame(
         [(f, first + i if per_file else first) for i, f in enumerate(files)], "log_file string, commit int")
-    batch = log.join(broadcast_if_small(numbering), "log_file")
+    batch = log.join(numbering, "log_file")
     p = plays(batch)
     songs = new_members(upsert_songs(catalog), stored["songs"], ["song_id"]).withColumn("commit", F.lit(first))
     artists = new_members(upsert_artists(catalog), stored["artists"], ["artist_id"]).withColumn("commit", F.lit(first))

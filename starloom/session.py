@@ -15,7 +15,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -26,8 +25,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "starloom", cores: int = 8, partitions: int = 8) -> SparkSession:
-    """A local session for development and tests (UI off, UTC, adaptive)."""
+def local_session(app: str = "starloom", cores: int = 8, partitions: int = 8, work_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests (UI off, UTC, adaptive); ``work_dir`` holds work files."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -35,6 +34,8 @@ def local_session(app: str = "starloom", cores: int = 8, partitions: int = 8) ->
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.driver.memory", "8g")
     )
+    if work_dir:
+        builder = builder.config("spark.checkpoint.dir", work_dir)
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -17,6 +17,7 @@ def _read_text_columns(spark: SparkSession, paths, names: list[str], recursive:
     fields = [T.StructField(n, T.StringType()) for n in names] + [T.StructField(_SPARE, T.StringType())]
     reader = (spark.read.schema(T.StructType(fields)).option("header", True).option("mode", "PERMISSIVE")
               .option("quote", '"').option("escape", '"').option("enforceSchema", True)
+              .option("multiLine", True)  # a quoted field may hold line breaks
               .option("pathGlobFilter", "*.csv"))
     if recursive:
         reader = reader.option("recursiveFileLookup", True)

@@ -10,12 +10,7 @@ DATA = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(app="starloom-tests", cores=8, partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="starloom-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
-    yield s
+    yield local_session(app="starloom-tests", cores=8, partitions=8, work_dir=tempfile.mkdtemp(prefix="starloom-tests-"))
 
 
 @pytest.fixture

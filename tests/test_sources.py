@@ -93,7 +93,7 @@ def test_clustered_write_keeps_key_ranges_apart_and_sorted(spark, scratch):
     df = spark.createDataFrame([(k % 50, k) for k in range(1000)], "session_id int, item int")
     write_clustered(df, f"{scratch}/lookup", ["session_id"], ["item"], partitions=4)
     files = spark.read.parquet(f"{scratch}/lookup").withColumn("f", F.input_file_name())
-    spans = files.groupBy("f").agg(F.min("session_id").alias("lo"), F.max("session_id").alias("hi")).orderBy("lo").collect()
+    spans = files.groupBy("f").agg(F.min(F.struct("session_id", "item")).alias("lo"), F.max(F.struct("session_id", "item")).alias("hi")).orderBy("lo").collect()
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
 
 
@@ -108,11 +108,17 @@ def test_json_tree_inference_reads_every_depth(spark, scratch):
 
 
 def test_hot_partition_value_is_spread_over_several_writers(spark, scratch):
-    rows = [("hot", i) for i in range(400)] + [("cold", i) for i in range(10)]
+    rows = [("hot", i) for i in range(40000)] + [("cold", i) for i in range(10)]
     df = spark.createDataFrame(rows, "artist string, n int")
-    write_partitioned(df, f"{scratch}/spread", ["artist"], rows_per_writer=100)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        write_partitioned(df, f"{scratch}/spread", ["artist"])
+    finally:
+        spark.conf.set(size, before)
     hot_files = [f for f in os.listdir(_local(f"{scratch}/spread/artist=hot")) if f.endswith(".parquet")]
     cold_files = [f for f in os.listdir(_local(f"{scratch}/spread/artist=cold")) if f.endswith(".parquet")]
     assert len(hot_files) > 1 and len(cold_files) == 1
     back = spark.read.parquet(f"{scratch}/spread")
-    assert back.count() == 410 and back.where("artist = 'hot'").select("n").distinct().count() == 400
+    assert back.count() == 40010 and back.where("artist = 'hot'").select("n").distinct().count() == 40000
