@@ -181,4 +181,4 @@ def decode_ids(encoded: DataFrame, ids_col: str = "ids", text_col: str = "decode
             texts = [vocabulary.decode(i or []) for i in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
 
-    return encoded.mapInArrow(run, encoded.schema.add(text_col, "string"))
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField(text_col, T.StringType())]))
