@@ -124,9 +124,9 @@ def shared_marks(chunks: DataFrame, length: int, parts: int) -> DataFrame:
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         each = [np.frombuffer(x, np.uint32) for x in table.column("codes").to_pylist()]
         every = np.concatenate(each)
-        every.sort()
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
-        back = [x[np.isin(x, twice)].astype(np.uint64) * np.uint64(parts) + np.uint64(key[0].as_py()) for x in each]
+        _, which, count = np.unique(every, return_inverse=True, return_counts=True)
+        again = np.split(count[which] > 1, np.cumsum([len(x) for x in each])[:-1])
+        back = [x[a].astype(np.uint64) * np.uint64(parts) + np.uint64(key[0].as_py()) for x, a in zip(each, again)]
         return pa.table({"chunk": table.column("chunk"), "codes": pa.array([x.tobytes() for x in back], pa.binary())})
 
     asked = chunks.select("chunk", "bounds", "body").mapInArrow(ask, "part int, chunk long, codes binary")
