@@ -40,7 +40,7 @@ class Vocabulary:
         self.keys, self.ids = keys[order], np.array(plain or [0])[order]
         self.scores = np.array([scores[i] for i in plain] or [-np.inf])[order]
         self.bytes_of = {int(i): bytes([b]) for b, i in enumerate(byte_ids)}
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -70,8 +70,8 @@ class Vocabulary:
         found = self.keys[at] == key
         return np.where(found, self.scores[at], -np.inf), np.where(found, self.ids[at], -1)
 
-    def viterbi(self, sums: np.ndarray) -> list[np.ndarray]:
-        """Cuts of the best-scoring segmentation of each word."""
+    def viterbi(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best-scoring segmentation of each word: word number, first and last cut of every piece."""
         n, size = sums.shape[0], sums.shape[1] - 1
         best, back = np.full((n, size + 1), -np.inf), np.zeros((n, size + 1), np.int64)
         best[:, 0] = 0
@@ -87,26 +87,27 @@ class Vocabulary:
             cut = [size]
             while cut[-1]:
                 cut.append(row[cut[-1]])
-            cuts.append(np.array(cut[::-1]))
-        return cuts
+            cuts.append(cut[::-1])
+        return tuple(np.array([x for x in zip(*[(i, a, b) for i, c in enumerate(cuts) for a, b in zip(c, c[1:])])]))
 
-    def merge(self, sums: np.ndarray) -> list[np.ndarray]:
-        """Cuts left after merging each word's best-scoring neighbours, the leftmost among equals, while any are a piece."""
-        cuts: list = [None] * len(sums)
+    def merge(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is left after merging each word's best-scoring neighbours, leftmost first, while any are a piece; as ``viterbi``."""
+        done = []
         left, bounds = np.arange(len(sums)), np.tile(np.arange(sums.shape[1]), (len(sums), 1))
         while len(left):
+            best, going = np.zeros(len(left), int), np.zeros(len(left), bool)
             if bounds.shape[1] > 2:
                 score, _ = self.probe(sums[left], bounds[:, :-2], bounds[:, 2:])
                 best = score.argmax(axis=1)
                 going = score[np.arange(len(left)), best] > -np.inf
-            else:
-                best, going = np.zeros(len(left), int), np.zeros(len(left), bool)
-            for i in np.flatnonzero(~going):
-                cuts[left[i]] = bounds[i]
+            final = bounds[~going]
+            done.append((np.repeat(left[~going], final.shape[1] - 1), final[:, :-1].ravel(), final[:, 1:].ravel()))
             left, bounds, best = left[going], bounds[going], best[going]
-            keep = np.arange(bounds.shape[1]) != best[:, None] + 1
-            bounds = bounds[keep].reshape(len(left), -1) if len(left) else bounds
-        return cuts
+            if len(left):
+                bounds = bounds[np.arange(bounds.shape[1]) != best[:, None] + 1].reshape(len(left), -1)
+        row, a, b = map(np.concatenate, zip(*done))
+        order = np.argsort(row, kind="stable")
+        return row[order], a[order], b[order]
 
     def learn_words(self, words: set[str]) -> None:
         """Encode words not met before, those of equal length together."""
@@ -120,27 +121,24 @@ class Vocabulary:
                 self.powers = np.cumprod(np.full(2 * size, BASE, np.uint64))
             text = "".join(same).replace(" ", SPACE)
             sums = self._sums(np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(-1, size).astype(np.uint64))
-            cuts = self.merge(sums) if self.merges else self.viterbi(sums)
-            count = np.array([len(c) - 1 for c in cuts])
-            row = np.repeat(np.arange(len(same)), count)
-            a, b = np.concatenate([c[:-1] for c in cuts]), np.concatenate([c[1:] for c in cuts])
+            row, a, b = self.merge(sums) if self.merges else self.viterbi(sums)
             _, ids = self.probe(sums[row], a, b)
-            for i, (word, own) in enumerate(zip(same, np.split(ids, np.cumsum(count)[:-1]))):
-                if (own < 0).any():  # characters without a piece become bytes
-                    at = np.cumsum(count)[i] - count[i]
-                    parts = [[x] if x >= 0 else self.byte_ids[list(text[i * size + p:i * size + q].encode())] for x, p, q in
-                             zip(own, a[at:at + count[i]], b[at:at + count[i]])]
-                    own = np.concatenate(parts)
-                self.known[word] = own.astype(np.int32)
+            ends = np.cumsum(np.bincount(row, minlength=len(same)) * 4).tolist()
+            packed = ids.astype(np.int32).tobytes()
+            self.known.update(zip(same, [packed[x:y] for x, y in zip([0, *ends], ends)]))
+            for i in np.unique(row[ids < 0]).tolist():  # characters without a piece become bytes
+                own = np.flatnonzero(row == i)
+                parts = [[ids[k]] if ids[k] >= 0 else self.byte_ids[list(text[i * size + a[k]:i * size + b[k]].encode())] for k in own]
+                self.known[same[i]] = np.concatenate(parts).astype(np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of whole texts; a space is put before each, as the format asks."""
         split = [WORD.findall(" " + t) if t else [] for t in texts]
         self.learn_words({w for words in split for w in words})
-        return [np.concatenate([self.known[w] for w in words]) if words else np.zeros(0, np.int32) for words in split]
+        return [np.frombuffer(b"".join([self.known[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for, without the space put before it."""
+        """The text that ids stand for, without the space put before it; the format turns U+2581 into a space."""
         parts = [self.bytes_of.get(i) or self.pieces[i].encode() for i in ids]
         return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
