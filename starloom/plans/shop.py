@@ -137,20 +137,11 @@ def resolve(tuples: DataFrame, products: DataFrame, brands: DataFrame) -> DataFr
     return tuples.join(p, "category_code").join(b, "brand_name")
 
 
-def activity_fact(rows: DataFrame, products: DataFrame, brands: DataFrame, after: int = 0,
-                  keyed: bool = True) -> DataFrame:
-    """Distinct activity tuples across feeds, resolved, with a distinct f_id each.
-
-    Reports that never read ``f_id`` pass ``keyed=False`` and skip numbering
-    (``f_id`` is then null).
-    """
+def activity_fact(rows: DataFrame, products: DataFrame, brands: DataFrame, after: int = 0) -> DataFrame:
+    """Distinct activity tuples across feeds, resolved, with a distinct f_id each."""
     distinct = resolve(activity_tuples(rows).select(*TUPLE).distinct(), products, brands)
-    if keyed:
-        distinct = assign_surrogate_keys(distinct, "f_id", TUPLE, after)
-    else:
-        distinct = distinct.withColumn("f_id", F.lit(None).cast("long"))
-    return distinct.select("f_id", "ts", "event_type", "product_id", "brand_id", "category_code", "brand_name",
-                        "price", "user_id", "user_session")
+    return assign_surrogate_keys(distinct, "f_id", TUPLE, after).select("f_id", "ts", "event_type", "product_id", "brand_id", "category_code", "brand_name",
+        "price", "user_id", "user_session")
 
 
 def not_empty_checks(rows: DataFrame) -> DataFrame:
@@ -185,70 +176,110 @@ def reconciliation(rows: DataFrame, products: DataFrame, brands: DataFrame) -> D
             .withColumn("passed", F.col("feed_sum") == F.col("fact_rows")))
 
 
-def build_shop_star(rows: DataFrame, keyed: bool = True) -> dict[str, DataFrame]:
-    """The whole star over all cleaned rows at once (facts numbered unless ``keyed`` is false)."""
+def build_shop_star(rows: DataFrame) -> dict[str, DataFrame]:
+    """The whole star over all cleaned rows at once."""
     kept = cleaned(rows)
     products = new_products(kept)
     brands = new_brands(kept)
     return {"dim_product": products, "dim_brand": brands, "dim_time": new_seconds(kept),
-            "fact": activity_fact(kept, products, brands, keyed=keyed)}
+            "fact": activity_fact(kept, products, brands)}
 
 
 # --- reports ---------------------------------------------------------------------
 
 
-def top_brands(star: dict[str, DataFrame], k: int = 5) -> DataFrame:
-    """Brands with the most bought fact rows, leaving out Unknown."""
-    bought = star["fact"].where(F.col("event_type").isin(*BOUGHT)).groupBy("brand_id").agg(
-        F.count(F.lit(1)).alias("bought"))
-    named = bought.join(star["dim_brand"], "brand_id").where(F.col("brand_name") != F.lit(UNKNOWN))
-    return top_k(named.select("brand_name", "bought"), "bought", k, ["brand_name"])
+#
+# Reports take activity tuples, repeats across feeds already merged.  These carry
+# category code and brand themselves, so no dimension is joined.
+
+
+def distinct_activity(rows: DataFrame) -> DataFrame:
+    """The distinct activity tuples of staged rows, as the fact holds them, before keys are resolved."""
+    return activity_tuples(cleaned(rows)).select(*TUPLE).distinct()
+
 
+def top_brands(activity: DataFrame, k: int = 5) -> DataFrame:
+    """Brands with the most bought rows, leaving out Unknown."""
+    bought = activity.where(F.col("event_type").isin(*BOUGHT) & (F.col("brand_name") != F.lit(UNKNOWN)))
+    return top_k(bought.groupBy("brand_name").agg(F.count(F.lit(1)).alias("bought")), "bought", k, ["brand_name"])
 
-def viewed_never_bought(star: dict[str, DataFrame], k: int = 10) -> DataFrame:
+
+def viewed_never_bought(activity: DataFrame, k: int = 10) -> DataFrame:
     """Most-viewed category codes that have no bought row."""
-    per = star["fact"].groupBy("product_id").agg(
+    per = activity.groupBy("category_code").agg(
         F.count_if(F.col("event_type") == F.lit("view")).alias("views"),
         F.count_if(F.col("event_type").isin(*BOUGHT)).alias("bought"))
     kept = per.where((F.col("views") > 0) & (F.col("bought") == 0))
-    named = kept.join(star["dim_product"], "product_id").groupBy("category_code").agg(F.sum("views").alias("views"))
-    return top_k(named.select("category_code", F.col("views").cast("long").alias("views")), "views", k,
-                 ["category_code"])
-
+    return top_k(kept.select("category_code", "views"), "views", k, ["category_code"])
 
-def top_viewed_products(star: dict[str, DataFrame], year: int = 2024, month: int = 1, k: int = 5) -> DataFrame:
-    """Category codes with the most views in one month.
 
-    The fact's ``ts`` is the time dimension's key, yyyyMMddHHmmss, so the
-    month is a key range on the fact itself (pushed down to a stored fact's
-    scan) rather than a join with a table of every second.
-    """
+def top_viewed_products(activity: DataFrame, year: int = 2024, month: int = 1, k: int = 5) -> DataFrame:
+    """Category codes with the most views in one month, a range of the time key yyyyMMddHHmmss."""
     lo = (year * 100 + month) * 100_000_000
-    views = star["fact"].where((F.col("event_type") == F.lit("view")) & (F.col("ts") >= F.lit(lo))
-                               & (F.col("ts") < F.lit(lo + 100_000_000)))
-    counted = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
-    named = counted.join(star["dim_product"], "product_id").groupBy("category_code").agg(
-        F.sum("views").cast("long").alias("views"))
-    return top_k(named, "views", k, ["category_code"])
+    views = activity.where((F.col("event_type") == F.lit("view")) & (F.col("ts") >= F.lit(lo))
+                           & (F.col("ts") < F.lit(lo + 100_000_000)))
+    return top_k(views.groupBy("category_code").agg(F.count(F.lit(1)).alias("views")), "views", k, ["category_code"])
 
 
-def conversion_funnel(star: dict[str, DataFrame]) -> DataFrame:
-    """Per month and category code: fact rows viewed, carted and bought, to see where shoppers drop off.
-
-    The month comes from the fact's own time key; counts are summed per
-    product member first (partial counts before the shuffle), then named.
-    """
-    fact = star["fact"].select(
-        (F.col("ts") / F.lit(10_000_000_000)).cast("int").alias("year"),
-        F.pmod((F.col("ts") / F.lit(100_000_000)).cast("long"), F.lit(100)).cast("int").alias("month"),
-        "product_id", "event_type")
-    per = fact.groupBy("year", "month", "product_id").agg(
+def conversion_funnel(activity: DataFrame) -> DataFrame:
+    """Per month and category code: rows viewed, carted and bought, to see where shoppers drop off."""
+    year = (F.col("ts") / F.lit(10_000_000_000)).cast("int").alias("year")
+    month = F.pmod((F.col("ts") / F.lit(100_000_000)).cast("long"), F.lit(100)).cast("int").alias("month")
+    return activity.groupBy(year, month, "category_code").agg(
         F.count_if(F.col("event_type") == F.lit("view")).alias("views"),
         F.count_if(F.col("event_type") == F.lit("cart")).alias("carts"),
         F.count_if(F.col("event_type").isin(*BOUGHT)).alias("purchases"))
-    named = per.join(star["dim_product"].select("product_id", "category_code"), "product_id")
-    return named.groupBy("year", "month", "category_code").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("views", "carts", "purchases")])
+
+
+def abandoned_carts(behavior: DataFrame) -> DataFrame:
+    """Products put into the cart but never bought in the same session, for reminders.
+
+    Takes staged rows of the behaviour feed.  Shopper and price are those of
+    the latest carting (then the highest price, then the smallest user).  A
+    purchase without user or price counts too.  One pass: a session's rows
+    for a product shrink to one before they are shuffled.
+    """
+    complete = F.col("user_id").isNotNull() & F.col("price").isNotNull()
+    carted = F.when((F.col("event_type") == F.lit("cart")) & complete,
+                    F.struct(parse_utc_text("event_time").alias("at"), "price", (-F.col("user_id")).alias("minus_user")))
+    per = (behavior.where(F.col("user_session") != F.lit("")).groupBy("user_session", "product_id")
+           .agg(F.max(carted).alias("last"), F.count_if(F.col("event_type") == F.lit("purchase")).alias("bought")))
+    return per.where(F.col("last").isNotNull() & (F.col("bought") == 0)).select(
+        "user_session", "product_id", (-F.col("last.minus_user")).cast("decimal(25,0)").alias("user_id"),
+        F.col("last.at").alias("last_carted"), F.col("last.price").alias("price"))
+
+
+# --- daily revenue, kept up to date --------------------------------------------------
+
+
+REVENUE = "brand_name string, bought bigint, buyers bigint, revenue decimal(20,2), day date"
+
+
+def refresh_revenue(rows: DataFrame, batch: str, out: str) -> None:
+    """Apply one month batch of staged rows to the stored revenue per day and brand at ``out``.
+
+    The batch's bought tuples are stored by day, then just the days that they
+    touch are summed anew over all batches; other days' files stay as they
+    are.  Applying a batch again changes nothing.
+    """
+    spark = rows.sparkSession
+    day = F.to_date((F.col("ts") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
+    bought = distinct_activity(rows.where(F.col("batch_id") == F.lit(batch))).where(F.col("event_type").isin(*BOUGHT))
+    (bought.withColumn("day", day).withColumn("batch", F.lit(batch)).hint("rebalance", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(f"{out}/bought"))
+    stored = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in bought.schema)}, batch string, day date").parquet(f"{out}/bought")
+    touched = stored.where(F.col("batch") == F.lit(batch)).select("day").distinct()
+    per_user = (stored.join(touched, "day", "left_semi").select("day", *TUPLE).distinct()
+                .groupBy("day", "brand_name", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("paid")))
+    summary = per_user.groupBy("day", "brand_name").agg(
+        F.sum("n").alias("bought"), F.count("user_id").alias("buyers"), F.sum("paid").cast("decimal(20,2)").alias("revenue"))
+    (summary.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{out}/revenue"))
+
+
+def read_revenue(spark: SparkSession, out: str) -> DataFrame:
+    """The stored revenue per day and brand."""
+    return spark.read.schema(REVENUE).parquet(f"{out}/revenue").select("day", "brand_name", "bought", "buyers", "revenue")
 
 
 # --- incremental monthly load -------------------------------------------------------

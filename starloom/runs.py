@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import daily, lake, lookup, shop, upsert, warehouse
+from starloom.plans import daily, lake, listening, lookup, shop, upsert, warehouse
 from starloom.plans.music import MusicSources, load_music_sources
 from starloom.session import new_work_dir, prepare
 from starloom.sources.landed import read_csv_event_records, read_log_records, read_song_records
@@ -192,6 +192,16 @@ def listener_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return warehouse.listener_sessions(_log(spark, tables))
 
 
+def catalog_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    prepare(spark)
+    return listening.catalog_gaps(read_log_records(spark, _path(tables, "listen_events")),
+                                  read_song_records(spark, _path(tables, "song_files")))
+
+
+def listener_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return listening.listener_retention(_log(spark, tables))
+
+
 def music_warehouse_load(spark: SparkSession, tables: str) -> DataFrame:
     prepare(spark)
     out = new_work_dir(spark, "warehouse")
@@ -314,8 +324,12 @@ def lookup_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- shop star -------------------------------------------------------------------------
 
-def _shop_star(spark, tables, keyed: bool = True):
-    return shop.build_shop_star(shop.staged(_feeds(spark, tables)), keyed=keyed)
+def _shop_star(spark, tables):
+    return shop.build_shop_star(shop.staged(_feeds(spark, tables)))
+
+
+def _shop_activity(spark, tables):
+    return shop.distinct_activity(shop.staged(_feeds(spark, tables)))
 
 
 def shop_cleanup(spark: SparkSession, tables: str) -> DataFrame:
@@ -353,19 +367,33 @@ def check_shop_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_brands(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.top_brands(_shop_star(spark, tables, keyed=False))
+    return shop.top_brands(_shop_activity(spark, tables))
 
 
 def viewed_never_bought(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.viewed_never_bought(_shop_star(spark, tables, keyed=False))
+    return shop.viewed_never_bought(_shop_activity(spark, tables))
 
 
 def top_viewed_products(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.top_viewed_products(_shop_star(spark, tables, keyed=False))
+    return shop.top_viewed_products(_shop_activity(spark, tables))
 
 
 def shop_conversion_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    return shop.conversion_funnel(_shop_star(spark, tables, keyed=False))
+    return shop.conversion_funnel(_shop_activity(spark, tables))
+
+
+def shop_abandoned_carts(spark: SparkSession, tables: str) -> DataFrame:
+    return shop.abandoned_carts(staging.stage_shop_feed(_feeds(spark, tables)["multi"], "multi"))
+
+
+def shop_revenue_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Apply every month batch in calendar order, the last one twice; return the stored revenue."""
+    out = new_work_dir(spark, "shop-revenue")
+    rows = shop.staged(_feeds(spark, tables))
+    batches = shop.batch_order([r[0] for r in rows.select("batch_id").distinct().collect()])
+    for batch in batches + batches[-1:]:
+        shop.refresh_revenue(rows, batch, out)
+    return shop.read_revenue(spark, out)
 
 
 def shop_monthly_load(spark: SparkSession, tables: str, batch: str = "2024-Feb") -> DataFrame:
