@@ -23,7 +23,6 @@ tuples AS (
          coalesce(NULLIF(category_code, ''), 'Unknown') AS category_code, coalesce(NULLIF(brand, ''), 'Unknown') AS brand_name,
          price, user_id, CASE WHEN feed = 'multi' THEN user_session ELSE 'None' END AS user_session, feed, batch_id
   FROM kept),
-fact AS (SELECT DISTINCT ts, event_type, category_code, brand_name, price, user_id, user_session FROM tuples),
 per_feed AS (SELECT batch_id, count(*) AS feed_sum FROM (SELECT DISTINCT batch_id, feed, ts, event_type, category_code,
              brand_name, price, user_id, user_session FROM tuples) GROUP BY 1),
 batch AS (SELECT batch_id, count(*) AS fact_rows FROM (SELECT DISTINCT batch_id, ts, event_type, category_code, brand_name,

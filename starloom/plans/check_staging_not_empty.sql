@@ -17,13 +17,6 @@ WITH staged AS (
   FROM shop_jewelry),
 batched AS (SELECT *, regexp_extract(source_file, '([^/]+)-c\d+\.[^./]+$', 1) AS batch_id FROM staged),
 kept AS (SELECT * FROM batched WHERE user_id IS NOT NULL AND price IS NOT NULL),
-tuples AS (
-  SELECT CAST(strftime(strptime(regexp_replace(event_time, '\s*UTC$', ''), '%Y-%m-%d %H:%M:%S'), '%Y%m%d%H%M%S') AS BIGINT) AS ts,
-         CASE WHEN feed = 'multi' THEN event_type ELSE 'NA' END AS event_type,
-         coalesce(NULLIF(category_code, ''), 'Unknown') AS category_code, coalesce(NULLIF(brand, ''), 'Unknown') AS brand_name,
-         price, user_id, CASE WHEN feed = 'multi' THEN user_session ELSE 'None' END AS user_session, feed, batch_id
-  FROM kept),
-fact AS (SELECT DISTINCT ts, event_type, category_code, brand_name, price, user_id, user_session FROM tuples),
 grid AS (SELECT b.batch_id, f.feed FROM (SELECT DISTINCT batch_id FROM batched) b,
          (VALUES ('multi'), ('electronics'), ('jewelry')) f(feed)),
 n AS (SELECT batch_id, feed, count(*) AS observed FROM kept GROUP BY 1, 2)

@@ -2,16 +2,6 @@
 WITH wh_songs AS (
   SELECT song_id, title, CAST(CAST(duration AS VARCHAR) AS DECIMAL(10,2)) AS duration, CAST(year AS INTEGER) AS year, artist_id
   FROM song_files),
-wh_artists AS (
-  SELECT artist_id, artist_name AS name, CAST(CAST(artist_latitude AS VARCHAR) AS DECIMAL(5,2)) AS latitude,
-         CAST(CAST(artist_longitude AS VARCHAR) AS DECIMAL(5,2)) AS longitude, artist_location AS location
-  FROM (SELECT DISTINCT artist_id, artist_name, artist_latitude, artist_longitude, artist_location FROM song_files)),
-wh_users AS (
-  SELECT user_id, first_name, last_name, gender, level FROM (
-    SELECT CAST(NULLIF(userId, '') AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
-           row_number() OVER (PARTITION BY CAST(NULLIF(userId, '') AS BIGINT) ORDER BY ts DESC, firstName ASC NULLS FIRST, lastName ASC NULLS FIRST,
-                              gender ASC NULLS FIRST, level ASC NULLS FIRST) AS rn
-    FROM listen_events WHERE userId IS NOT NULL AND userId <> '') WHERE rn = 1),
 wh_time AS (
   SELECT CAST(strftime(sec, '%Y%m%d%H%M%S') AS BIGINT) AS start_time, CAST(hour(sec) AS INTEGER) AS hour,
          CAST(day(sec) AS INTEGER) AS day, CAST(weekofyear(sec) AS INTEGER) AS week, CAST(month(sec) AS INTEGER) AS month,

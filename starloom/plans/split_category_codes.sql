@@ -15,15 +15,6 @@ WITH staged AS (
          CAST(NULLIF(quantity, '') AS SMALLINT), CAST(NULLIF(category_id, '') AS DECIMAL(25,0)), category_code, brand,
          CAST(NULLIF(price, '') AS DECIMAL(10,2)), CAST(NULLIF(user_id, '') AS DECIMAL(25,0)), NULL
   FROM shop_jewelry),
-batched AS (SELECT *, regexp_extract(source_file, '([^/]+)-c\d+\.[^./]+$', 1) AS batch_id FROM staged),
-kept AS (SELECT * FROM batched WHERE user_id IS NOT NULL AND price IS NOT NULL),
-tuples AS (
-  SELECT CAST(strftime(strptime(regexp_replace(event_time, '\s*UTC$', ''), '%Y-%m-%d %H:%M:%S'), '%Y%m%d%H%M%S') AS BIGINT) AS ts,
-         CASE WHEN feed = 'multi' THEN event_type ELSE 'NA' END AS event_type,
-         coalesce(NULLIF(category_code, ''), 'Unknown') AS category_code, coalesce(NULLIF(brand, ''), 'Unknown') AS brand_name,
-         price, user_id, CASE WHEN feed = 'multi' THEN user_session ELSE 'None' END AS user_session, feed, batch_id
-  FROM kept),
-fact AS (SELECT DISTINCT ts, event_type, category_code, brand_name, price, user_id, user_session FROM tuples),
 codes AS (SELECT DISTINCT coalesce(NULLIF(category_code, ''), 'Unknown') AS category_code FROM staged)
 SELECT category_code,
        CASE WHEN category_code = 'Unknown' THEN 'Unknown' ELSE split_part(category_code, '.', 1) END AS category,

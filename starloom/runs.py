@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.quality import gate
 from starloom.plans import daily, lake, listening, lookup, shop, upsert, warehouse
 from starloom.plans.music import MusicSources, load_music_sources
 from starloom.session import new_work_dir, prepare
@@ -267,7 +268,8 @@ def daily_time(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_dimension_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return daily.dimension_checks(_daily_star(spark, tables))
+    """The daily star's dimension checks; raises ``CheckFailed`` if one did not pass."""
+    return gate(daily.dimension_checks(_daily_star(spark, tables)))
 
 
 def check_star_constraints(spark: SparkSession, tables: str) -> DataFrame:

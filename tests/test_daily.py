@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from starloom import schemas
+from starloom import runs, schemas
 from starloom.operators.quality import CheckFailed
 from starloom.plans import daily
 from starloom.sources.dated import render_template
@@ -69,3 +69,10 @@ def test_daily_load_from_event_csv_export(spark, scratch):
     got = daily.run_daily_load(spark, f"{scratch}/events/{{date}}", f"{scratch}/tables/song_files.parquet",
                                "2024-01-05", f"{scratch}/star", log_format="csv").collect()
     assert sorted((r.songid or "-", r.location, r.userid) for r in got) == [("-", "Town, ST", 7), ("S1", "Town, ST", 7)]
+
+
+def test_dimension_checks_stop_a_star_without_users(spark, scratch):
+    write_tables(spark, scratch, [song("S1", "Gold", "A1", "Solo", 99.0)],
+                 [event("log_data/2024/1/2024-01-05-events-c000.json", 0, T0, page="Home")])
+    with pytest.raises(CheckFailed, match="row_count users"):
+        runs.check_dimension_counts(spark, scratch)
