@@ -121,18 +121,21 @@ def _load_dimension(df: DataFrame, path: str, mode: str) -> None:
 
 
 def run_daily_load(spark: SparkSession, log_template: str, catalog_path: str, run_date: str | dt.date, out: str,
-                   dimension_mode: str = "replace", forbidden_count: int = 0, log_format: str = "landed") -> DataFrame:
+                   dimension_mode: str = "replace", forbidden_count: int = 0, log_format: str = "landed",
+                   catalog_format: str = "landed") -> DataFrame:
     """Load one run date: stage its log files, replace its fact partition, reload and gate dimensions.
 
     The fact partition is written first and the dimensions after it (time is
     derived from the stored fact); the gate then raises ``CheckFailed`` if a
     dimension is empty or has null ids, leaving the loaded partition in
     place.  A rerun for the same date replaces the same partition, so it
-    leaves the same state.  Returns the fact rows of the run date as stored.
+    leaves the same state.  ``catalog_format`` is ``landed`` for a landed
+    table, ``json`` for a folder of song files.  Returns the fact rows of the
+    run date as stored.
     """
     day = dt.date.fromisoformat(str(run_date))
     log = stage_dated_log(spark, log_template, day, log_format)
-    catalog = stage_song_catalog(read_song_records(spark, catalog_path))
+    catalog = stage_song_catalog(read_song_records(spark, catalog_path, catalog_format))
     # The partition's own folder is overwritten, so a rerun without plays leaves it empty.
     daily_songplays(log, catalog).write.mode("overwrite").parquet(f"{out}/songplays/run_date={day}")
     stored = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")

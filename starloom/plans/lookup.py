@@ -21,6 +21,7 @@ from starloom.functions.text import full_name, text_to_number
 from starloom.operators.loads import read_csv_quoted, write_clustered, write_csv_quoted
 from starloom.operators.ranking import first_per_key
 from starloom.schemas import CONSOLIDATED_EVENT_FIELDS, ddl
+from starloom.sources.landed import read_csv_event_records
 
 ORDER = ["csv_file", "line_no"]
 
@@ -160,6 +161,11 @@ def run_lookup_load(spark: SparkSession, events: DataFrame, out: str) -> DataFra
     return consolidated
 
 
+def run_lookup_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """``run_lookup_load`` over every event-export CSV file at any depth under ``folder``."""
+    return run_lookup_load(spark, read_csv_event_records(spark, folder, "csv"), out)
+
+
 def read_lookup_state(spark: SparkSession, out: str, table: str) -> DataFrame:
     """A lookup table as the committed batches left it: the newest commit's row per key."""
     spec = LOOKUPS[table]

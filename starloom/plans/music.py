@@ -23,9 +23,9 @@ class MusicSources:
     log: DataFrame
 
 
-def load_music_sources(spark: SparkSession, catalog_path: str, log_path: str) -> MusicSources:
-    """Read the landed catalog and log with their declared schemas and type them."""
+def load_music_sources(spark: SparkSession, catalog_path: str, log_path: str, source_format: str = "landed") -> MusicSources:
+    """The typed catalog and log, from landed tables or (``json``) from folders of their source files."""
     return MusicSources(
-        catalog=stage_song_catalog(read_song_records(spark, catalog_path)),
-        log=stage_activity_log(read_log_records(spark, log_path)),
+        catalog=stage_song_catalog(read_song_records(spark, catalog_path, source_format)),
+        log=stage_activity_log(read_log_records(spark, log_path, source_format)),
     )

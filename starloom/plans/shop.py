@@ -407,5 +407,6 @@ def brand_history(spark: SparkSession, out: str) -> DataFrame:
         "brand_name", "brand_id", F.col("batch").alias("first_batch"))
 
 
-def read_feeds(spark: SparkSession, behavior: str, electronics: str, jewelry: str) -> dict[str, DataFrame]:
-    return read_shop_feeds(spark, behavior, electronics, jewelry)
+def read_feeds(spark: SparkSession, behavior: str, electronics: str, jewelry: str, source_format: str = "landed") -> dict[str, DataFrame]:
+    """The feeds to load, from landed tables or (``csv``) from one folder of files per feed."""
+    return read_shop_feeds(spark, behavior, electronics, jewelry, source_format)

@@ -237,16 +237,18 @@ def commit_checks(stored: dict[str, DataFrame], delta: dict[str, DataFrame]) ->
 
 
 def run_upsert_load(spark: SparkSession, catalog_path: str, log_path: str, out: str,
-                    per_file: bool = False, max_files: int | None = None) -> DataFrame:
+                    per_file: bool = False, max_files: int | None = None, source_format: str = "landed") -> DataFrame:
     """Merge the catalog, then the log files not yet applied, into the star at ``out``.
 
     Log files are applied in ascending name order, all in one commit or, with
     ``per_file``, one commit each; ``max_files`` stops after that many files
     (a later run resumes with the rest).  The pending commits are checked for
     not-null, key and foreign-key rules before any marker is written.
+    ``source_format`` is ``landed`` for landed tables, ``json`` for folders of
+    source files.
     Returns the committed play facts.
     """
-    src = load_music_sources(spark, catalog_path, log_path)
+    src = load_music_sources(spark, catalog_path, log_path, source_format)
     markers = storage.commits(spark, out)
     applied = {f for _, m in markers for f in m["files"]}
     last_id = markers[-1][1]["last_songplay_id"] if markers else 0

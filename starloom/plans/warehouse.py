@@ -183,13 +183,19 @@ def listener_sessions(log: DataFrame) -> DataFrame:
 # --- whole job -----------------------------------------------------------------
 
 
-def run_warehouse_load(spark: SparkSession, catalog_path: str, log_path: str, out: str) -> DataFrame:
-    """Stage both sources typed, write the four dimensions and the play fact; return the fact.
+def run_warehouse_load(spark: SparkSession, catalog_path: str, log_path: str, out: str, source_format: str = "landed") -> DataFrame:
+    """Stage both sources typed, write the four dimensions and the play fact; return the fact read back.
 
-    Dimensions keep repeated keys as the model defines them.  The fact is
-    written partitioned by nothing but sorted by its key, and read back.
+    ``source_format`` is ``landed`` for landed tables, ``json`` for folders of
+    source files.  The typed sources are stored as ``staging_songs`` and
+    ``staging_events``, and the star is built from these.  Dimensions keep
+    repeated keys as the model defines them.
     """
-    star = build_warehouse_star(load_music_sources(spark, catalog_path, log_path))
+    src = load_music_sources(spark, catalog_path, log_path, source_format)
+    for name, df in (("staging_songs", src.catalog), ("staging_events", src.log)):
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    star = build_warehouse_star(MusicSources(catalog=spark.read.schema(src.catalog.schema).parquet(f"{out}/staging_songs"),
+                                             log=spark.read.schema(src.log.schema).parquet(f"{out}/staging_events")))
     for name, df in star.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/songplays")

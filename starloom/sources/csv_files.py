@@ -24,12 +24,13 @@ def _read_text_columns(spark: SparkSession, paths, names: list[str], recursive:
     return reader.csv(paths)
 
 
-def stage_csv(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+def stage_csv(spark: SparkSession, paths, schema: T.StructType, file_col: str | None = None) -> DataFrame:
     """Typed positional load of CSV files with a header.
 
     Columns bind by position, the header is skipped, short rows are padded
     with nulls, and a row with more fields than declared, or a value that
     does not type, fails the job.  Empty fields of typed columns are null.
+    ``file_col`` adds each row's file, relative to ``paths`` if that is one folder.
     """
     raw = _read_text_columns(spark, paths, schema.names)
     too_long = F.col(_SPARE).isNotNull()
@@ -40,6 +41,8 @@ def stage_csv(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
         cols.append(F.when(too_long, F.raise_error(F.concat(F.lit("CSV row has more fields than declared in "),
                                                              F.col("_metadata.file_path"))).cast(f.dataType))
                     .otherwise(typed).alias(f.name))
+    if file_col:
+        cols.append(_relative(spark, paths if isinstance(paths, str) else None).alias(file_col))
     return raw.select(*cols)
 
 

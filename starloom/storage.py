@@ -65,13 +65,9 @@ def read_deltas(spark: SparkSession, root: str, table: str, schema, done: list[t
     if not done or not exists(spark, f"{root}/{table}"):
         return spark.createDataFrame([], full).drop("run")
     rows = spark.read.schema(full).parquet(f"{root}/{table}")
-    keep = F.lit(False)
-    by_run: dict[str, list[int]] = {}
-    for number, payload in done:
-        by_run.setdefault(payload["run"], []).append(number)
-    for run, numbers in by_run.items():
-        keep = keep | ((F.col("run") == F.lit(run)) & F.col("commit").isin(numbers))
-    return rows.where(keep).drop("run")
+    # One flat test over partition values: it prunes folders, however many runs there were.
+    marked = F.concat_ws("/", "run", F.col("commit").cast("string")).isin([f"{m['run']}/{n}" for n, m in done])
+    return rows.where(marked).drop("run")
 
 
 def mark_commit(spark: SparkSession, root: str, commit: int, payload: dict) -> None:
