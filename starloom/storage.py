@@ -89,6 +89,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def relative_files(spark: SparkSession, root: str, suffix: str = "") -> set[str]:
+    """Paths, relative to ``root``, of the files that ``list_files`` finds."""
+    prefix = qualified(spark, root).rstrip("/") + "/"
+    return {path.removeprefix(prefix) for path in list_files(spark, root, suffix)}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or log file (overwriting it)."""
     fs, hpath = _fs(spark, path)
@@ -112,10 +118,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def copy_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file, creating parent folders; the source is left in place."""
+    """Copy one file, creating parent folders; ``dst`` appears only once it is whole, and the source stays."""
     jvm = spark.sparkContext._jvm
     src_fs, src_path = _fs(spark, src)
     dst_fs, dst_path = _fs(spark, dst)
     jvm.org.apache.hadoop.fs.FileUtil.copy(
-        src_fs, src_path, dst_fs, dst_path, False, True, spark.sparkContext._jsc.hadoopConfiguration()
+        src_fs, src_path, dst_fs, dst_path.suffix(".copying"), False, True, spark.sparkContext._jsc.hadoopConfiguration()
     )
+    if not dst_fs.rename(dst_path.suffix(".copying"), dst_path):
+        raise OSError(f"cannot store {dst}")
