@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and works on all that the one before
-kept; ``run`` writes and rereads every stage's rows, so a later failure never
+kept.  The first numbers the rows it keeps (``row_id``), as document ids may
+be null or repeated.  ``run`` writes and rereads every stage's rows, so a later failure never
 repeats an earlier stage.  ``folder`` holds ``documents`` and ``labels``.
 """
 
@@ -15,8 +16,9 @@ from starloom.llm.store import save
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules proven on the labelled ones."""
-    return quality.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"), stratum=F.col("lang"))
+    """Documents that pass the quality rules proven on the labelled ones, each with a ``row_id`` of its own."""
+    good = quality.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"), stratum=F.col("lang"))
+    return good.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,10 +27,13 @@ def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each class of near-duplicates."""
-    classes = simhash.near_duplicates(docs, shingle=3, distance=2)
-    copies = save(classes.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row, that of the smallest document id, of each class of near-duplicates."""
+    classes = simhash.near_duplicates(docs, id_col="row_id", shingle=3, distance=2).join(docs.select("row_id", "doc_id"), "row_id")
+    classes = save(classes.select("component_id", "row_id", "doc_id"), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
+    several = classes.groupBy("component_id").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = save(classes.join(several, "component_id").where("row_id != first.row_id").select("row_id"), "near-copies")
+    return docs.join(copies, "row_id", "left_anti")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -173,9 +173,11 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``ranks_path`` names the vocabulary's rank file (default: the file
     ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR); executors read it
-    too.  Null and empty texts give one piece that holds ``end_id`` alone;
-    ids must be unique; an empty table gives an empty result.
+    too.  Null and empty texts give one piece that holds ``end_id`` alone.
+    Ids may be null or repeated: every row is packed once, by a key of its
+    pieces.  An empty table gives an empty result.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    cut = save(pieces(docs, id_col, text_col, length, end_id, ranks_path), "pieces")
-    return cut.join(pack(cut, [id_col, "piece"], "length", length), [id_col, "piece"])
+    found = pieces(docs, id_col, text_col, length, end_id, ranks_path)
+    cut = save(found.withColumn("_key", F.monotonically_increasing_id()), "pieces")
+    return cut.join(pack(cut, ["_key"], "length", length), "_key").drop("_key")

@@ -1,7 +1,8 @@
 """Exact removal of long passages that an earlier document already holds.
 
 Comparing every suffix of a corpus would cost many times its size, so the
-work goes where a match can be.  Documents are kept in chunks in id order.
+work goes where a match can be.  Documents are kept in chunks in id order
+(rows of one id in a fixed order, null ids last).
 Each passage of ``length`` bytes is marked by the smallest hash of the short
 strings in it; equal passages have equal marks, and neighbouring passages
 mostly share theirs, so a chunk's passages fall into few runs.  Only runs
@@ -10,8 +11,8 @@ whose mark occurs in more than one document can hold a match.
 Those runs go to an index family, split by mark: each batch of them gets a
 suffix array (its passages in text order), is merge-scanned against the
 levels already there, and becomes a new level; levels of like size merge, so
-there are logarithmically many.  As batches come in id order, a passage found
-in a level, or earlier in its batch, is one that a smaller id holds.
+there are logarithmically many.  As batches come in that order, a passage found
+in a level, or earlier in its batch, is one that an earlier document holds.
 Passages are compared byte by byte.
 """
 
@@ -134,14 +135,14 @@ def shared_marks(chunks: DataFrame, length: int, parts: int) -> DataFrame:
 
 
 def repeated_spans(chunks: DataFrame, shared: DataFrame, length: int, parts: int) -> DataFrame:
-    """``chunk`` and ``spans`` (pairs of first byte and end) of passages that a smaller id holds."""
+    """``chunk`` and ``spans`` (pairs of first byte and end) of passages that an earlier document holds."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                bounds, ids = np.frombuffer(row["bounds"], np.int64), np.frombuffer(row["ids"], np.int64)
+                bounds, keys = np.frombuffer(row["bounds"], np.int64), np.frombuffer(row["keys"], np.int64)
                 starts, ends, marks = runs(np.frombuffer(row["body"], np.uint8), bounds, length)
                 codes = _codes(marks, parts)
-                owner = ids[np.searchsorted(bounds, starts, "right") - 1]
+                owner = keys[np.searchsorted(bounds, starts, "right") - 1]
                 known = [np.frombuffer(x, np.uint64) for x in row["codes"] or []]
                 chosen = np.flatnonzero(np.isin(codes, np.concatenate([_in_two(codes, owner), *known])))
                 part = (codes[chosen] % np.uint64(parts)).astype(np.int64)
@@ -175,7 +176,7 @@ def repeated_spans(chunks: DataFrame, shared: DataFrame, length: int, parts: int
         which = [np.array([texts.setdefault(t, len(texts)) for t in r["texts"]])[np.frombuffer(r["which"], np.uint32)] for r in rows]
         owners = [np.frombuffer(r["owners"], np.int64) for r in rows]
         _, first = np.unique(np.concatenate(which), return_index=True)
-        owner = np.concatenate(owners)[first]  # rows and runs are in id order
+        owner = np.concatenate(owners)[first]  # rows and runs are in key order
         sizes = np.fromiter(map(len, texts), np.int64)
         count, begin = sizes - length + 1, np.cumsum(sizes) - sizes
         body = np.frombuffer(b"".join(texts), np.uint8)
@@ -189,7 +190,7 @@ def repeated_spans(chunks: DataFrame, shared: DataFrame, length: int, parts: int
         levels.add(unique[~held])
         least = np.minimum.reduceat(np.repeat(owner, count)[array], np.flatnonzero(new))
         least[held] = np.iinfo(np.int64).min
-        holder = np.empty(len(passages), np.int64)  # smallest id that has the passage
+        holder = np.empty(len(passages), np.int64)  # smallest key that has the passage
         holder[array] = least[np.cumsum(new) - 1]
         at = np.cumsum(count) - count
         spans = []
@@ -206,21 +207,22 @@ def repeated_spans(chunks: DataFrame, shared: DataFrame, length: int, parts: int
     schema = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("texts", pa.list_(pa.binary())), ("which", pa.binary()),
                         ("starts", pa.binary()), ("owners", pa.binary())])
     asked = (chunks.join(shared.groupBy("chunk").agg(F.collect_list("codes").alias("codes")), "chunk", "left")
-             .select("chunk", "ids", "bounds", "body", "codes")
+             .select("chunk", "keys", "bounds", "body", "codes")
              .mapInArrow(ask, "part int, chunk long, texts array<binary>, which binary, starts binary, owners binary"))
     return (asked.repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(index, "chunk long, spans binary")
             .where(F.length("spans") > 0))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
-    """Every document without the bytes of passages that a document with a smaller id holds.
+    """Every document without the bytes of passages that an earlier document holds.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in
-    a document with a smaller id; strings are judged on the input and never
-    cross documents.  Returns ``id_col``, ``kept`` (the remaining UTF-8 bytes,
+    an earlier document; strings are judged on the input and never cross
+    documents.  Smaller ids are earlier, null ids come last, and rows that
+    share an id are documents of their own, in a fixed order.  Returns ``id_col``, ``kept`` (the remaining UTF-8 bytes,
     which may end within a character), ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed stretches) and ``row`` (the other columns).  Null and short texts lose
-    nothing; ids must be unique and not null; an empty table stays empty.
+    nothing; an empty table stays empty.
     """
     chunks = write_chunks(docs, id_col, text_col, CHUNK_BYTES, in_order=True)
     total = chunks.agg(F.sum("size")).first()[0] or 0
@@ -241,10 +243,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept = [body[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])]
                 breaks = [int(np.count_nonzero(np.diff(gone[a:b].view(np.int8), prepend=0) > 0)) for a, b in zip(bounds, bounds[1:])]
                 size = np.diff(bounds)
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["ids"], np.int64)), pa.array(kept, pa.binary()), pa.array(size),
-                                                  pa.array(size - [len(k) for k in kept]), pa.array(breaks, pa.int64()), others.values],
-                                                 [id_col, "kept", "n_bytes", "n_removed", "n_spans", "row"])
+                yield pa.RecordBatch.from_arrays([pa.array(kept, pa.binary()), pa.array(size), pa.array(size - [len(k) for k in kept]),
+                                                  pa.array(breaks, pa.int64()), others.values], ["kept", "n_bytes", "n_removed", "n_spans", "row"])
 
-    schema = T.StructType.fromDDL(f"`{id_col}` long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return (chunks.join(spans.groupBy("chunk").agg(F.collect_list("spans").alias("spans")), "chunk", "left")
-            .select("ids", "bounds", "body", "spans", "rows").mapInArrow(cut, schema.add("row", chunks.schema["rows"].dataType.elementType)))
+    schema = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
+    left = (chunks.join(spans.groupBy("chunk").agg(F.collect_list("spans").alias("spans")), "chunk", "left")
+            .select("bounds", "body", "spans", "rows").mapInArrow(cut, schema.add("row", chunks.schema["rows"].dataType.elementType)))
+    return left.select(F.col("row")[id_col].cast("long").alias(id_col), "*")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from starloom.llm import chat, components, embeddings, language, licences, packing, pieces, quality, repeats, scoring, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -274,3 +275,45 @@ def test_licences_are_found_and_inherited(spark):
     found = by_id(licences.scan(spark.createDataFrame(files, "doc_id int, path string, text string")))
     assert {i: (r.licence, r.inherited_from) for i, r in found.items()} == {
         1: ("MIT", None), 2: ("Proprietary", "p/a/b"), 3: ("Apache-2.0", None), 4: (None, None), 5: (None, None), 6: ("Proprietary", None), 7: ("MIT", "p"), 8: (None, None)}
+
+
+@pytest.fixture(scope="module")
+def unnamed(spark):
+    """Made-up rows without an id, rows that share one, and rows given twice."""
+    rng = random.Random(8)
+    texts = [lorem(rng, 60) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[0]), (7, texts[0]), (7, texts[2]), (3, texts[3]), (None, texts[3]), (None, None), (9, texts[4]), (9, texts[4])]
+    return spark.createDataFrame([(i, t, "en", "k", n) for n, (i, t) in enumerate(rows)], DOCS)
+
+
+def test_packing_keeps_rows_without_an_id_of_their_own(unnamed):
+    rows = packing.pack_documents(unnamed, length=64).collect()
+    encode = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode
+    expected = Counter()
+    for r in unnamed.collect():
+        expected[r.doc_id] += len(encode(r.text or "")) + 1
+    found, filled = Counter(), {}
+    for r in rows:
+        found[r.doc_id] += r.length
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert found == expected
+    for held in filled.values():
+        ends = [0, *np.cumsum([n for _, n in sorted(held)]).tolist()]
+        assert [at for at, _ in sorted(held)] == ends[:-1] and ends[-1] <= 64
+
+
+def test_repeats_and_likelihood_take_rows_without_an_id_of_their_own(unnamed):
+    found = repeats.remove_repeats(unnamed).select("doc_id", "row.part", "n_bytes", "n_removed").collect()
+    whole = {r.part: r.n_bytes == r.n_removed and r.n_bytes > 0 for r in found}
+    assert len(found) == 10 and {r.part: r.doc_id for r in found} == {r.part: r.doc_id for r in unnamed.collect()}
+    assert whole[0] and whole[6] and not whole[1] and not whole[4] and not whole[5]  # null ids come last
+    assert whole[2] + whole[3] == 1 and whole[8] + whole[9] == 1  # one of two equal rows stays
+    scored = scoring.score(unnamed, training=unnamed.part < 6).collect()
+    assert Counter(r.doc_id for r in scored) == Counter(r.doc_id for r in found)
+    assert len({r.score for r in scored if r.doc_id == 9}) == 1
+
+
+def test_pipeline_keeps_one_of_equal_rows(spark, unnamed):
+    docs = unnamed.withColumn("row_id", unnamed.part.cast("long"))
+    left = {r.row_id: r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert left == {1: None, 2: 7, 4: 7, 5: 3, 7: None, 8: 9}
