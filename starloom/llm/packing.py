@@ -9,9 +9,11 @@ best-fit rounds.  Only lengths and ids travel; tokens never do.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ class Encoder:
 
     A split never joins text across a single space between two words, so
     words with their leading space can be encoded one by one.  Texts where
-    spaces meet other white space are encoded whole.
+    spaces meet other white space are encoded whole, as are those that hold
+    an added token (such as an end-of-text mark), which has an id of its own.
+    The tokenizer's JSON file beside the ranks, of the same name, lists them.
     """
 
     def __init__(self, ranks_path: str) -> None:
@@ -43,20 +47,25 @@ class Encoder:
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as tokenizer:
+            added = {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]}
+        self.added = list(added)
+        encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.encode = partial(encoding.encode, allowed_special="all")
+        self.encode_word = encoding.encode_ordinary  # faster, but blind to added tokens
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit values."""
         words = text.split(" ")
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in words):
+        if any(token in text for token in self.added) or any(not w or w[0].isspace() or w[-1].isspace() for w in words):
             return np.array(self.encode(text), "<u4").tobytes()
         words[1:] = [" " + w for w in words[1:]]
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = np.array(self.encode(word), "<u4").tobytes()
+            known[word] = np.array(self.encode_word(word), "<u4").tobytes()
         return b"".join([known[w] for w in words])
 
 
@@ -172,8 +181,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every piece of every document with its place: ``sequence_id`` and ``offset``.
 
     ``ranks_path`` names the vocabulary's rank file (default: the file
-    ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR); executors read it
-    too.  Null and empty texts give one piece that holds ``end_id`` alone.
+    ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR), with its JSON file
+    beside it; executors read both.  Null and empty texts give one piece that holds ``end_id`` alone.
     Ids may be null or repeated: every row is packed once, by a key of its
     pieces.  An empty table gives an empty result.
     """

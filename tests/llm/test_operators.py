@@ -164,9 +164,8 @@ def test_token_ids_equal_the_library(docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     encoder = packing.Encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in [*text_of(docs).values(), "it's  a  b  c", " lead", "trail ", "<|endoftext|> x"]:
+    for text in [*text_of(docs).values(), "it's  a  b  c", " lead", "trail ", "<|endoftext|> x", "a  <|endoftext|>", "one two<|endoftext|><|endoftext|>\n three <|endoftext", "<|endoftext|>"]:
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
