@@ -8,8 +8,10 @@ rules`` of good documents.  The walk stops at the first cutoff that fails, so
 trying many costs no confidence; the strata and rules tested side by side
 share the error level equally (Bonferroni).  Together the rules then reject
 at most ``risk`` of a stratum's good documents, with confidence
-``1 - error``.  A stratum with too few labels to prove anything rejects
-nothing by these rules.
+``1 - error``.  Strata with too few labels to prove anything by themselves
+form one pool with cutoffs of its own.  Its guarantee holds for the good
+documents of the pool taken together, not for each stratum in it.  Only if
+all labels together are too few do these rules reject nothing.
 """
 
 from __future__ import annotations
@@ -125,21 +127,47 @@ def proven_cutoff(rejected: list[int], good: int, risk: float, error: float) ->
     return best
 
 
+def stand_alone(good: dict[str, int], others: int | None, risk: float, error: float) -> list[str]:
+    """The strata that have cutoffs of their own; all others are pooled.
+
+    ``good`` counts the good labels of the strata that may have enough, and
+    ``others`` those of all further strata (None if there are none).  While
+    the pool has too few, the smallest stratum outside joins it.  Only label
+    counts decide, never the shares that are tested afterwards.
+    """
+    own = sorted(good, key=lambda s: (-good[s], s))
+    while own:
+        need = smallest_holdout(risk, error, len(own) + (others is not None))
+        if good[own[-1]] >= need and (others is None or others >= need):
+            break
+        others = (others or 0) + good[own.pop()]
+    return own
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, id_col: str, good: Column, risk: float, error: float) -> DataFrame:
-    """One row per stratum: its proven cutoff for each rule, null where none is proven."""
+    """One row per stratum: the cutoff for each rule proven for it or for its pool, null where none is."""
     exceeded = [F.sum((share(r) > c).cast("long")).alias(f"{r}_{i}") for r in RULES for i, c in enumerate(CUTOFFS)]
     holdout = labels.where(good).select(id_col).distinct()
-    tried = counts.join(holdout, id_col).groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *exceeded)
-    strata = tried.count()
+    tried = save(counts.join(holdout, id_col).groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *exceeded), "quality-strata")
+    strata = save(counts.select("stratum").distinct(), "strata")
+    enough = tried.where(F.col("good") >= smallest_holdout(risk, error))  # at most one per so many labels
+    large = {r["stratum"]: r["good"] for r in enough.select("stratum", "good").collect()}
+    others = (tried.agg(F.sum("good")).first()[0] or 0) - sum(large.values())
+    own = stand_alone(large, others if strata.count() > len(large) else None, risk, error)
+    tests = len(own) + (strata.count() > len(own))
+    pool = F.when(F.col("stratum").isin(own), F.col("stratum")).alias("pool")  # null: the common one
+    pooled = tried.groupBy(pool).agg(*[F.sum(c).alias(c) for c in tried.columns if c != "stratum"])
 
     def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [[r["stratum"], *[proven_cutoff([r[f"{rule}_{i}"] for i in range(len(CUTOFFS))], r["good"],
-                                                   risk / len(RULES), error / (len(RULES) * strata))
-                                     for rule in RULES]] for r in frame.to_dict("records")]
-            yield pd.DataFrame(rows, columns=["stratum", *RULES]).astype(dict.fromkeys(RULES, "float64"))
-
-    return tried.mapInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
+            rows = [[r["pool"], *[proven_cutoff([r[f"{rule}_{i}"] for i in range(len(CUTOFFS))], r["good"],
+                                                   risk / len(RULES), error / (len(RULES) * tests))
+                                  for rule in RULES]] for r in frame.to_dict("records")]
+            yield pd.DataFrame(rows, columns=["pool", *RULES]).astype(dict.fromkeys(RULES, "float64"))
+
+    cutoffs = pooled.mapInPandas(choose, "pool string, " + ", ".join(f"{r} double" for r in RULES))
+    members = strata.select("stratum", pool.alias("member"))
+    return members.join(F.broadcast(cutoffs), F.col("member").eqNullSafe(F.col("pool")), "left").select("stratum", *RULES)
 
 
 def _judged(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:

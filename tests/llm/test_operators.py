@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -216,6 +217,20 @@ def test_cutoffs_hold_their_risk():
     assert quality.proven_cutoff([0, 0, n, *clean[3:]], n, 0.02 / 4, 0.05 / 4) == quality.CUTOFFS[1]
 
 
+def test_strata_with_few_labels_are_judged_by_their_pool(spark):
+    assert quality.stand_alone({"en": 2076}, 1333, 0.02, 0.05) == ["en"]
+    assert quality.stand_alone({"en": 2076, "de": 1400}, 30, 0.02, 0.05) == ["en"]
+    assert quality.stand_alone({"en": 2076, "de": 1400}, None, 0.02, 0.05) == ["en", "de"]
+    assert quality.stand_alone({"en": 900}, 10, 0.02, 0.05) == []
+    plain = "one two three four five six seven eight nine ten eleven"
+    rows = [(i, plain, ["en", "de", "fr"][max(0, i % 4 - 1)], "", 0) for i in range(4800)]
+    odd = [(9000 + i, plain + " #$#$#$#$#$#$#$#$#$#$", lang, "", 1) for i, lang in enumerate(["en", "de", "fr", "nl"])]
+    labels = spark.createDataFrame([(r[0], 1) for r in rows if r[2] != "de" or r[0] < 2400], "doc_id long, quality int")
+    found = quality.judge(spark.createDataFrame(rows + odd, DOCS), labels, stratum=F.col("lang")).groupBy("stratum", "kept").count().collect()
+    assert {(r.stratum, r.kept): r["count"] for r in found} == {
+        ("en", True): 2400, ("de", True): 1200, ("fr", True): 1200, ("en", False): 1, ("de", False): 1, ("fr", False): 1, ("nl", False): 1}
+
+
 def test_languages_on_held_out_texts(spark, empty):
     rng = random.Random(4)
     letters = {"en": "thewandosg", "de": "chuenßdrüig", "fr": "éèlauxqopn", "es": "ñóíradlobj"}
