@@ -38,9 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 50 bytes that an earlier one holds; those left without a word go."""
-    found = repeats.remove_repeats(docs, length=50)
-    text = F.expr("replace(make_valid_utf8(CAST(kept AS STRING)), '\ufffd')")  # a cut may fall within a character
-    left = found.select("row", text.alias("text")).where(F.trim("text") != "")
+    found = repeats.remove_repeats(docs, length=50, whole_characters=True)
+    left = found.select("row", F.col("kept").cast("string").alias("text")).where(F.trim("text") != "")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return left.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 

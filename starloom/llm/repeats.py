@@ -213,7 +213,8 @@ def repeated_spans(chunks: DataFrame, shared: DataFrame, length: int, parts: int
             .where(F.length("spans") > 0))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
+                   whole_characters: bool = False) -> DataFrame:
     """Every document without the bytes of passages that an earlier document holds.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in
@@ -222,7 +223,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     share an id are documents of their own, in a fixed order.  Returns ``id_col``, ``kept`` (the remaining UTF-8 bytes,
     which may end within a character), ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed stretches) and ``row`` (the other columns).  Null and short texts lose
-    nothing; an empty table stays empty.
+    nothing; an empty table stays empty.  With ``whole_characters``, a
+    character that loses a byte goes entirely, so that ``kept`` is valid text.
     """
     chunks = write_chunks(docs, id_col, text_col, CHUNK_BYTES, in_order=True)
     total = chunks.agg(F.sum("size")).first()[0] or 0
@@ -240,6 +242,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     np.add.at(depth, pairs[:, 0], 1)
                     np.add.at(depth, pairs[:, 1], -1)
                 gone = np.cumsum(depth[:-1]) > 0
+                if whole_characters and gone.any():
+                    begins = (body & 0xC0) != 0x80
+                    begins[bounds[:-1][bounds[:-1] < len(body)]] = True
+                    begins = np.flatnonzero(begins)
+                    gone = np.repeat(np.logical_or.reduceat(gone, begins), np.diff(begins, append=len(body)))
                 kept = [body[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])]
                 breaks = [int(np.count_nonzero(np.diff(gone[a:b].view(np.int8), prepend=0) > 0)) for a, b in zip(bounds, bounds[1:])]
                 size = np.diff(bounds)

@@ -331,3 +331,13 @@ def test_pipeline_keeps_one_of_equal_rows(spark, unnamed):
     docs = unnamed.withColumn("row_id", unnamed.part.cast("long"))
     left = {r.row_id: r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
     assert left == {1: None, 2: 7, 4: 7, 5: 3, 7: None, 8: 9}
+
+
+def test_removed_passages_take_only_the_characters_they_cut(spark):
+    """Made-up texts; the replacement character stands in the input."""
+    passage = "x" * 48 + "\u00e9"  # 50 bytes
+    texts = ["\ufffd clean", f"{passage}", f"a \ufffd {passage} b", "y" * 49 + "\u00e9 1", "\ufffd " + "y" * 49 + "\u00e8 2"]
+    docs = spark.createDataFrame([(i, t, len(t), i) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int, row_id long")
+    left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    expected = [*texts[:2], "a \ufffd  b", texts[3], "\ufffd  2"]
+    assert left == {i: (t, len(t)) for i, t in enumerate(expected)}
