@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -341,3 +342,18 @@ def test_removed_passages_take_only_the_characters_they_cut(spark):
     left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
     expected = [*texts[:2], "a \ufffd  b", texts[3], "\ufffd  2"]
     assert left == {i: (t, len(t)) for i, t in enumerate(expected)}
+
+
+def test_whole_licences_and_wrapped_headers_are_told_apart(spark):
+    texts = dict(licences.templates()[len(licences.STATEMENTS) + len(licences.HEADERS):])
+    files = [(name, name, f"Copyright (c) 2020 Some One\n\n{text}") for name, text in texts.items()]
+    code = "\n\nint main() {\n  return 0;\n}\n" * 30
+    for i, (name, text) in enumerate(licences.HEADERS):
+        lines = textwrap.wrap(text, 70)
+        files.append((f"a{i}", name, "/* Adds two numbers.\n * Copyright 2021 Some One. All rights reserved.\n *\n * " + "\n * ".join(lines) + "\n */" + code))
+        files.append((f"b{i}", name, "#!/bin/sh\n# Adds numbers.\n#\n# " + "\n# ".join(lines) + "\n" + code))
+    bsd = textwrap.fill(texts["BSD-3-Clause"], 60)
+    files.append(("c", "BSD-3-Clause", "// " + bsd.replace("\n", "\n// ") + code))
+    table = spark.createDataFrame([(None, f"{path}/x", text) for path, _, text in files], "doc_id long, path string, text string")
+    found = {r.path.split("/")[0]: r.licence for r in licences.scan(table).collect()}
+    assert found == {path: name for path, name, _ in files}
