@@ -3,7 +3,8 @@
 Each pass turns every vector into the signs of random projections, sorts the
 vectors of a group by these signs, and compares each with its neighbours in
 bounded windows.  Similar vectors share most signs, so in some pass they sort
-close together.  Links from all passes are joined into components.  All links
+close together; larger groups get more passes, so that the share of missed
+pairs doesn't grow with them.  Links from all passes are joined into components.  All links
 lie within components, so those are then compared block by block to count
 each vector's links exactly; only counts leave a block, never its pairs.
 """
@@ -11,6 +12,7 @@ each vector's links exactly; only counts leave a block, never its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, inf, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from starloom.llm.store import save
 
 SIGNS = 48
 WINDOW = 512
+LEAST_PASSES = 10
 BLOCK = 1024
 
 
@@ -31,6 +34,19 @@ def unit(rows: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def passes_needed(rows: int, threshold: float, missed: float, partition_rows: float = inf) -> int:
+    """Passes after which a pair at ``threshold`` is missed with a chance of at most ``missed``.
+
+    In a group of ``rows`` vectors, about WINDOW share their first
+    log2(rows / WINDOW) signs, so a pair that agrees on these meets.  Each
+    sign agrees with a chance of 1 - angle / pi.  A window that ends with its
+    partition, which holds ``partition_rows``, loses up to half of its pairs.
+    """
+    signs = log2(max(rows / WINDOW, 1))
+    met = (1 - acos(threshold) / pi) ** signs * max(0.5, 1 - WINDOW / partition_rows)
+    return max(LEAST_PASSES, ceil(log(missed) / log1p(-met)) if met < 1 else 1)
+
+
 def _keys(passes: int):
     """Packed vector and the sort key of each pass, for vectors that can be compared at all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,23 +128,26 @@ def link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", group_col: str = "label",
-                    threshold: float = 0.93, passes: int = 10) -> DataFrame:
+                    threshold: float = 0.93, missed: float = 0.001) -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` (smallest id linked, directly or not) and ``kept``.
 
     Vectors link if their groups are equal and not null, their lengths are
     equal and their cosine, in double precision, is at least ``threshold``.
     Null and zero vectors, and those with null or non-finite parts, link with
     nothing.  A pair is missed only if it sorts over WINDOW places apart in
-    every pass and nothing else connects it; more ``passes`` make that rarer
-    as groups grow.  Ids must be unique; an empty table stays empty.
+    every pass and nothing else connects it.  The largest group's size sets
+    the number of passes, so that this has a chance of about ``missed`` at
+    most, however large the groups are.  Ids must be unique; an empty table stays empty.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("string").alias("group"),
                             F.col(vector_col).cast("array<double>").alias("vector"))
     usable = source.where(F.col("group").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", F.isnull))
+    largest, total = source.where(F.col("group").isNotNull()).groupBy("group").count().agg(F.max("count"), F.sum("count")).first()
+    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    passes = passes_needed(largest or 0, threshold, missed, max(1, (total or 0) * LEAST_PASSES / n))
     keyed = save(usable.mapInArrow(_keys(passes), "id long, group string, size int, vector binary, keys array<long>"), "vector-keys")
     order = ["pass", "group", "size", "key", "id"]
     dealt = keyed.select("id", "group", "size", "vector", F.posexplode("keys").alias("pass", "key"))
-    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (dealt.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("key")
              .mapInArrow(_neighbours(threshold), "a long, b long"))
     found = components(links)

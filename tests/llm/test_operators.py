@@ -142,6 +142,28 @@ def test_vectors_match_brute_force(spark):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (count[i], least[i]) for i in least}
 
 
+def missed_pairs(rows, threshold, passes, size=64, pairs=2000):
+    """Share of random pairs at ``threshold`` that no pass sorts within a window, among ``rows`` random vectors."""
+    rng = np.random.default_rng(rows)
+    x = rng.standard_normal((rows, size), np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = x[:pairs] * -np.sum(x[:pairs] * x[pairs:2 * pairs], axis=1, keepdims=True) + x[pairs:2 * pairs]
+    x[pairs:2 * pairs] = threshold * x[:pairs] + math.sqrt(1 - threshold**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    met = np.zeros(pairs, bool)
+    for _ in range(passes):
+        signs = x @ rng.standard_normal((size, embeddings.SIGNS), np.float32) > 0
+        place = np.empty(rows, np.int64)
+        place[np.argsort(signs @ (2.0 ** np.arange(embeddings.SIGNS)))] = np.arange(rows)
+        met |= np.abs(place[:pairs] - place[pairs:2 * pairs]) <= embeddings.WINDOW
+    return 1 - met.mean()
+
+
+def test_larger_groups_miss_no_more_vectors():
+    for rows in (10_000, 300_000):
+        assert missed_pairs(rows, 0.93, embeddings.passes_needed(rows, 0.93, 0.001)) <= 0.003
+    assert embeddings.passes_needed(0, 0.93, 0.001) == embeddings.LEAST_PASSES
+
+
 def test_packing_places_every_token_once(docs, empty):
     rows = packing.pack_documents(docs, length=64).collect()
     places, ends = {}, {}
