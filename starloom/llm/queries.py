@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import embeddings, language, packing, pieces, quality, repeats, scoring, simhash
+from starloom.llm import embeddings, language, packing, pieces, quality, repeats, scoring, sharding, simhash
+from starloom.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,10 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the checksum of the text decoded from them."""
     found = pieces.decode_ids(pieces.encode_texts(_table(spark, folder, "documents")))
     return found.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, by a map of their own."""
+    found = sharding.assign(_table(spark, folder, "documents"), 16, new_work_dir(spark, "slot-map"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
