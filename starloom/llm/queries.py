@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import embeddings, language, packing, pieces, quality, repeats, scoring, sharding, simhash
+from starloom.llm import alignment, embeddings, language, packing, pieces, quality, repeats, scoring, sharding, simhash
 from starloom.session import new_work_dir
 
 
@@ -70,3 +70,12 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     found = sharding.assign(_table(spark, folder, "documents"), 16, new_work_dir(spark, "slot-map"))
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document alike, and how usual the meetings of their tokens are."""
+    found = alignment.align(_table(spark, folder, "documents"))
+    spelled = "transform(groups, g -> concat(array_join(cast(g.a AS array<string>), ','), '|', array_join(cast(g.b AS array<string>), ',')))"
+    size = {side: F.expr(f"aggregate(groups, 0L, (n, g) -> n + size(g.{side}))").alias(f"n_{side}") for side in "ab"}
+    digest = F.when(F.size("groups") > 0, F.sha2(F.array_join(F.expr(spelled), ";"), 256)).otherwise("")
+    return alignment.weigh(found.select("doc_id", size["a"], size["b"], F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links"))
