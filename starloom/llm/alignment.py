@@ -16,11 +16,13 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +32,14 @@ from starloom.llm.store import save
 
 SPACE = "▁"
 # A space with white space beside it; in texts without one, spaces alone cut words.
-WIDE = re.compile(r"\s | \s| $")
+WIDE = re.compile(r" (?:(?<=\s )|(?=\s|$))")
 CUT = re.compile(r"(?<=\S) (?=\S)")
 # Words that a process remembers, characters aligned at once, and links counted at once.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 SLICE_CHARS = 1 << 19
 BATCH_LINKS = 1 << 20
+# Ids take 20 bits each where two share a number.
+MASK = (1 << 20) - 1
 
 
 class Tokenizers:
@@ -58,7 +62,8 @@ class Tokenizers:
         self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes_a[list(ranks.values())] = list(map(len, ranks))
         self.sizes_b = np.array(list(map(len, self.spelled)))
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.foreign: set[str] = set()
 
     @classmethod
     @lru_cache(maxsize=1)
@@ -67,24 +72,25 @@ class Tokenizers:
         return cls(ranks_path, model_path)
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words; those that B can't spell back are remembered as None."""
+        """Encode new words; ``foreign`` keeps those that B can't spell back."""
         for word, ids in zip(words, self.model.encode(words, num_threads=1)):
             whole = " " + word
-            same = b"".join([self.spelled[i] for i in ids]) == whole.encode()
-            self.known[word] = (np.array(self.encode_a(whole), np.int32).tobytes(), np.array(ids, np.int32).tobytes()) if same else None
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of the text after a space, as 32-bit values; none if the text is empty or B's ids don't spell it."""
-        if not text:
-            return b"", b""
-        words = CUT.split(text) if WIDE.search(" " + text) else text.split(" ")
+            self.known[word] = array("i", self.encode_a(whole)).tobytes(), array("i", ids).tobytes()
+            if b"".join([self.spelled[i] for i in ids]) != whole.encode():
+                self.foreign.add(word)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Ids of each text after a space, as 32-bit values; none if it is empty or B's ids don't spell it."""
+        split = [(CUT.split(text) if WIDE.search(" " + text) else text.split(" ")) if text else [] for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.learn(list(set(words).difference(self.known)))
-        found = [self.known[w] for w in words]
-        if None in found:
-            return b"", b""
-        return b"".join([a for a, _ in found]), b"".join([b for _, b in found])
+            self.foreign.clear()
+        self.learn(list(set().union(*split).difference(self.known)))
+        for words in split:
+            if words and self.foreign.isdisjoint(words):
+                yield tuple(map(b"".join, zip(*map(self.known.__getitem__, words))))
+            else:
+                yield b"", b""
 
 
 def coalesce(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,12 +116,21 @@ def _lists(values: pa.Array, firsts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(firsts, len(values)), pa.int32()), values)
 
 
-def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """``id_col``, ``groups`` and ``links`` of every whole text, with a space put before it.
+def write_groups(groups: pa.StructArray) -> pa.StringArray:
+    """Each group as text: ids of A by commas, a bar, ids of B by commas."""
+    sides = [pc.binary_join(_lists(lists.flatten().cast(pa.string()), np.asarray(lists.offsets)[:-1]), ",") for lists in groups.flatten()]
+    return pc.binary_join_element_wise(*sides, "|")
+
+
+def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None, model_path: str | None = None,
+          written: bool = False) -> DataFrame:
+    """``id_col``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``groups`` and ``links`` of every whole text, with a space put before it.
 
     A group holds the ids of A (``a``) and B (``b``) between two places where
-    tokens of both end.  A link is a distinct pair of ids whose tokens overlap
-    ``times`` times.  Strings of special tokens are ordinary text.  ``ranks_path`` names A's
+    tokens of both end; ``written`` gives all groups as one text instead, like
+    ``5,7|6;8|9,4``, which moves faster.  ``links`` has three arrays: distinct pairs of
+    ids (``a`` and ``b``) and how many ``times`` their tokens overlap.
+    Strings of special tokens are ordinary text.  ``ranks_path`` names A's
     rank file and ``model_path`` B's SentencePiece model (defaults:
     ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model`` in the folder
     TOKENIZER_DIR); executors read both.  Null and empty texts, and those with characters
@@ -127,17 +142,20 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks
 
     def aligned(ids: pa.Array, texts: list[str | None], names: list[str]) -> pa.RecordBatch:
         tokenizers = Tokenizers.load(*paths)
-        packed_a, packed_b = zip(*[tokenizers.encode(t or "") for t in texts])
+        packed_a, packed_b = zip(*tokenizers.encode([t or "" for t in texts]))
         a, b = np.frombuffer(b"".join(packed_a), np.int32), np.frombuffer(b"".join(packed_b), np.int32)
         first = np.cumsum([0, *map(len, packed_a)]) // 4  # each text's first token of A
         group_a, group_b, link_a, link_b = coalesce(tokenizers.sizes_a[a], tokenizers.sizes_b[b])
         groups = pa.StructArray.from_arrays([_lists(pa.array(a), group_a), _lists(pa.array(b), group_b)], ["a", "b"])
         text = np.searchsorted(first, link_a, "right") - 1
         pair, times = np.unique(text << 40 | a[link_a].astype(np.int64) << 20 | b[link_b], return_counts=True)
-        low = (1 << 20) - 1
-        links = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (pair >> 20 & low, pair & low, times)], ["a", "b", "times"])
-        return pa.RecordBatch.from_arrays([ids, _lists(groups, np.searchsorted(group_a, first[:-1])),
-                                           _lists(links, np.searchsorted(pair >> 40, np.arange(len(texts))))], names)
+        per_text = np.searchsorted(pair >> 40, np.arange(len(texts)))
+        links = [_lists(pa.array(x, pa.int32()), per_text) for x in (pair >> 20 & MASK, pair & MASK, times)]
+        per_text = np.searchsorted(group_a, first[:-1])
+        out = _lists(write_groups(groups) if written else groups, per_text)
+        sizes = [np.diff(first), np.array(list(map(len, packed_b))) // 4, np.diff(per_text, append=len(groups))]
+        return pa.RecordBatch.from_arrays([ids, *[pa.array(n, pa.int64()) for n in sizes], pc.binary_join(out, ";") if written else out,
+                                           pa.StructArray.from_arrays(links, ["a", "b", "times"])], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,11 +164,12 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks
             for i, text in enumerate(texts, 1):
                 chars += len(text or "")
                 if chars >= SLICE_CHARS or i == len(texts):
-                    yield aligned(batch.column(0).slice(at, i - at), texts[at:i], [id_col, "groups", "links"])
+                    yield aligned(batch.column(0).slice(at, i - at), texts[at:i], [id_col, *found.names])
                     at, chars = i, 0
 
     source = docs.select(id_col, F.col(text_col).cast("string"))
-    found = T.StructType.fromDDL("groups array<struct<a: array<int>, b: array<int>>>, links array<struct<a: int, b: int, times: int>>")
+    shape = "string" if written else "array<struct<a: array<int>, b: array<int>>>"
+    found = T.StructType.fromDDL(f"n_a long, n_b long, n_groups long, groups {shape}, links struct<a: array<int>, b: array<int>, times: array<int>>")
     return source.mapInArrow(run, T.StructType([source.schema[id_col], *found]))
 
 
@@ -167,11 +186,10 @@ def count_links(aligned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
         def batch() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held).combine_chunks()
-            lists = rows.column("links").combine_chunks()
-            links = lists.flatten()
-            key = links.field("a").to_numpy().astype(np.int64) << 20 | links.field("b").to_numpy()
+            a, b, times = rows.column("links").combine_chunks().flatten()
+            key = a.flatten().to_numpy().astype(np.int64) << 20 | b.flatten().to_numpy()
             pairs, place, n = np.unique(key, return_inverse=True, return_counts=True)
-            columns = [pairs >> 20, pairs & ((1 << 20) - 1), n, rows.column("_key"), lists.value_lengths(), place, links.field("times")]
+            columns = [pairs >> 20, pairs & MASK, n, rows.column("_key"), a.value_lengths(), place, times.flatten()]
             one = [_lists(x.combine_chunks() if isinstance(x, pa.ChunkedArray) else pa.array(x), np.array([0])) for x in columns]
             return pa.RecordBatch.from_arrays([rows.column("_key")[:1].combine_chunks(), *[x.cast(f.type) for x, f in zip(one, types)]], names)
 
@@ -179,7 +197,7 @@ def count_links(aligned: DataFrame) -> tuple[DataFrame, DataFrame]:
         for part in batches:
             for at in range(0, len(part), 200):
                 held.append(part.slice(at, 200))
-                size += len(held[-1].column("links").flatten())
+                size += pc.sum(pc.list_value_length(held[-1].column("links").field("a"))).as_py()
                 if size >= BATCH_LINKS:
                     yield batch()
                     held, size = [], 0
@@ -217,7 +235,7 @@ def weigh(aligned: DataFrame) -> DataFrame:
 
     totals = ["n_links", "n_best", "count_sum"]
     rows = save(aligned.drop("_key", *totals).withColumn("_key", F.monotonically_increasing_id()), "aligned")
-    gathered, pairs = count_links(rows.where(F.size("links") > 0))
+    gathered, pairs = count_links(rows.where(F.size("links.a") > 0))
     asked = gathered.select("batch", F.posexplode(F.arrays_zip("a", "b")).alias("pos", "p")).select("batch", "pos", "p.*")
     found = asked.join(pairs, ["a", "b"]).groupBy("batch").agg(F.collect_list(F.struct("pos", "documents", "best")).alias("found"))
     weighed = gathered.select("batch", "keys", "sizes", "places", "times").join(found, "batch").drop("batch")

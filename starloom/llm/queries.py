@@ -74,8 +74,6 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut every document alike, and how usual the meetings of their tokens are."""
-    found = alignment.align(_table(spark, folder, "documents"))
-    spelled = "transform(groups, g -> concat(array_join(cast(g.a AS array<string>), ','), '|', array_join(cast(g.b AS array<string>), ',')))"
-    size = {side: F.expr(f"aggregate(groups, 0L, (n, g) -> n + size(g.{side}))").alias(f"n_{side}") for side in "ab"}
-    digest = F.when(F.size("groups") > 0, F.sha2(F.array_join(F.expr(spelled), ";"), 256)).otherwise("")
-    return alignment.weigh(found.select("doc_id", size["a"], size["b"], F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links"))
+    found = alignment.align(_table(spark, folder, "documents"), written=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.weigh(found.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))

@@ -63,8 +63,11 @@ def test_groups_and_links_match_brute_force(spark, libraries):
         expected.append((doc, groups, links))
     most = {a: max(n for (i, _), n in documents.items() if i == a) for a, _ in documents}
     found = alignment.align(docs).collect()
-    as_read = [(r.doc_id, [(g.a, g.b) for g in r.groups], sorted((x.a, x.b, x.times) for x in r.links)) for r in found]
+    as_read = [(r.doc_id, [(g.a, g.b) for g in r.groups], sorted(zip(*r.links))) for r in found]
     assert sorted(map(str, as_read)) == sorted(str((d, g, sorted((*p, n) for p, n in c.items()))) for d, g, c in expected)
+    assert all((r.n_a, r.n_b, r.n_groups) == (sum(len(g.a) for g in r.groups), sum(len(g.b) for g in r.groups), len(r.groups)) for r in found)
+    written = [(r.doc_id, r.groups) for r in alignment.align(docs, written=True).collect()]
+    assert sorted(map(str, written)) == sorted(str((d, ";".join("|".join(",".join(map(str, ids)) for ids in sides) for sides in g))) for d, g, _ in expected)
     weighed = alignment.weigh(alignment.align(docs)).collect()
     totals = [(d, g, sum(c.values()), sum(n for p, n in c.items() if documents[p] == most[p[0]]), sum(n * documents[p] for p, n in c.items())) for d, g, c in expected]
     assert sorted(map(str, totals)) == sorted(str((r.doc_id, [(g.a, g.b) for g in r.groups], r.n_links, r.n_best, r.count_sum)) for r in weighed)
