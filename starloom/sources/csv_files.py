@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from starloom import schemas
 from starloom.operators.keys import sequence_numbers
-from starloom.sources.json_files import _relative
+from starloom.sources.json_files import relative_path
 
 _SPARE = "_beyond_last_column"
 
@@ -24,13 +24,13 @@ def _read_text_columns(spark: SparkSession, paths, names: list[str], recursive:
     return reader.csv(paths)
 
 
-def stage_csv(spark: SparkSession, paths, schema: T.StructType, file_col: str | None = None) -> DataFrame:
+def stage_csv(spark: SparkSession, paths, schema: T.StructType, file_col: str | None = None, base: str | None = None) -> DataFrame:
     """Typed positional load of CSV files with a header.
 
     Columns bind by position, the header is skipped, short rows are padded
     with nulls, and a row with more fields than declared, or a value that
     does not type, fails the job.  Empty fields of typed columns are null.
-    ``file_col`` adds each row's file, relative to ``paths`` if that is one folder.
+    ``file_col`` adds each row's file, relative to ``base``, or to ``paths`` if that is one folder.
     """
     raw = _read_text_columns(spark, paths, schema.names)
     too_long = F.col(_SPARE).isNotNull()
@@ -42,19 +42,19 @@ def stage_csv(spark: SparkSession, paths, schema: T.StructType, file_col: str |
                                                              F.col("_metadata.file_path"))).cast(f.dataType))
                     .otherwise(typed).alias(f.name))
     if file_col:
-        cols.append(_relative(spark, paths if isinstance(paths, str) else None).alias(file_col))
+        cols.append(relative_path(spark, base or (paths if isinstance(paths, str) else None)).alias(file_col))
     return raw.select(*cols)
 
 
-def scan_event_csv_folder(spark: SparkSession, root: str) -> DataFrame:
+def scan_event_csv_folder(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Every event-export CSV file at any depth under ``root`` as landed text records.
 
-    Each row keeps its file (relative to ``root``) and its line number, 1
+    Each row keeps its file (relative to ``base`` or ``root``) and its line number, 1
     being the first line after the header.  Missing values are ``''``.
     """
     raw = _read_text_columns(spark, root, schemas.CSV_EVENT_FIELDS).select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.CSV_EVENT_FIELDS],
-        _relative(spark, root).alias("csv_file"), F.col("_metadata.file_block_start").alias("_block"),
+        relative_path(spark, base or root).alias("csv_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     numbered = sequence_numbers(raw, "line_no", [F.col("_seq").asc()], [F.col("_block")], start=1, within=["csv_file"])
     return numbered.select(*schemas.CSV_EVENT_RECORDS.names)

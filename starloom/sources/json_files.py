@@ -10,7 +10,7 @@ split offset, row order inside the split) without one task per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,13 @@ from starloom import schemas, storage
 from starloom.operators.keys import sequence_numbers
 
 
-def _relative(spark: SparkSession, root: str | None):
+def relative_path(spark: SparkSession, root: str | None) -> Column:
+    """The path of the file a row came from, relative to ``root`` if that is given."""
     path = F.col("_metadata.file_path")
     if not root:
         return path
     prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    return F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 20)).otherwise(path)
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
 def read_json_lines(spark: SparkSession, paths, root: str | None = None, recursive: bool = True) -> DataFrame:
@@ -32,7 +33,7 @@ def read_json_lines(spark: SparkSession, paths, root: str | None = None, recursi
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     raw = reader.text(paths).select(
-        "value", _relative(spark, root).alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+        "value", relative_path(spark, root).alias("file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     lines = raw.where(F.trim(F.col("value")) != F.lit(""))
     numbered = sequence_numbers(lines, "position", [F.col("_seq").asc()], [F.col("_block")], start=0, within=["file"])
@@ -51,9 +52,9 @@ def bind_fields(lines: DataFrame, fields: T.StructType, value: str = "value") ->
     return out
 
 
-def land_song_files(spark: SparkSession, root: str) -> DataFrame:
-    """Song-catalog JSON files at any depth under ``root`` as landed catalog records."""
-    lines = read_json_lines(spark, root, root)
+def land_song_files(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Song-catalog JSON files at any depth under ``root`` as landed catalog records; paths are relative to ``base`` or ``root``."""
+    lines = read_json_lines(spark, root, base or root)
     return lines.select(
         F.col("file").alias("file_path"), F.col("position").cast("int").alias("record_no"),
         *bind_fields(lines, schemas.SONG_JSON_FIELDS)).select(*schemas.SONG_RECORDS.names)
@@ -71,7 +72,7 @@ def first_song_records(spark: SparkSession, root: str) -> DataFrame:
     """Only the first record of every song file under ``root`` (a file is read whole; song files are small)."""
     files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
              .text(root, wholetext=True)
-             .select(F.col("value"), _relative(spark, root).alias("file_path")))
+             .select(F.col("value"), relative_path(spark, root).alias("file_path")))
     first = files.select("file_path", F.substring_index(F.ltrim(F.col("value")), "\n", 1).alias("value"))
     return first.select("file_path", F.lit(0).alias("record_no"), *bind_fields(first, schemas.SONG_JSON_FIELDS))
 

@@ -15,7 +15,9 @@ leaves the previous state in force, and no run ever overwrites another's files.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,3 +129,34 @@ def copy_file(spark: SparkSession, src: str, dst: str) -> None:
     )
     if not dst_fs.rename(dst_path.suffix(".copying"), dst_path):
         raise OSError(f"cannot store {dst}")
+
+
+def copy_files(spark: SparkSession, root: str, names: set[str], target: str) -> None:
+    """Copy files byte by byte to ``target`` under the paths that they have below ``root``.
+
+    Executors read and write the contents; this process only renames the
+    copies into place, so a file appears once it is whole.  The text writer
+    ends each file with a separator, so files with the same last byte are written
+    together, with that byte as their separator.
+    """
+    if not names:
+        return
+    staging = f"{target.rstrip('/')}/_copies-{uuid.uuid4().hex}"
+    by_key = {hashlib.sha256(name.encode()).hexdigest(): name for name in names}
+    prefix = len(qualified(spark, root).rstrip("/")) + 2
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{root.rstrip('/')}/{n}" for n in sorted(names)])
+             .select(F.sha2(F.substring("path", prefix, 1 << 30), 256).alias("key"), "content", F.expr("hex(substring(content, -1, 1))").alias("last")))
+    for last in (r.last for r in files.select("last").distinct().collect()):
+        if "" < last < "80":
+            bodies = files.where(F.col("last") == last).select("key", F.expr("cast(substring(content, 1, length(content) - 1) AS string)").alias("value"))
+            bodies.write.option("lineSep", chr(int(last, 16))).partitionBy("key").text(f"{staging}/last={last}")
+    fs, base = _fs(spark, target)
+    for part in list_files(spark, staging, ".txt"):
+        name = by_key.pop(part.rsplit("/key=", 1)[1].split("/", 1)[0])
+        place = base.suffix(f"/{name}")
+        fs.mkdirs(place.getParent())
+        if not fs.rename(_fs(spark, part)[1], place):
+            raise OSError(f"cannot store {place}")
+    fs.delete(_fs(spark, staging)[1], True)
+    for name in by_key.values():  # empty files, and those that end in no plain character
+        copy_file(spark, f"{root.rstrip('/')}/{name}", f"{target.rstrip('/')}/{name}")
