@@ -334,12 +334,14 @@ def _write_delta(df: DataFrame, path: str, label: str, column: str = "batch") ->
        .partitionBy(column).parquet(path))
 
 
-def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batch: str, out: str) -> DataFrame:
+def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batch: str, out: str,
+                          folders: dict[str, str] | None = None, archive: str | None = None) -> DataFrame:
     """Load one month batch into the star at ``out``; return its fact rows with code and brand.
 
     Raises ``CheckFailed`` (and loads no fact rows) if a feed kept no row or
     the reconciliation counts differ.  A batch already committed is not
-    loaded again.
+    loaded again.  With ``archive``, the batch's files in ``folders`` (one per
+    feed) are then copied to ``archive/<feed>``, under their own paths, unless they are there.
     """
     if batch not in _marked(spark, out, "_batches"):
         # The batch's typed rows become a staging table; later steps read it, not the feeds.
@@ -376,6 +378,11 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
              .partitionBy("batch_id", "event_date").parquet(f"{out}/fact"))
         _record_loaded_files(rows, out, batch)
         storage.write_text(spark, f"{out}/_batches/{batch}", json.dumps({"batch": batch}))
+    if archive:
+        loaded = spark.read.parquet(f"{out}/loaded_files/batch={batch}").collect()  # one row per file
+        for feed, folder in (folders or {}).items():
+            names = {r.source_file for r in loaded if r.feed == feed}
+            storage.copy_files(spark, folder, names - storage.relative_files(spark, f"{archive}/{feed}"), f"{archive}/{feed}")
     fact = read_fact(spark, out).where(F.col("batch_id") == F.lit(batch))
     products = read_dimension(spark, out, "dim_product").select("product_id", "category_code")
     brands = read_dimension(spark, out, "dim_brand").select("brand_id", "brand_name")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import text_to_number
@@ -72,25 +72,32 @@ SHOP_COLUMNS = ["feed", "source_file", "event_time", "event_type", "order_id", "
                 "category_id", "category_code", "brand", "price", "user_id", "user_session"]
 
 
-def _strict_number(feed: str, column: str, type_name: str):
-    """Typed value; non-empty text that is not a valid number fails the job, naming feed and column."""
-    text = F.col(column)
-    typed = F.nullif(text, F.lit("")).try_cast(type_name)
-    bad = text.isNotNull() & (text != F.lit("")) & typed.isNull()
-    message = F.concat(F.lit(f"shop feed {feed}: column {column} cannot be typed as {type_name}: '"), text, F.lit("'"))
-    return F.when(bad, F.raise_error(message).cast(type_name)).otherwise(typed).alias(column)
+def _typed(column: str) -> Column:
+    return F.nullif(F.col(column), F.lit("")).try_cast(SHOP_NUMERIC[column])
+
+
+def _numbers_are_valid(feed: str, columns: list[str]) -> Column:
+    """True; text that is not a valid number fails the job, naming feed and column."""
+    checks = []
+    for c in columns:
+        message = F.concat(F.lit(f"shop feed {feed}: column {c} cannot be typed as {SHOP_NUMERIC[c]}: '"), F.col(c), F.lit("'"))
+        checks.append(F.when((F.col(c) != F.lit("")) & _typed(c).isNull(), F.raise_error(message).cast("boolean")))
+    return F.coalesce(*checks, F.lit(True))
 
 
 def stage_shop_feed(records: DataFrame, feed: str) -> DataFrame:
-    """One feed with declared types, text unchanged, absent columns null."""
+    """One feed with declared types, text unchanged, absent columns null.
+
+    Numbers are checked in a filter, so a bad one stops every job that reads
+    the feed, whether or not the job uses its column.
+    """
     cols = [F.lit(feed).alias("feed")]
     for c in SHOP_COLUMNS[1:]:
-        if c in SHOP_NUMERIC:
-            cols.append(_strict_number(feed, c, SHOP_NUMERIC[c]) if c in records.columns
-                        else F.lit(None).cast(SHOP_NUMERIC[c]).alias(c))
+        if c not in records.columns:
+            cols.append(F.lit(None).cast(SHOP_NUMERIC.get(c, "string")).alias(c))
         else:
-            cols.append(F.col(c) if c in records.columns else F.lit(None).cast("string").alias(c))
-    return records.select(*cols)
+            cols.append(_typed(c).alias(c) if c in SHOP_NUMERIC else F.col(c))
+    return records.where(_numbers_are_valid(feed, [c for c in SHOP_NUMERIC if c in records.columns])).select(*cols)
 
 
 def stage_shop_feeds(feeds: dict[str, DataFrame]) -> DataFrame:

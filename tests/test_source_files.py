@@ -108,6 +108,19 @@ def test_shop_month_loads_from_csv_feeds(spark, scratch):
     assert sorted((r.ts, r.brand_name) for r in fact.collect()) == [(20240105100000 + s, "acme, inc") for s in range(3)]
 
 
+    for _ in range(2):  # a committed batch still archives what is missing
+        shop.run_shop_monthly_load(spark, {}, "2024-Jan", f"{scratch}/star", dict(zip(shop.FEEDS, folders)), f"{scratch}/archive")
+        assert {n for n in storage.relative_files(spark, f"{scratch}/archive") if n.endswith(".csv")} == {f"{f}/2024-Jan-c000.csv" for f in shop.FEEDS}
+
+
+@pytest.mark.parametrize("column", ["product_id", "price"])
+def test_bad_numbers_stop_jobs_that_do_not_use_them(spark, column):
+    row = dict.fromkeys(schemas.SHOP_BEHAVIOR_RECORDS.names, "1") | {column: "abc"}
+    feeds = {"multi": spark.createDataFrame([tuple(row.values())], schemas.SHOP_BEHAVIOR_RECORDS)}
+    with pytest.raises(Exception, match=f"column {column} cannot be typed"):
+        shop.staged(feeds).groupBy("brand").count().collect()
+
+
 def test_stream_adds_to_a_lake_that_a_batch_built(spark, scratch, music):
     songs, logs = music["landed"]
     out, inbox = f"{scratch}/lake", f"{scratch}/inbox"
