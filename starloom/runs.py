@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import gate
-from starloom.plans import daily, lake, listening, lookup, shop, upsert, warehouse
+from starloom.plans import daily, lake, level_history, listening, lookup, shop, upsert, warehouse
 from starloom.plans.music import MusicSources, load_music_sources
 from starloom.session import new_work_dir, prepare
 from starloom.sources.landed import read_csv_event_records, read_log_records, read_song_records
@@ -324,6 +324,18 @@ def lookup_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     return lookup.run_lookup_incremental(spark, _events(spark, tables), out)
 
 
+def listener_level_history(spark: SparkSession, tables: str, single_days: int = 3) -> DataFrame:
+    """Subscription periods per listener: a first run takes the backlog, then one run per log date, the last one twice."""
+    out = new_work_dir(spark, "level-history")
+    log = _log(spark, tables)
+    dates = daily.log_dates(log)
+    backlog = max(1, len(dates) - single_days)
+    for run in [dates[:backlog], *[[d] for d in dates[backlog:]], dates[-1:]]:
+        if run:
+            level_history.apply_log_dates(log, run, out)
+    return level_history.read_history(spark, out)
+
+
 # --- shop star -------------------------------------------------------------------------
 
 def _shop_star(spark, tables):
