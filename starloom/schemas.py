@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 
 _ATOMIC = {
-    "string": T.StringType(), "boolean": T.BooleanType(), "smallint": T.ShortType(), "int": T.IntegerType(),
+    "string": T.StringType(), "binary": T.BinaryType(), "boolean": T.BooleanType(), "smallint": T.ShortType(), "int": T.IntegerType(),
     "bigint": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(), "date": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
 }
