@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import gate
-from starloom.plans import daily, lake, level_history, listening, lookup, shop, upsert, warehouse
+from starloom.plans import daily, erasure, lake, level_history, listening, lookup, shop, upsert, warehouse
 from starloom.plans.music import MusicSources, load_music_sources
 from starloom.session import new_work_dir, prepare
 from starloom.sources.landed import read_csv_event_records, read_log_records, read_song_records
@@ -239,6 +239,18 @@ def music_lake_load(spark: SparkSession, tables: str) -> DataFrame:
     return lake.run_lake_load(spark, _path(tables, "song_files"), _path(tables, "listen_events"), out)
 
 
+def erase_listeners(spark: SparkSession, tables: str, user_ids: list[str] | None = None) -> DataFrame:
+    """Store the log, load the lake from it, then erase listeners (default: who cancelled) from both; the plays left."""
+    prepare(spark)
+    root = new_work_dir(spark, "erasure")
+    records = read_log_records(spark, _path(tables, "listen_events"))
+    erasure.store_log(records, f"{root}/log")
+    lake.run_lake_load(spark, _path(tables, "song_files"), f"{root}/log", f"{root}/lake")
+    users = erasure.cancelled_listeners(records) if user_ids is None else spark.createDataFrame([(u,) for u in user_ids], "userId string")
+    erasure.erase_listeners(spark, users, f"{root}/log", f"{root}/lake")
+    return lake.read_lake_table(spark, f"{root}/lake", "songplays")
+
+
 # --- daily star ----------------------------------------------------------------------
 
 def _daily_star(spark, tables):
