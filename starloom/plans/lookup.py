@@ -3,27 +3,28 @@
 Each table answers one question by key: what played at a session position,
 what a user played in a session, and who played a song.  Rows with an
 artist are applied in (csv_file, line_no) order and the last write per key
-wins, as in a key-value store.  Tables are stored range-clustered on their
-partition key and sorted by the rest, so a lookup reads only the files
-whose key range covers it.  Batches can be merged into stored tables one
-file at a time; the result equals one load of all rows.
+wins, as in a key-value store.  Tables are stored in parts by their partition
+key's hash, sorted by key, so a lookup opens one part and skips most of
+it.  Batches of new files are merged into the parts that they touch, so a
+lookup costs the same after many batches; the result equals one load of all rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import storage
 from starloom.functions.text import full_name, text_to_number
-from starloom.operators.loads import read_csv_quoted, write_clustered, write_csv_quoted
+from starloom.operators.loads import key_part, merge_rows, read_csv_quoted, write_clustered, write_csv_quoted
 from starloom.operators.ranking import first_per_key
 from starloom.schemas import CONSOLIDATED_EVENT_FIELDS, ddl
 from starloom.sources.landed import read_csv_event_records
 
 ORDER = ["csv_file", "line_no"]
+# Folders of a stored lookup table.
+PARTS = 64
 
 LOOKUPS = {
     "session_item": {
@@ -85,19 +86,9 @@ def last_write_wins(rows: DataFrame, table: str) -> DataFrame:
     return newest.select(*spec["schema"].names)
 
 
-def session_item_lookup(events: DataFrame) -> DataFrame:
-    return last_write_wins(lookup_rows(events, "session_item"), "session_item")
-
-
-def user_session_lookup(events: DataFrame) -> DataFrame:
-    return last_write_wins(lookup_rows(events, "user_session"), "user_session")
-
-
-def song_user_lookup(events: DataFrame) -> DataFrame:
-    return last_write_wins(lookup_rows(events, "song_user"), "song_user")
-
-
 # --- lookups ----------------------------------------------------------------------
+#
+# Each takes a lookup table, or what ``read_lookup`` reads of it for one key.
 
 
 def song_at_position(session_item: DataFrame, session_id: int | None = None, item: int | None = None) -> DataFrame:
@@ -113,18 +104,15 @@ def song_at_position(session_item: DataFrame, session_id: int | None = None, ite
     return hit.select("artist", "song_title", F.bround(F.col("song_length").cast("double"), 4).alias("song_length"))
 
 
-def session_playlist(user_session: DataFrame, user_id: int | None = None, session_id: int | None = None) -> DataFrame:
-    """What one user played in one session, in item order.
+def busiest_session(user_session: DataFrame) -> tuple[int, int]:
+    """The (user, session) with the most rows, ties to the smallest user then session."""
+    return tuple(user_session.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
+                 .orderBy(F.col("n").desc(), F.col("user_id").asc_nulls_first(), F.col("session_id").asc_nulls_first()).first()[:2])
 
-    Without arguments, the (user, session) with the most rows, ties to the
-    smallest user then session.
-    """
-    if user_id is None or session_id is None:
-        busiest = (user_session.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
-                   .orderBy(F.col("n").desc(), F.col("user_id").asc_nulls_first(), F.col("session_id").asc_nulls_first())
-                   .first())
-        user_id, session_id = busiest["user_id"], busiest["session_id"]
-    rows = user_session.where((F.col("user_id") == F.lit(user_id)) & (F.col("session_id") == F.lit(session_id)))
+
+def session_playlist(user_session: DataFrame, user_id: int, session_id: int) -> DataFrame:
+    """What one user played in one session, in item order."""
+    rows = user_session.where(F.col("user_id").eqNullSafe(F.lit(user_id)) & F.col("session_id").eqNullSafe(F.lit(session_id)))
     return rows.select("item_in_session", "artist", "song", "username").orderBy("item_in_session")
 
 
@@ -136,14 +124,24 @@ def song_listeners(song_user: DataFrame, title: str = "Glass Harbor Lights") ->
 # --- whole jobs ------------------------------------------------------------------
 
 
+def _sort(table: str) -> list[str]:
+    return [c for c in LOOKUPS[table]["key"] if c not in LOOKUPS[table]["cluster"]]
+
+
 def write_lookup(df: DataFrame, path: str, table: str) -> None:
-    spec = LOOKUPS[table]
-    rest = [c for c in spec["key"] if c not in spec["cluster"]]
-    write_clustered(df, path, spec["cluster"], rest)
+    write_clustered(df, path, LOOKUPS[table]["cluster"], _sort(table), parts=PARTS)
 
 
-def read_lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(LOOKUPS[table]["schema"]).parquet(path)
+def read_lookup(spark: SparkSession, path: str, table: str, key: tuple | None = None) -> DataFrame:
+    """A stored lookup table, or only the rows of one partition ``key``, read from the part that holds it."""
+    schema = LOOKUPS[table]["schema"]
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("part", T.IntegerType())])).parquet(path)
+    if key is not None:
+        values = [F.lit(v).cast(schema[c].dataType) for c, v in zip(LOOKUPS[table]["cluster"], key)]
+        rows = rows.where(F.col("part") == key_part(values, PARTS))
+        for column, value in zip(LOOKUPS[table]["cluster"], values):
+            rows = rows.where(F.col(column).eqNullSafe(value))
+    return rows.select(*schema.names)
 
 
 def run_lookup_load(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
@@ -166,42 +164,24 @@ def run_lookup_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return run_lookup_load(spark, read_csv_event_records(spark, folder, "csv"), out)
 
 
-def read_lookup_state(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """A lookup table as the committed batches left it: the newest commit's row per key."""
-    spec = LOOKUPS[table]
-    rows = storage.read_deltas(spark, out, table, spec["schema"], storage.commits(spark, out))
-    return first_per_key(rows, spec["key"], [F.col("commit").desc()]).select(*spec["schema"].names)
-
-
 def run_lookup_incremental(spark: SparkSession, events: DataFrame, out: str, files: list[str] | None = None) -> DataFrame:
-    """Merge the export into the stored lookups one CSV file at a time, in name order.
-
-    Every file is one batch and one commit holding only that batch's last row
-    per key; a key's newest commit wins when the table is read, so a batch
-    replaces exactly the keys it touches and running a batch again changes
-    nothing.  All pending batches are computed in one pass, each tagged with
-    its commit number, and their markers are written in file order.  Without
-    ``files``, every file not yet applied is loaded.  Returns the final
-    session/item lookup.
+    """Merge the export's new CSV files into the stored lookups, in name order.
+
+    A later file's row replaces that of an earlier one, whichever run brought
+    it.  The files of a run are merged together: their last row per key is
+    written into the parts that it belongs to, and all other parts stay as
+    they are.  The run is then marked as done; one that stopped before is
+    repeated, which changes nothing that it had merged.  Without ``files``,
+    every file not yet merged is loaded.  Returns the final session/item lookup.
     """
     markers = storage.commits(spark, out)
-    applied = {m["file"] for _, m in markers}
     if files is None:
-        names = [r[0] for r in events.select("csv_file").distinct().orderBy("csv_file").collect()]
-        files = [n for n in names if n not in applied]
-    first = (markers[-1][0] if markers else 0) + 1
+        applied = {name for _, run in markers for name in run["files"]}
+        files = [r[0] for r in events.select("csv_file").distinct().collect() if r[0] not in applied]
     if files:
-        run = uuid.uuid4().hex[:12]
-        numbering = spark.createDataFrame([(f, first + i) for i, f in enumerate(files)], "csv_file string, commit int")
-        batches = events.join(numbering, "csv_file")
+        batch = events.where(F.col("csv_file").isin(files))
         for table, spec in LOOKUPS.items():
-            rows = lookup_rows(batches, table).join(numbering, "csv_file")
-            winners = first_per_key(rows, ["commit", *spec["key"]], [F.col(c).desc() for c in ORDER])
-            rest = [c for c in spec["key"] if c not in spec["cluster"]]
-            (winners.select(*spec["schema"].names, "commit")
-             .repartitionByRange(F.col("commit"), *[F.col(c) for c in spec["cluster"]])
-             .sortWithinPartitions("commit", *spec["cluster"], *rest)
-             .write.mode("overwrite").partitionBy("commit").parquet(f"{out}/{table}/run={run}"))
-        for i, name in enumerate(files):
-            storage.mark_commit(spark, out, first + i, {"run": run, "file": name})
-    return read_lookup_state(spark, out, "session_item")
+            merge_rows(last_write_wins(lookup_rows(batch, table), table), f"{out}/{table}", spec["cluster"], _sort(table), PARTS)
+        number = (markers[-1][0] if markers else 0) + 1
+        storage.mark_commit(spark, out, number, {"run": str(number), "files": sorted(files)})
+    return read_lookup(spark, f"{out}/session_item", "session_item")

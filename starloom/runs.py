@@ -302,28 +302,45 @@ def music_daily_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- lookup tables -------------------------------------------------------------------
 
+def _stored_lookup(spark: SparkSession, tables: str, table: str) -> str:
+    """Store one lookup table; its folder."""
+    path = new_work_dir(spark, f"lookup-{table}")
+    lookup.write_lookup(lookup.last_write_wins(lookup.lookup_rows(_events(spark, tables), table), table), path, table)
+    return path
+
+
 def session_item_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    return lookup.session_item_lookup(_events(spark, tables))
+    return lookup.read_lookup(spark, _stored_lookup(spark, tables, "session_item"), "session_item")
 
 
 def user_session_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    return lookup.user_session_lookup(_events(spark, tables))
+    return lookup.read_lookup(spark, _stored_lookup(spark, tables, "user_session"), "user_session")
 
 
 def song_user_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    return lookup.song_user_lookup(_events(spark, tables))
+    return lookup.read_lookup(spark, _stored_lookup(spark, tables, "song_user"), "song_user")
 
 
-def song_at_position(spark: SparkSession, tables: str) -> DataFrame:
-    return lookup.song_at_position(lookup.session_item_lookup(_events(spark, tables)))
+def song_at_position(spark: SparkSession, tables: str, session_id: int | None = None, item: int | None = None) -> DataFrame:
+    """What played at one session position; by default the smallest session's smallest item."""
+    path = _stored_lookup(spark, tables, "session_item")
+    if session_id is None:
+        session_id = lookup.read_lookup(spark, path, "session_item").agg(F.min("session_id")).first()[0]
+    return lookup.song_at_position(lookup.read_lookup(spark, path, "session_item", (session_id,)), session_id, item)
 
 
-def session_playlist(spark: SparkSession, tables: str) -> DataFrame:
-    return lookup.session_playlist(lookup.user_session_lookup(_events(spark, tables)))
+def session_playlist(spark: SparkSession, tables: str, user_id: int | None = None, session_id: int | None = None) -> DataFrame:
+    """What one user played in one session; by default the longest playlist."""
+    path = _stored_lookup(spark, tables, "user_session")
+    if user_id is None or session_id is None:
+        user_id, session_id = lookup.busiest_session(lookup.read_lookup(spark, path, "user_session"))
+    return lookup.session_playlist(lookup.read_lookup(spark, path, "user_session", (user_id, session_id)), user_id, session_id)
 
 
-def song_listeners(spark: SparkSession, tables: str) -> DataFrame:
-    return lookup.song_listeners(lookup.song_user_lookup(_events(spark, tables)))
+def song_listeners(spark: SparkSession, tables: str, title: str = "Glass Harbor Lights") -> DataFrame:
+    """Who played one title."""
+    path = _stored_lookup(spark, tables, "song_user")
+    return lookup.song_listeners(lookup.read_lookup(spark, path, "song_user", (title,)), title)
 
 
 def music_lookup_load(spark: SparkSession, tables: str) -> DataFrame:
