@@ -1,9 +1,9 @@
 """Best-fit packing of tokenised documents into sequences of fixed length.
 
 Pieces are packed where they are: each task best-fits bounded loads of them.
-Bins that are nearly full are done.  The others become items themselves and
-meet the leftovers of other tasks, in fewer and fewer partitions, for further
-best-fit rounds.  Only lengths and ids travel; tokens never do.
+Bins that no remaining bin fits into are done.  The others become items
+themselves and meet the leftovers of other tasks for further best-fit rounds,
+in as many tasks as their number needs.  Only lengths and ids travel; tokens never do.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from starloom.llm.store import save
 # Items that one best-fit pass holds at once, and the token words kept for reuse.
 LOAD = 200_000
 KNOWN_WORDS = 300_000
-# Rounds of meeting other tasks' leftovers, each with this many times fewer partitions.
-ROUNDS = 3
-FAN_IN = 8
+# Rounds of meeting other tasks' leftovers, and underfull bins that one task then takes.
+ROUNDS = 4
+BINS_PER_TASK = 50_000
 # How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -157,18 +157,20 @@ def pack(items: DataFrame, key: list[str], length_col: str, capacity: int, slack
     member = F.struct(*key, F.col(length_col).cast("long").alias("_size"))
     bins = items.select(F.array(member).alias("members"), F.col(length_col).cast("long").alias("size"))
     schema = bins.schema
-    done = []
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bins = bins.repartition(max(1, partitions // FAN_IN), F.xxhash64("members"))
+    bins, done = save(bins.mapInArrow(_merge(capacity), schema), "bins"), []
     for _ in range(ROUNDS):
-        bins = save(bins.mapInArrow(_merge(capacity), schema), "bins")
-        done.append(bins.where(F.col("size") >= capacity - slack))
-        partitions = max(1, partitions // FAN_IN)
-        bins = bins.where(F.col("size") < capacity - slack).repartition(partitions, F.xxhash64("members"))
-    done.append(bins)
-    full = done[0]
-    for more in done[1:]:
-        full = full.unionByName(more)
+        open_bins = bins.where(F.col("size") < capacity - slack)
+        least = open_bins.agg(F.min("size")).first()[0] or 0
+        fits = F.col("size") <= min(capacity - least, capacity - slack - 1)
+        left = bins.where(fits).count()
+        if left < 2:
+            break
+        done.append(bins.where(~fits))
+        tasks = -(-left // BINS_PER_TASK)
+        bins = save(bins.where(fits).repartition(tasks, F.xxhash64("members")).mapInArrow(_merge(capacity), schema), "bins")
+        if tasks == 1:
+            break
+    full = reduce(DataFrame.unionByName, [*done, bins])
     full = save(full.select(F.monotonically_increasing_id().alias("sequence_id"), "members"), "sequences")
     before = F.expr("transform(sequence(1, size(members)), i -> struct(members[i - 1] AS m, "
                     "aggregate(slice(members, 1, i - 1), 0L, (a, m) -> a + m._size) AS offset))")

@@ -183,6 +183,17 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_no_task_packs_most_of_the_corpus(spark, monkeypatch):
+    """Items that leave room which no other fills, and small ones that need several rounds."""
+    monkeypatch.setattr(packing, "BINS_PER_TASK", 1000)
+    for sizes, most in (([1100] * 20_000, 20_000), ([100] * 20_000, 1010), ([1500, 400, 140] * 6000, 6300)):
+        items = spark.createDataFrame(list(enumerate(sizes)), "k long, length long").repartition(16)
+        rows = packing.pack(items, ["k"], "length", 2048).collect()
+        by_task = Counter(r.sequence_id >> 33 for r in rows)
+        assert len(rows) == len(sizes) and len({r.sequence_id for r in rows}) <= most
+        assert max(by_task.values()) <= 0.25 * len(rows)
+
+
 def test_token_ids_equal_the_library(docs):
     from tokenizers import Tokenizer
 
