@@ -23,28 +23,36 @@ HASH_BLOCKS = 1024
 
 
 def sequence_numbers(df: DataFrame, name: str, order: list[Column], block: list[Column], start: int = 1,
-                     within: list[str] | None = None) -> DataFrame:
+                     within: list[str] | None = None, coarse: Column | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``.
 
     ``block`` must be a coarsening of ``order``: every row of an earlier
     block sorts before every row of a later one, and blocks sort by their
     own values ascending.  ``order`` must be total for stable numbers.
     With ``within``, numbering restarts at ``start`` for each value of those
-    columns (which must be constant inside a block).
+    columns (which must be constant inside a block).  If there may be very
+    many blocks, ``coarse`` gathers neighbouring ones (the day of a second, say): totals then run
+    within each gathering first and across them after, so no task sees every block.
     """
     within = within or []
     block_cols = [f"_blk{i}" for i in range(len(block))]
-    with_block = df.select("*", *[b.alias(n) for b, n in zip(block, block_cols)])
-    counts = with_block.groupBy(*within, *block_cols).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per block: this window sees only the block table, never the data.
-    before = Window.partitionBy(*within).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*within, *block_cols,
-                            (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start - 1)).alias("_base"))
+    with_block = df.select("*", *[b.alias(n) for b, n in zip(block, block_cols)], (F.lit(0) if coarse is None else coarse).alias("_coarse"))
+    counts = with_block.groupBy(*within, "_coarse", *block_cols).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per block: these windows see only the block table, never the data.
+    def running(rows: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
+        before = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+    offsets = running(counts, [*within, "_coarse"], block_cols, "_base")
+    if coarse is not None:
+        sums = counts.groupBy(*within, "_coarse").agg(F.sum("_n").alias("_n"))
+        offsets = offsets.join(running(sums, within, ["_coarse"], "_earlier").drop("_n"), [*within, "_coarse"]).withColumn("_base", F.col("_base") + F.col("_earlier"))
+    offsets = offsets.select(*within, *block_cols, (F.col("_base") + F.lit(start - 1)).alias("_base"))
     inside = Window.partitionBy(*within, *block_cols).orderBy(*order)
     return (
         with_block.join(offsets, [*within, *block_cols])
         .withColumn(name, (F.col("_base") + F.row_number().over(inside)).cast("long"))
-        .drop("_base", *block_cols)
+        .drop("_base", "_coarse", *block_cols)
     )
 
 

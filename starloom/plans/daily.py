@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import play_hash
 from starloom.functions.time import calendar_parts, day_number, epoch_ms_to_second
 from starloom.operators.filters import plays
 from starloom.operators.joins import catalog_match
-from starloom.operators.quality import CheckFailed, check_constraints, check_dimension, gate, union_checks
+from starloom.operators.quality import CheckFailed, check_constraints, check_dimension, dimension_figures, gate, judge_dimension, union_checks
 from starloom.plans.music import MusicSources
 from starloom.schemas import DAILY_STAR, ddl
 from starloom.sources.dated import stage_dated_log
@@ -113,11 +113,20 @@ def star_constraints(star: dict[str, DataFrame]) -> DataFrame:
 # --- whole job -----------------------------------------------------------------
 
 
-def _load_dimension(df: DataFrame, path: str, mode: str) -> None:
-    """``replace`` empties the table and loads it; ``append`` adds the rows as they are."""
+def _load_dimension(df: DataFrame, path: str, mode: str, id_col: str | None = None) -> DataFrame:
+    """``replace`` empties the table and loads it; ``append`` adds the rows as they are.
+
+    Returns the figures that its checks need.  A replaced table is counted
+    while it is written, not read again.
+    """
     if mode not in ("replace", "append"):
         raise ValueError(f"dimension mode must be replace or append, not {mode!r}")
-    df.write.mode("overwrite" if mode == "replace" else "append").parquet(path)
+    if mode == "append":
+        df.write.mode("append").parquet(path)
+        return df.sparkSession.read.parquet(path).agg(*dimension_figures(id_col))
+    seen = Observation()
+    df.observe(seen, *dimension_figures(id_col)).write.mode("overwrite").parquet(path)
+    return df.sparkSession.createDataFrame([(seen.get["n"], seen.get["nulls"])], "n long, nulls long")
 
 
 def run_daily_load(spark: SparkSession, log_template: str, catalog_path: str, run_date: str | dt.date, out: str,
@@ -145,10 +154,8 @@ def run_daily_load(spark: SparkSession, log_template: str, catalog_path: str, ru
         "users": daily_users(log),
         "time": daily_time(stored),
     }
-    for name, df in dims.items():
-        _load_dimension(df, f"{out}/{name}", dimension_mode)
-    loaded = {name: spark.read.parquet(f"{out}/{name}") for name in dims}
-    gate(dimension_checks(loaded, forbidden_count))
+    figures = {name: _load_dimension(df, f"{out}/{name}", dimension_mode, DIMENSION_IDS[name]) for name, df in dims.items()}
+    gate(union_checks([judge_dimension(figures[name], name, id_col, forbidden_count) for name, id_col in DIMENSION_IDS.items()]))
     return stored.where(F.col("run_date") == F.lit(day))
 
 
@@ -179,11 +186,10 @@ def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, ou
 
     records = read_log_records(spark, log_path).withColumn("run_date", file_date("log_file"))
     days = sorted(dates or log_dates(records))
-    log = stage_activity_log(records.where(F.col("run_date").isin(days))).join(
-        records.select("log_file", "line_no", "run_date").where(F.col("run_date").isin(days)), ["log_file", "line_no"])
+    log = stage_activity_log(records.where(F.col("run_date").isin(days))).withColumn("run_date", file_date("log_file"))
     catalog = stage_song_catalog(read_song_records(spark, catalog_path))
     fact = daily_songplays(log, catalog, carry=("run_date",))
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fact.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(f"{out}/songplays"))
     stored = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")
     last = days[-1]

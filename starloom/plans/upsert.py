@@ -24,7 +24,7 @@ from starloom.functions.time import calendar_parts, day_name, epoch_ms_to_timest
 from starloom.operators.filters import plays
 from starloom.operators.joins import lowest_id_per_match_key, new_members
 from starloom.operators.keys import line_blocks, sequence_numbers
-from starloom.operators.quality import check_constraints, check_foreign_keys, gate, union_checks
+from starloom.operators.quality import CheckFailed, check_constraints, check_foreign_keys, gate, union_checks
 from starloom.operators.ranking import first_per_key
 from starloom.plans.music import load_music_sources
 from starloom.schemas import UPSERT_STAR
@@ -225,10 +225,12 @@ def commit_checks(stored: dict[str, DataFrame], delta: dict[str, DataFrame]) ->
         rule = replace(s, primary_key=("commit",) + s.primary_key) if s.name == "users" else s
         parts.append(check_constraints(delta[s.name], rule))
     tagged = lambda t, name, key: t.select(F.lit(name).alias("t"), F.col(key).cast("string").alias("k"))
-    new_keys = union_checks([tagged(delta[s.name], s.name, s.primary_key[0]) for s in UPSERT_STAR if s.name != "users"])
-    old_keys = union_checks([tagged(stored[s.name], s.name, s.primary_key[0]) for s in UPSERT_STAR if s.name != "users"])
+    # New fact ids start above the largest stored one, so only these tables can clash.
+    keyed = [s for s in UPSERT_STAR if s.name not in ("users", "songplays")]
+    new_keys = union_checks([tagged(delta[s.name], s.name, s.primary_key[0]) for s in keyed])
+    old_keys = union_checks([tagged(stored[s.name], s.name, s.primary_key[0]) for s in keyed])
     clash = new_keys.join(old_keys, ["t", "k"], "left_semi").agg(F.count(F.lit(1)).alias("n"))
-    parts.append(clash.select(F.lit("stored_key").alias("check"), F.lit("songs,artists,time,songplays").alias("subject"),
+    parts.append(clash.select(F.lit("stored_key").alias("check"), F.lit("songs,artists,time").alias("subject"),
                               F.col("n").cast("long").alias("observed"), (F.col("n") == 0).alias("passed")))
     new = {name: df.drop("commit") for name, df in delta.items()}
     full = {name: stored[name].unionByName(new[name]) for name in stored}
@@ -236,14 +238,37 @@ def commit_checks(stored: dict[str, DataFrame], delta: dict[str, DataFrame]) ->
     return union_checks(parts)
 
 
+def sound_commits(stored: dict[str, DataFrame], delta: dict[str, DataFrame], first: int, count: int) -> tuple[int, CheckFailed | None]:
+    """How many of the pending commits hold before the first that breaks a rule, and what it breaks.
+
+    A commit's rows don't depend on later ones, so the first bad one is found by halving.
+    """
+    def problem(commits: int) -> CheckFailed | None:
+        try:
+            gate(commit_checks(stored, {name: rows.where(F.col("commit") < first + commits) for name, rows in delta.items()}))
+        except CheckFailed as failed:
+            return failed
+        return None
+
+    good, bad, found = 0, count, problem(count)
+    if found is None:
+        return count, None
+    while bad - good > 1:
+        middle = (good + bad) // 2
+        earlier = problem(middle)
+        good, bad, found = (middle, bad, found) if earlier is None else (good, middle, earlier)
+    return good, found
+
+
 def run_upsert_load(spark: SparkSession, catalog_path: str, log_path: str, out: str,
                     per_file: bool = False, max_files: int | None = None, source_format: str = "landed") -> DataFrame:
     """Merge the catalog, then the log files not yet applied, into the star at ``out``.
 
     Log files are applied in ascending name order, all in one commit or, with
     ``per_file``, one commit each; ``max_files`` stops after that many files
-    (a later run resumes with the rest).  The pending commits are checked for
-    not-null, key and foreign-key rules before any marker is written.
+    (a later run resumes with the rest).  Each commit is checked for
+    not-null, key and foreign-key rules before its marker is written.  The first
+    that breaks one stops the load; those before it stay committed.
     ``source_format`` is ``landed`` for landed tables, ``json`` for folders of
     source files.
     Returns the committed play facts.
@@ -266,11 +291,13 @@ def run_upsert_load(spark: SparkSession, catalog_path: str, log_path: str, out:
         storage.write_deltas(df, out, name, run)
     delta = {s.name: spark.read.schema(T.StructType(s.schema.fields + [T.StructField("commit", T.IntegerType())]))
              .parquet(f"{out}/{s.name}/run={run}") for s in UPSERT_STAR}
-    gate(commit_checks(stored, delta))
-    last_ids = dict(delta["songplays"].groupBy("commit").agg(F.max("songplay_id")).collect())
     commit_files = [[f] for f in pending] if per_file else [pending]
-    for i, group in enumerate(commit_files):
+    good, problem = sound_commits(stored, delta, first, max(1, len(commit_files)))
+    last_ids = dict(delta["songplays"].groupBy("commit").agg(F.max("songplay_id")).collect())
+    for i, group in enumerate(commit_files[:good]):
         number = first + i
         last_id = last_ids.get(number, last_id)
         storage.mark_commit(spark, out, number, {"run": run, "files": group, "last_songplay_id": last_id})
+    if problem:
+        raise problem
     return read_upsert_star(spark, out)["songplays"]

@@ -65,7 +65,7 @@ def warehouse_songplays(log: DataFrame, catalog: DataFrame, numbered: bool = Tru
     matched = catalog_match(p, c)
     if numbered:
         order = [F.col(x).asc() for x in ("ts", "log_file", "line_no", "song_id", "artist_id", "file_path", "record_no")]
-        matched = sequence_numbers(matched, "songplay_id", order, [F.floor(F.col("ts") / 1000)])
+        matched = sequence_numbers(matched, "songplay_id", order, [F.floor(F.col("ts") / 1000)], coarse=F.floor(F.col("ts") / 86_400_000))
     else:
         matched = matched.withColumn("songplay_id", F.lit(None).cast("long"))
     return matched.select(

@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starloom import schemas
 from starloom.sources.landed import read_log_records
 from starloom.sources.staging import stage_activity_log
 
@@ -24,11 +26,20 @@ def render_template(template: str, day: dt.date) -> str:
     return template.format(year=day.year, month=day.month, day=day.day, date=day.isoformat())
 
 
+def store_dated_log(records: DataFrame, path: str) -> None:
+    """Keep landed log records by the date in their file's name, so a daily job lists and reads its own date alone.
+
+    Storing files of some dates again replaces these dates.
+    """
+    dated = records.select(*schemas.LOG_RECORDS.names, file_date("log_file").alias("file_date"))
+    dated.hint("rebalance", "file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(path)
+
+
 def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str = "landed") -> DataFrame:
     """Typed log records of the files named for ``day``.
 
     ``landed``: ``template`` is a landed log table and rows are chosen by the
-    date in ``log_file``.  ``json``: ``template`` is rendered to the day's
+    date in ``log_file``.  ``dated``: it is a log kept by ``store_dated_log``.  ``json``: ``template`` is rendered to the day's
     file path or glob and the files are read with the declared fields.
     ``csv``: the rendered folder holds event-export CSV files, read by
     position.  Other formats raise.
@@ -36,6 +47,9 @@ def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str =
     if fmt == "landed":
         records = read_log_records(spark, template).where(file_date("log_file") == F.lit(day))
         return stage_activity_log(records)
+    if fmt == "dated":
+        stored = spark.read.schema(T.StructType([*schemas.LOG_RECORDS, T.StructField("file_date", T.DateType())])).parquet(template)
+        return stage_activity_log(stored.where(F.col("file_date") == F.lit(day)))
     if fmt == "json":
         from starloom.sources.json_files import land_log_files
 
@@ -44,7 +58,7 @@ def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str =
         from starloom.sources.csv_files import scan_event_csv_folder
 
         return stage_activity_log(export_as_log(scan_event_csv_folder(spark, render_template(template, day))))
-    raise ValueError(f"unsupported log format {fmt!r}; use landed, json or csv")
+    raise ValueError(f"unsupported log format {fmt!r}; use landed, dated, json or csv")
 
 
 def export_as_log(records: DataFrame) -> DataFrame:
