@@ -12,10 +12,12 @@ fails the run.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom import storage
 from starloom.functions.text import play_hash
 from starloom.functions.time import calendar_parts, day_number, epoch_ms_to_second
 from starloom.operators.filters import plays
@@ -23,8 +25,10 @@ from starloom.operators.joins import catalog_match
 from starloom.operators.quality import CheckFailed, check_constraints, check_dimension, dimension_figures, gate, judge_dimension, union_checks
 from starloom.plans.music import MusicSources
 from starloom.schemas import DAILY_STAR, ddl
-from starloom.sources.dated import stage_dated_log
-from starloom.sources.landed import read_song_records
+from starloom.session import new_work_dir
+from starloom.sources.dated import FILE_DATE_PATTERN, file_date, render_template, stage_dated_log
+from starloom.sources.json_files import land_log_files
+from starloom.sources.landed import read_log_records, read_song_records
 from starloom.sources.staging import stage_activity_log, stage_song_catalog
 
 FACT_SCHEMA = ddl(
@@ -161,14 +165,13 @@ def run_daily_load(spark: SparkSession, log_template: str, catalog_path: str, ru
 
 def log_dates(log_records: DataFrame) -> list[dt.date]:
     """The distinct dates named by the log file names, ascending (one small row per date)."""
-    from starloom.sources.dated import file_date
-
     rows = log_records.select(file_date("log_file").alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows if r["d"] is not None]
 
 
 def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, out: str,
-                       dates: list | None = None, rerun: bool = True, stop_on_failure: bool = False) -> DataFrame:
+                       dates: list | None = None, rerun: bool = True, stop_on_failure: bool = False,
+                       catalog_format: str = "landed") -> DataFrame:
     """Load every run date, as the daily job would one date after another, in one pass.
 
     Each log row lands in the fact partition of the date its file names, and
@@ -181,16 +184,16 @@ def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, ou
     date is then loaded again by the daily job itself, which must leave the
     same state.  Returns the whole fact table.
     """
-    from starloom.sources.dated import file_date
-    from starloom.sources.landed import read_log_records
-
     records = read_log_records(spark, log_path).withColumn("run_date", file_date("log_file"))
     days = sorted(dates or log_dates(records))
     log = stage_activity_log(records.where(F.col("run_date").isin(days))).withColumn("run_date", file_date("log_file"))
-    catalog = stage_song_catalog(read_song_records(spark, catalog_path))
+    catalog = stage_song_catalog(read_song_records(spark, catalog_path, catalog_format))
     fact = daily_songplays(log, catalog, carry=("run_date",))
     (fact.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(f"{out}/songplays"))
+    # A date that has lost all its plays keeps no old ones.
+    for day in set(days) - {r.run_date for r in plays(log).select("run_date").distinct().collect()}:
+        fact.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{out}/songplays/run_date={day}")
     stored = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays")
     last = days[-1]
     dims = {
@@ -207,7 +210,7 @@ def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, ou
         gate(spark.read.parquet(f"{out}/checks"))
     if rerun and days:
         try:
-            run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out)
+            run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out, catalog_format=catalog_format)
         except CheckFailed:
             if stop_on_failure:
                 raise
@@ -241,3 +244,39 @@ def backfill_checks(spark: SparkSession, out: str, log: DataFrame, fact: DataFra
         time_rows.select(F.lit("row_count").alias("check"), label("time").alias("subject"),
                          F.col("n").cast("long").alias("observed"), (F.col("n") != 0).alias("passed")),
     ])
+
+
+def run_file_backfill(spark: SparkSession, log_template: str, catalog_path: str, first: dt.date | None, last: dt.date | None,
+                      out: str, catalog_format: str = "landed") -> DataFrame:
+    """Backfill the star from log files named by date, and report on every date from ``first`` to ``last``.
+
+    ``log_template`` names a date's JSON files, as for the daily job.  The
+    files of all dates are parsed once and landed, then loaded as
+    ``run_daily_backfill`` does.  The report has a row per date, also without
+    files: ``run_date``, ``files``, ``events`` (records in them), ``facts``
+    stored, and ``outcome``: ``missing`` without files, ``failed`` if the
+    date's users dimension is empty, else ``passed``.  It is kept in
+    ``out/backfill_report``.  Running dates again replaces them.  Without
+    ``first`` or ``last``, the range ends at the files' own dates.
+    """
+    if first is None or last is None:
+        anywhere = log_template.replace("{date}", "*").replace("{year}", "*").replace("{month}", "*").replace("{day}", "*")
+        named = [m[1] for f in storage.matching_files(spark, anywhere) if (m := re.search(FILE_DATE_PATTERN, f))]
+        first, last = first or dt.date.fromisoformat(min(named)), last or dt.date.fromisoformat(max(named))
+    days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    files = {day: storage.matching_files(spark, render_template(log_template, day)) for day in days}
+    named_days = [day for day in days if files[day]]
+    listed = spark.createDataFrame([(day, len(files[day])) for day in days], "run_date date, files long")
+    if not named_days:
+        return listed.select("*", F.lit(0).cast("long").alias("events"), F.lit(0).cast("long").alias("facts"), F.lit("missing").alias("outcome"))
+    landed = new_work_dir(spark, "landed-log")
+    land_log_files(spark, [f for day in named_days for f in files[day]]).write.parquet(landed)
+    run_daily_backfill(spark, landed, catalog_path, out, named_days, rerun=False, catalog_format=catalog_format)
+    events = read_log_records(spark, landed).groupBy(file_date("log_file").alias("run_date")).agg(F.count(F.lit(1)).alias("events"))
+    facts = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays").groupBy("run_date").agg(F.count(F.lit(1)).alias("facts"))
+    empty = spark.read.parquet(f"{out}/checks").where("NOT passed AND subject LIKE 'users@%'")
+    empty = empty.select(F.to_date(F.substring_index("subject", "@", -1)).alias("run_date"), F.lit("failed").alias("failed")).distinct()
+    outcome = F.when(F.col("files") == 0, "missing").otherwise(F.coalesce("failed", F.lit("passed"))).alias("outcome")
+    report = listed.join(events, "run_date", "left").join(facts, "run_date", "left").join(empty, "run_date", "left")
+    report.select("run_date", "files", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "facts")], outcome).write.mode("overwrite").parquet(f"{out}/backfill_report")
+    return spark.read.parquet(f"{out}/backfill_report")

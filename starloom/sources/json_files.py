@@ -61,8 +61,8 @@ def land_song_files(spark: SparkSession, root: str, base: str | None = None) ->
 
 
 def land_log_files(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
-    """Activity-log JSON files (a folder, file or glob) as landed log records."""
-    lines = read_json_lines(spark, paths, root, recursive=not any(ch in str(paths) for ch in "*?["))
+    """Activity-log JSON files (a folder, file, glob or list of files) as landed log records."""
+    lines = read_json_lines(spark, paths, root, recursive=isinstance(paths, str) and not any(ch in paths for ch in "*?["))
     return lines.select(
         F.col("file").alias("log_file"), F.col("position").alias("line_no"),
         *bind_fields(lines, schemas.LOG_JSON_FIELDS)).select(*schemas.LOG_RECORDS.names)

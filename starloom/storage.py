@@ -91,6 +91,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files that a glob pattern names."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [] if status.isFile())
+
+
 def relative_files(spark: SparkSession, root: str, suffix: str = "") -> set[str]:
     """Paths, relative to ``root``, of the files that ``list_files`` finds."""
     prefix = qualified(spark, root).rstrip("/") + "/"

@@ -1,5 +1,6 @@
 """The daily job over raw JSON log files named by date (lines are made up)."""
 
+import datetime as dt
 import json
 import os
 
@@ -76,3 +77,28 @@ def test_dimension_checks_stop_a_star_without_users(spark, scratch):
                  [event("log_data/2024/1/2024-01-05-events-c000.json", 0, T0, page="Home")])
     with pytest.raises(CheckFailed, match="row_count users"):
         runs.check_dimension_counts(spark, scratch)
+
+
+def test_backfill_from_files_reports_every_date(spark, scratch):
+    """Made-up log files: two for the first date, none for the second, guests only on the third."""
+    def deliver(day, part, events):
+        path = f"{scratch}/log/2024/1/2024-01-0{day}-events-c00{part}.json".replace("file:", "")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as out:
+            out.write("".join(json.dumps({k: e[k] for k in schemas.LOG_JSON_FIELDS.names}) + "\n" for e in events))
+
+    play = lambda n, **more: event("", n, 1704456000000 + n * 1000, song="Gold", artist="Solo", length=9.5, **more)
+    write_tables(spark, f"{scratch}/tables", [song("S1", "Gold", "A1", "Solo", 9.5)])
+    deliver(5, 0, [play(0), play(1, page="Home")])
+    deliver(5, 1, [play(2)])
+    deliver(7, 0, [play(3, user="")])
+    sources = f"{scratch}/log/{{year}}/{{month}}/{{date}}-events-*.json", f"{scratch}/tables/song_files.parquet"
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [(day(5), 2, 3, 2, "passed"), (day(6), 0, 0, 0, "missing"), (day(7), 1, 1, 1, "failed")]
+    for _ in range(2):
+        assert sorted(map(tuple, daily.run_file_backfill(spark, *sources, None, None, f"{scratch}/star").collect())) == rows
+    deliver(5, 1, [play(2, page="Home")])
+    deliver(7, 0, [play(3, page="Home")])
+    again = daily.run_file_backfill(spark, *sources, day(7), day(8), f"{scratch}/star").collect()
+    assert sorted(map(tuple, again)) == [(day(7), 1, 1, 0, "failed"), (day(8), 0, 0, 0, "missing")]
+    assert spark.read.schema(daily.FACT_SCHEMA).parquet(f"{scratch}/star/songplays").count() == 2
