@@ -39,9 +39,3 @@ def components(links: DataFrame) -> DataFrame:
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_smallest(both, forward=True).distinct()
         state = save(_to_smallest(larger, forward=False).distinct(), "links")
-
-
-def with_component(rows: DataFrame, id_col: str, found: DataFrame) -> DataFrame:
-    """Add ``component_id`` to rows: their component's smallest id, or their own id without links."""
-    named = found.select(F.col("node").alias(id_col), F.col("component").alias("component_id"))
-    return rows.join(named, id_col, "left").withColumn("component_id", F.coalesce("component_id", F.col(id_col)))

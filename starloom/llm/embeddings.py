@@ -1,6 +1,7 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass turns every vector into the signs of random projections, sorts the
+Equal vectors of a group are one vector that counts several times, so copies
+cost nothing beyond their own row.  Each pass turns every vector into the signs of random projections, sorts the
 vectors of a group by these signs, and compares each with its neighbours in
 bounded windows.  Similar vectors share most signs, so in some pass they sort
 close together; larger groups get more passes, so that the share of missed
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import components, with_component
+from starloom.llm.components import components
 from starloom.llm.store import save
 
 SIGNS = 48
@@ -47,23 +48,28 @@ def passes_needed(rows: int, threshold: float, missed: float, partition_rows: fl
     return max(LEAST_PASSES, ceil(log(missed) / log1p(-met)) if met < 1 else 1)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with their vector as bytes, null where it can't be compared."""
+    for batch in batches:
+        vectors = [None if v is None or None in v else np.array(v, np.float64) + 0.0 for v in batch.column("vector").to_pylist()]
+        good = [v is not None and len(v) and np.isfinite(v).all() and 0 < np.linalg.norm(v) < np.inf for v in vectors]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([v.tobytes() if g else None for v, g in zip(vectors, good)], pa.binary())], ["row", "id", "group", "vector"])
+
+
 def _keys(passes: int):
-    """Packed vector and the sort key of each pass, for vectors that can be compared at all."""
+    """Number of parts and the sort key of each pass for every vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [np.array(v, np.float64) for v in batch.column("vector").to_pylist()]
-            good = [i for i, v in enumerate(vectors) if len(v) and np.isfinite(v).all() and 0 < np.linalg.norm(v) < np.inf]
-            keys = np.zeros((len(good), passes), np.int64)
-            sizes = np.array([len(vectors[i]) for i in good])
+            vectors = [np.frombuffer(v, np.float64) for v in batch.column("vector").to_pylist()]
+            keys = np.zeros((len(vectors), passes), np.int64)
+            sizes = np.array(list(map(len, vectors)))
             for size in np.unique(sizes):
                 same = np.flatnonzero(sizes == size)
                 planes = np.random.default_rng(size).standard_normal((size, passes * SIGNS))
-                signs = np.stack([vectors[good[i]] for i in same]) @ planes > 0
+                signs = np.stack([vectors[i] for i in same]) @ planes > 0
                 keys[same] = signs.reshape(len(same), passes, SIGNS) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c).take(pa.array(good, pa.int64())) for c in ("id", "group")]
-                + [pa.array(sizes, pa.int32()), pa.array([vectors[i].tobytes() for i in good], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))],
-                ["id", "group", "size", "vector", "keys"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int32()), pa.array(keys.tolist(), pa.list_(pa.int64()))],
+                                             [*batch.schema.names, "size", "keys"])
 
     return run
 
@@ -100,7 +106,7 @@ def _neighbours(threshold: float):
 
 
 def link_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """``id`` and ``n_links`` within components, given ``id``, ``component_id`` and ``vector``.
+    """``id`` and ``n_links`` within components, given ``id``, ``component_id``, ``copies`` and ``vector``.
 
     A component is dealt into blocks of about BLOCK vectors, and every two
     blocks meet in one group, so no task holds more than two blocks.
@@ -109,19 +115,20 @@ def link_counts(members: DataFrame, threshold: float) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     rows = (members.join(sizes, "component_id").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("component_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "vector"))
+            .select("component_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "copies", "vector"))
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         x, own = unit(table.column("vector")), np.array(table.column("own").to_pylist())
         low, high = np.flatnonzero(own == key[1].as_py()), np.flatnonzero(own == key[2].as_py())
+        copies = np.array(table.column("copies").to_pylist())
         linked = x[low] @ x[high].T >= threshold
         n = np.zeros(len(x), np.int64)
         if key[1] == key[2]:
-            np.fill_diagonal(linked, False)
-            n[low] = linked.sum(axis=1)
+            np.fill_diagonal(linked, False)  # copies of the vector itself are added at the end
+            n[low] = linked @ copies[low]
         else:
-            n[low], n[high] = linked.sum(axis=1), linked.sum(axis=0)
+            n[low], n[high] = linked @ copies[high], copies[low] @ linked
         return pa.table({"id": table.column("id"), "n": pa.array(n)})
 
     return rows.groupBy("component_id", "low", "high").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
@@ -137,24 +144,38 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     nothing.  A pair is missed only if it sorts over WINDOW places apart in
     every pass and nothing else connects it.  The largest group's size sets
     the number of passes, so that this has a chance of about ``missed`` at
-    most, however large the groups are.  Ids must be unique; an empty table stays empty.
+    most, however large the groups are.  Every row is a vector of its own,
+    whatever its id: ``component_id`` is the smallest id that isn't null, and one row of
+    each component is kept, that of the smallest id (null ids come last).  An empty table stays empty.
     """
-    source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("string").alias("group"),
+    source = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(group_col).cast("string").alias("group"),
                             F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = source.where(F.col("group").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", F.isnull))
-    largest, total = source.where(F.col("group").isNotNull()).groupBy("group").count().agg(F.max("count"), F.sum("count")).first()
+    packed = source.mapInArrow(_packed, "row long, id long, group string, vector binary")
+    same = F.when(F.col("group").isNotNull() & F.col("vector").isNotNull(), F.sha2(F.concat_ws("/", F.hex("group"), F.hex("vector")), 256))
+    rows = save(packed.withColumn("same", same), "vectors")
+    # The first copy stands for all of them.
+    distinct = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
+    distinct = save(distinct, "distinct-vectors")
+    nodes = rows.select("row", "group", "vector").join(distinct.select("row"), "row", "left_semi")
+    largest, total = nodes.groupBy("group").count().agg(F.max("count"), F.sum("count")).first()
     n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     passes = passes_needed(largest or 0, threshold, missed, max(1, (total or 0) * LEAST_PASSES / n))
-    keyed = save(usable.mapInArrow(_keys(passes), "id long, group string, size int, vector binary, keys array<long>"), "vector-keys")
+    keyed = save(nodes.withColumnRenamed("row", "id").mapInArrow(_keys(passes), "id long, group string, vector binary, size int, keys array<long>"), "vector-keys")
     order = ["pass", "group", "size", "key", "id"]
     dealt = keyed.select("id", "group", "size", "vector", F.posexplode("keys").alias("pass", "key"))
     links = (dealt.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("key")
              .mapInArrow(_neighbours(threshold), "a long, b long"))
     found = components(links)
     linked = save(found.select("node", "component").unionByName(found.select(F.col("component").alias("node"), "component").distinct()), "vector-components")
-    members = linked.join(keyed.select(F.col("id").alias("node"), "vector"), "node").select(
-        F.col("node").alias("id"), F.col("component").alias("component_id"), "vector")
-    counts = link_counts(members, threshold).withColumnRenamed("id", id_col)
-    return (with_component(source.select(F.col("id").alias(id_col)), id_col, linked).join(counts, id_col, "left")
-            .select(id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
-                    (F.col(id_col) == F.col("component_id")).alias("kept")))
+    members = (linked.join(keyed.select(F.col("id").alias("node"), "vector"), "node").join(distinct.select(F.col("row").alias("node"), "copies"), "node")
+               .select(F.col("node").alias("id"), F.col("component").alias("component_id"), "copies", "vector"))
+    counts = link_counts(members, threshold).withColumnRenamed("id", "row")
+    classes = (distinct.join(linked.withColumnRenamed("node", "row"), "row", "left").join(counts, "row", "left")
+               .select("same", F.coalesce("component", "row").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    classes = save(classes, "vector-classes")
+    # Among rows of the smallest id, the first one is kept.
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    placed = rows.select("row", "id", "same").join(classes.select("same", "component", "n_links"), "same", "left")
+    placed = save(placed.select("row", "id", F.coalesce("component", "row").alias("component"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")), "placed-vectors")
+    first = placed.groupBy("component").agg(F.min(rank).alias("first"))
+    return placed.join(first, "component").select(F.col("id").alias(id_col), "n_links", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))

@@ -75,14 +75,18 @@ def _clean(text_col: str) -> Column:
 def learn(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[list[str], dict[tuple[str, str], np.ndarray]]:
     """The languages learned, and machines by pair of classes: families, and languages within one family.
 
-    At most SAMPLE texts per language take part, so the chosen ids, a group
+    At most SAMPLE texts per language take part, chosen by a hash of id and text, so a group
     of training rows and the machines (one small vector per pair) are bounded
     by the number of languages, whatever the corpus.
     """
     named = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = named.select(id_col, lang_col, F.row_number().over(order).alias("_nth")).where(F.col("_nth") <= SAMPLE).select(id_col).distinct()
-    sample = save(named.join(F.broadcast(chosen), id_col).select(F.col(lang_col).cast("string").alias("lang"), _clean(text_col)), "language-sample")
+    # A first cut by hash leaves about twice the sample per language, so none gathers more in one task.
+    place = F.xxhash64(id_col, text_col)
+    sizes = named.groupBy(F.col(lang_col).cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("texts"))
+    drawn = (named.select(F.col(lang_col).cast("string").alias("lang"), _clean(text_col), place.alias("place")).join(sizes, "lang")
+             .where((F.col("place") / 2.0**64 + 0.5) * F.col("texts") < 2 * SAMPLE + 100))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    sample = save(drawn.withColumn("nth", nth).where(F.col("nth") <= SAMPLE).select("lang", "_text"), "language-sample")
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
     family = {x: FAMILY_OF.get(x, x) for x in languages}
     pairs = [("family:" + a, "family:" + b, x, "family:" + family[x]) for a, b in combinations(sorted(set(family.values())), 2)
@@ -124,7 +128,8 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
 
     Learns from the texts and non-null languages of ``labelled``; predictions
     see the text alone.  ``und`` with score 0 is given to null texts, texts
-    without a letter, and all texts if nothing was labelled.
+    without a letter, and all texts if nothing was labelled.  Ids may be
+    null or repeated; every row is judged by itself.
     """
     languages, machines = learn(labelled, id_col, text_col, lang_col)
     members: dict[str, list[str]] = {}

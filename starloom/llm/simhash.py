@@ -91,15 +91,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Null and wordless texts share fingerprint zero and are linked like any
     other.  Equal fingerprints are one node of the graph, so copies cost
-    nothing beyond their own row.  An empty table gives an empty result;
+    nothing beyond their own row.  Texts without an id link others as any text does;
+    a class without any id has a null ``component_id``.  An empty table gives an empty result;
     other columns of ``docs`` are not read.
     """
-    prints = save(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    owners = save(prints.groupBy("bits").agg(F.min(id_col).alias("owner")), "distinct-fingerprints")
+    prints = save(fingerprints(docs, id_col, text_col, shingle).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
+    owners = save(prints.groupBy("bits").agg(F.min("_row").alias("owner"), F.min(id_col).alias("least")), "distinct-fingerprints")
     links = link_fingerprints(owners.select("bits"), distance)
     low, high = owners.select("bits", F.col("owner").alias("x")), owners.select(F.col("bits").alias("hub"), F.col("owner").alias("y"))
     classes = components(links.join(low, "bits").join(high, "hub").select("x", "y"))
-    named = (owners.join(classes, F.col("owner") == F.col("node"), "left")
-             .select("bits", F.coalesce("component", "owner").alias("component_id")))
-    return (prints.join(named, "bits")
+    named = owners.join(classes, F.col("owner") == F.col("node"), "left").select("bits", "least", F.coalesce("component", "owner").alias("class"))
+    named = save(named, "fingerprint-classes")
+    smallest = named.groupBy("class").agg(F.min("least").alias("component_id"))
+    return (prints.join(named.join(smallest, "class").select("bits", "component_id"), "bits")
             .select(id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))

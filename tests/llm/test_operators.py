@@ -142,6 +142,19 @@ def test_vectors_match_brute_force(spark):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (count[i], least[i]) for i in least}
 
 
+def test_vectors_without_an_id_of_their_own(spark):
+    """Made-up copies, some without an id or with the same one; -0.0 equals 0.0."""
+    x, y, far = [1.0, 0.0, 0.1], [1.0, 0.01, 0.1], [0.0, 1.0, 0.0]
+    rows = [(None, x, "a"), (4, x, "a"), (4, x, "a"), (7, y, "a"), (9, far, "a"), (None, far, "b"), (None, [-0.0, 1.0, 0.0], "b"), (None, None, "a"), (3, x, None)]
+    rows += [(100 + i, [0.3, 0.3, 0.3], "c") for i in range(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    found = embeddings.near_duplicates(table).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        [(None, 3, 4, False), (4, 3, 4, True), (4, 3, 4, False), (7, 3, 4, False), (9, 0, 9, True), (None, 1, None, True), (None, 1, None, False),
+         (None, 0, None, True), (3, 0, 3, True)] + [(100 + i, 2999, 100, i == 0) for i in range(3000)])
+    assert embeddings.near_duplicates(table.where("false")).count() == 0
+
+
 def missed_pairs(rows, threshold, passes, size=64, pairs=2000):
     """Share of random pairs at ``threshold`` that no pass sorts within a window, among ``rows`` random vectors."""
     rng = np.random.default_rng(rows)
@@ -361,6 +374,27 @@ def test_repeats_and_likelihood_take_rows_without_an_id_of_their_own(unnamed):
     assert len({r.score for r in scored if r.doc_id == 9}) == 1
 
 
+def test_texts_without_an_id_link_others(spark):
+    """Made-up fingerprints: two texts meet only through one without an id."""
+    near = spark.createDataFrame([(0b0, 5), (0b11, None), (0b1111, 9), (1 << 40 | 1 << 41 | 1 << 42, None)], "bits long, doc_id long")
+    real, simhash.fingerprints = simhash.fingerprints, lambda *_: near.select("doc_id", "bits")
+    try:
+        found = {r.fingerprint: r.component_id for r in simhash.near_duplicates(near, shingle=3).collect()}
+    finally:
+        simhash.fingerprints = real
+    assert found == {f"{0:016x}": 5, f"{3:016x}": 5, f"{15:016x}": 5, f"{7 << 40:016x}": None}
+
+
+def test_languages_are_learned_from_rows_without_an_id(spark):
+    texts = {"en": "the cat and the dog went there", "de": "der hund und die katze ging dahin"}
+    rows = [(None if i % 2 else 1, f"{texts[x]} {i}", x, "", i) for i, x in enumerate(["en", "de", "de", "en"] * 40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = language.identify(docs, docs, whole_rows=True)
+    assert found.where("lang_pred = row.lang").count() == len(rows)
+    kept = corpus_pipeline.keep_language(spark, docs, "")
+    assert kept.count() == len(rows) and kept.columns == docs.columns
+
+
 def test_pipeline_keeps_one_of_equal_rows(spark, unnamed):
     docs = unnamed.withColumn("row_id", unnamed.part.cast("long"))
     left = {r.row_id: r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
