@@ -80,11 +80,15 @@ def learn(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> tup
     by the number of languages, whatever the corpus.
     """
     named = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    # A first cut by hash leaves about twice the sample per language, so none gathers more in one task.
+    # A first cut by hash leaves about twice the sample per language before anything moves, so no task gathers more.
+    lang = F.col(lang_col).cast("string")
+    sizes = dict(named.groupBy(lang).count().collect())
+    if not sizes:
+        return [], {}
+    texts = F.element_at(F.create_map(*[F.lit(x) for size in sizes.items() for x in size]), lang)
     place = F.xxhash64(id_col, text_col)
-    sizes = named.groupBy(F.col(lang_col).cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("texts"))
-    drawn = (named.select(F.col(lang_col).cast("string").alias("lang"), _clean(text_col), place.alias("place")).join(sizes, "lang")
-             .where((F.col("place") / 2.0**64 + 0.5) * F.col("texts") < 2 * SAMPLE + 100))
+    drawn = (named.where((place / 2.0**64 + 0.5) * texts < 2 * SAMPLE + 100)
+             .select(lang.alias("lang"), _clean(text_col), place.alias("place")))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     sample = save(drawn.withColumn("nth", nth).where(F.col("nth") <= SAMPLE).select("lang", "_text"), "language-sample")
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
