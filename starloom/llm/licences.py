@@ -35,7 +35,14 @@ STATEMENTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("Proprietary", "All rights reserved."),
+    # Notices that leave the terms to a licence file.
+    ("MIT", "Licensed under the MIT License. See LICENSE file in the project root for full license information."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("Apache-2.0", "Use of this source code is governed by the Apache 2.0 license that can be found in the LICENSE file."),
 ]
+# Identifiers that a standard line names, for licences whose identifier has other forms; the rest are named as here.
+IDENTIFIERS = {name: [name, f"{name}-only", f"{name}-or-later", f"{name}+"] for name in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GFDL-1.2", "GFDL-1.3")}
 # Notices at the head of source files, as their licences word them.
 MPL = ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.")
@@ -61,7 +68,9 @@ LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 def templates() -> list[tuple[str, str]]:
     """Licence and text of everything that passages are compared with."""
     texts = [f for f in package_files("starloom.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
-    return [*STATEMENTS, *HEADERS, *[(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in sorted(texts, key=lambda f: f.name)]]
+    names = sorted({f.name.removesuffix(".txt") for f in texts})
+    identifiers = [(name, f"SPDX-License-Identifier: {x}") for name in names for x in IDENTIFIERS.get(name, [name])]
+    return [*STATEMENTS, *identifiers, *HEADERS, *[(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in sorted(texts, key=lambda f: f.name)]]
 
 
 def terms(text: Column) -> Column:

@@ -412,7 +412,7 @@ def test_removed_passages_take_only_the_characters_they_cut(spark):
 
 
 def test_whole_licences_and_wrapped_headers_are_told_apart(spark):
-    texts = dict(licences.templates()[len(licences.STATEMENTS) + len(licences.HEADERS):])
+    texts = {name: text for name, text in licences.templates() if text.count("\n") > 4}
     files = [(name, name, f"Copyright (c) 2020 Some One\n\n{text}") for name, text in texts.items()]
     code = "\n\nint main() {\n  return 0;\n}\n" * 30
     for i, (name, text) in enumerate(licences.HEADERS):
@@ -424,3 +424,32 @@ def test_whole_licences_and_wrapped_headers_are_told_apart(spark):
     table = spark.createDataFrame([(None, f"{path}/x", text) for path, _, text in files], "doc_id long, path string, text string")
     found = {r.path.split("/")[0]: r.licence for r in licences.scan(table).collect()}
     assert found == {path: name for path, name, _ in files}
+
+
+def test_short_notices_are_found_and_ordinary_text_is_not(spark):
+    """Made-up sources; the notices are the usual ones."""
+    bsd = "// Copyright 2012 The Some Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\n\npackage x\n"
+    files = [("MIT", "# SPDX-License-Identifier: MIT\nimport os\n"), ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"), ("BSD-3-Clause", bsd),
+             ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only\nint x;"), ("LGPL-3.0", "# Copyright (C) 2020 Some One\n# SPDX-License-Identifier: LGPL-3.0-or-later\n"),
+             ("MIT", "// Copyright (c) Some Corporation. All rights reserved.\n// Licensed under the MIT license. See LICENSE file in the project root for details."),
+             (None, "The driver needs a license to drive this car in the city."), (None, "You can be licensed as a teacher after two years of study."),
+             (None, "See the file for full information on how the source code is governed."), (None, "Our license plates were stolen from the project garage.")]
+    table = spark.createDataFrame([(i, f"d{i}/x", text) for i, (_, text) in enumerate(files)], "doc_id long, path string, text string")
+    assert {r.doc_id: r.licence for r in licences.scan(table).collect()} == {i: name for i, (name, _) in enumerate(files)}
+
+
+def test_cosines_match_brute_force(spark):
+    def terms(text):
+        return Counter(w for w in re.split(r"[^\w.+-]+|[.](?=\s|$)", text.lower().replace("_", " ")) if w.strip(".+-"))
+
+    known = [(name, terms(text)) for name, text in licences.templates()]
+    held = Counter(w for _, words in known for w in words)
+    weigh = lambda words: {w: (1 + math.log(n)) * math.log((1 + len(known)) / held.get(w, 1)) for w, n in words.items()}
+    norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    vectors = [(name, weigh(words)) for name, words in known]
+    lines = ["Licensed under the MIT licence", "licensed under GNU General Public License version 3 or so", "this is licensed under the Apache License 2.0", "public domain", "All rights reserved by me"]
+    found = by_id(licences.scan(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").withColumn("path", F.lit(None).cast("string")), threshold=0.2))
+    for i, line in enumerate(lines):
+        own = weigh(terms(line))
+        best = max(sum(x * v.get(w, 0) for w, x in own.items()) / norm(own) / norm(v) for _, v in vectors)
+        assert (found[i].cosine is None and best < 0.2) or math.isclose(found[i].cosine, best, rel_tol=1e-9)
