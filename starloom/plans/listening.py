@@ -1,12 +1,13 @@
-"""Reports on what listeners play: songs the catalog misses, and how long new users stay."""
+"""Reports on what listeners play: gaps of the catalog, returning users, what follows a song, and peak hours."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.operators.filters import plays
+from starloom.operators.ranking import top_k_per_group
 
 
 def catalog_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,3 +50,47 @@ def listener_retention(log: DataFrame) -> DataFrame:
     n = F.coalesce("playing", F.lit(0))
     return (grid.join(months, "play_month", "left_semi").join(playing, ["registration_month", "play_month"], "left")
             .select("registration_month", "play_month", "users", n.alias("playing"), (n / F.col("users")).alias("share")))
+
+
+def single_plays(log: DataFrame) -> DataFrame:
+    """Landed play records, each once however often it was delivered."""
+    return plays(log).dropDuplicates([c for c in log.columns if c not in ("log_file", "line_no")])
+
+
+def songs_played_next(log: DataFrame, k: int = 5) -> DataFrame:
+    """For every song, the ``k`` songs that listeners most often play right after it in a session.
+
+    Takes landed records.  Pairs of songs are counted before they are
+    ranked, so a hit song is as many rows as it has followers.
+    """
+    session = Window.partitionBy("sessionId").orderBy("ts", "itemInSession", "song", "artist")
+    followed = (single_plays(log).where("song IS NOT NULL AND artist IS NOT NULL")
+                .select("song", "artist", F.lead("song").over(session).alias("next_song"), F.lead("artist").over(session).alias("next_artist"))
+                .where(F.col("next_song").isNotNull()).groupBy("song", "artist", "next_song", "next_artist").agg(F.count(F.lit(1)).alias("times")))
+    totals = followed.groupBy("song", "artist").agg(F.sum("times").alias("total"))
+    best = top_k_per_group(followed, ["song", "artist"], "times", k, ["next_song", "next_artist"])
+    return best.join(totals, ["song", "artist"]).select("song", "artist", "rank", "next_song", "next_artist", "times", (F.col("times") / F.col("total")).alias("share"))
+
+
+HOUR_MS = 3_600_000
+
+
+def peak_listening(log: DataFrame) -> DataFrame:
+    """Per hour, the most plays running at one moment and the first such moment.
+
+    Takes landed records.  A play counts in every hour that it reaches.  The
+    starts and ends of an hour meet per millisecond before they are added up in
+    order, so the busiest hour is at most as many rows as it has milliseconds.
+    """
+    length = F.col("length").cast("decimal(18,0)").cast("long") * 1000  # whole seconds, half up
+    runs = single_plays(log).select("ts", (F.col("ts") + length).alias("until")).where(F.col("until") > F.col("ts"))
+    hours = F.sequence(F.expr(f"ts div {HOUR_MS}L"), F.expr(f"(until - 1) div {HOUR_MS}L"))
+    reached = runs.select("ts", "until", F.explode(hours).alias("hour"))
+    changes = F.array(F.struct(F.greatest("ts", F.col("hour") * HOUR_MS).alias("at"), F.lit(1).alias("change")),
+                      F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))
+    moments = (reached.select("hour", F.inline(changes)).where(F.col("at") < (F.col("hour") + 1) * HOUR_MS)
+               .groupBy("hour", "at").agg(F.sum("change").alias("change")))
+    running = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peak = moments.withColumn("running", running).groupBy("hour").agg(F.max(F.struct("running", (-F.col("at")).alias("earliest"))).alias("most"))
+    return peak.select(epoch_ms_to_timestamp(F.col("hour") * HOUR_MS).alias("hour"), F.col("most.running").alias("peak"),
+                       epoch_ms_to_timestamp(-F.col("most.earliest")).alias("peak_at"))

@@ -30,6 +30,7 @@ from starloom.functions.text import UNKNOWN, blank_to_unknown, split_category
 from starloom.functions.time import calendar_parts, is_weekday, parse_utc_text, time_key
 from starloom.operators.filters import delete_incomplete
 from starloom.operators.keys import assign_surrogate_keys
+from starloom.operators.loads import replace_partitions
 from starloom.operators.quality import CheckFailed, check_not_empty, gate
 from starloom.operators.ranking import top_k
 from starloom.schemas import spec
@@ -249,6 +250,21 @@ def abandoned_carts(behavior: DataFrame) -> DataFrame:
         F.col("last.at").alias("last_carted"), F.col("last.price").alias("price"))
 
 
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, with the number of orders that hold both and each.
+
+    Takes staged rows of the purchase feeds, whether or not user and price are known.
+    """
+    held = purchases.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("feed", "order_id", "product_id").distinct()
+    orders = held.groupBy("feed", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    one = held.withColumnRenamed("product_id", "product_a")
+    pairs = (one.join(held.withColumnRenamed("product_id", "product_b"), ["feed", "order_id"]).where(F.col("product_a") < F.col("product_b"))
+             .groupBy("feed", "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    for side in "ab":
+        pairs = pairs.join(orders.select("feed", F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")), ["feed", f"product_{side}"])
+    return pairs.select("feed", "product_a", "product_b", "orders", "orders_a", "orders_b")
+
+
 # --- daily revenue, kept up to date --------------------------------------------------
 
 
@@ -258,23 +274,26 @@ REVENUE = "brand_name string, bought bigint, buyers bigint, revenue decimal(20,2
 def refresh_revenue(rows: DataFrame, batch: str, out: str) -> None:
     """Apply one month batch of staged rows to the stored revenue per day and brand at ``out``.
 
-    The batch's bought tuples are stored by day, then just the days that they
-    touch are summed anew over all batches; other days' files stay as they
-    are.  Applying a batch again changes nothing.
+    The batch's bought tuples replace those of its last delivery, then just the
+    days that either touches are summed anew over all batches; other days'
+    files stay as they are.  Applying a batch again changes nothing.
     """
     spark = rows.sparkSession
     day = F.to_date((F.col("ts") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
     bought = distinct_activity(rows.where(F.col("batch_id") == F.lit(batch))).where(F.col("event_type").isin(*BOUGHT))
-    (bought.withColumn("day", day).withColumn("batch", F.lit(batch)).hint("rebalance", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(f"{out}/bought"))
-    stored = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in bought.schema)}, batch string, day date").parquet(f"{out}/bought")
-    touched = stored.where(F.col("batch") == F.lit(batch)).select("day").distinct()
-    per_user = (stored.join(touched, "day", "left_semi").select("day", *TUPLE).distinct()
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in bought.schema)}, batch string, day date"
+    folder = f"{out}/bought/batch={batch}"
+    read_days = lambda: {r.day for r in spark.read.schema(schema).parquet(f"{out}/bought").where(F.col("batch") == F.lit(batch)).select("day").distinct().collect()}
+    before = read_days() if storage.exists(spark, folder) else set()
+    bought.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(folder)
+    stored = spark.read.schema(schema).parquet(f"{out}/bought")
+    days = before | read_days()
+    touched = stored.where(F.col("day").isin(days))
+    per_user = (touched.select("day", *TUPLE).distinct()
                 .groupBy("day", "brand_name", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("paid")))
     summary = per_user.groupBy("day", "brand_name").agg(
         F.sum("n").alias("bought"), F.count("user_id").alias("buyers"), F.sum("paid").cast("decimal(20,2)").alias("revenue"))
-    (summary.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{out}/revenue"))
+    replace_partitions(summary, f"{out}/revenue", ["day"], [(d,) for d in days])
 
 
 def read_revenue(spark: SparkSession, out: str) -> DataFrame:

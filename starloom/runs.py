@@ -353,6 +353,16 @@ def lookup_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     return lookup.run_lookup_incremental(spark, _events(spark, tables), out)
 
 
+def songs_played_next(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    prepare(spark)
+    return listening.songs_played_next(read_log_records(spark, _path(tables, "listen_events")), k)
+
+
+def peak_listening(spark: SparkSession, tables: str) -> DataFrame:
+    prepare(spark)
+    return listening.peak_listening(read_log_records(spark, _path(tables, "listen_events")))
+
+
 def listener_level_history(spark: SparkSession, tables: str, single_days: int = 3) -> DataFrame:
     """Subscription periods per listener: a first run takes the backlog, then one run per log date, the last one twice."""
     out = new_work_dir(spark, "level-history")
@@ -429,6 +439,11 @@ def shop_abandoned_carts(spark: SparkSession, tables: str) -> DataFrame:
     return shop.abandoned_carts(staging.stage_shop_feed(_feeds(spark, tables)["multi"], "multi"))
 
 
+def shop_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    feeds = _feeds(spark, tables)
+    return shop.bought_together(staging.stage_shop_feeds({f: feeds[f] for f in shop.PURCHASE_FEEDS}))
+
+
 def shop_revenue_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Apply every month batch in calendar order, the last one twice; return the stored revenue."""
     out = new_work_dir(spark, "shop-revenue")

@@ -70,3 +70,19 @@ def test_batches_keep_stored_keys_and_give_new_brands_larger_ones(spark, scratch
     assert history["zeta"][1] == "2024-Feb" and history["zeta"][0] > max(before.values())
     assert history["Unknown"][1] == "2024-Jan"
     assert again == 4 and shop.read_fact(spark, scratch).count() == 7
+
+
+def test_corrected_revenue_drops_days_that_a_batch_no_longer_has(spark, scratch):
+    """Made-up purchases; the corrected February delivery has moved its only sale."""
+    def rows(*sales):
+        table = spark.createDataFrame([(f"{day} 10:00:00 UTC", brand, batch) for day, brand, batch in sales], "event_time string, brand string, batch_id string")
+        return table.select("*", F.lit("jewelry").alias("feed"), F.lit("NA").alias("event_type"), F.lit("a.b").alias("category_code"), F.lit("s").alias("user_session"),
+                            F.lit(2).cast("decimal(10,2)").alias("price"), F.lit(7).cast("decimal(25,0)").alias("user_id"))
+
+    read = lambda: sorted((str(r.day), r.brand_name, r.bought) for r in shop.read_revenue(spark, scratch).collect())
+    first = [("2024-01-05", "a", "2024-Jan"), ("2024-02-01", "a", "2024-Feb"), ("2024-01-05", "b", "2024-Feb")]
+    for batch in ("2024-Jan", "2024-Feb"):
+        shop.refresh_revenue(rows(*first), batch, scratch)
+    assert read() == [("2024-01-05", "a", 1), ("2024-01-05", "b", 1), ("2024-02-01", "a", 1)]
+    shop.refresh_revenue(rows(("2024-02-09", "a", "2024-Feb")), "2024-Feb", scratch)
+    assert read() == [("2024-01-05", "a", 1), ("2024-02-09", "a", 1)]
