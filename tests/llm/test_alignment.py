@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import alignment
 
@@ -81,5 +82,15 @@ def test_batches_of_any_size_count_alike(spark, monkeypatch):
     assert sorted(map(str, alignment.weigh(alignment.align(docs)).collect())) == whole
 
 
+def test_stored_rows_hold_one_document_at_most(spark):
+    """However many documents a batch has, no row grows with it."""
+    docs = spark.createDataFrame([(i, f"some words {i % 7} here and there") for i in range(300)], "_key long, text string").coalesce(1)
+    aligned = alignment.align(docs, "_key")
+    most = aligned.agg(F.max(F.size("links.a"))).first()[0]
+    gathered, asked, _ = alignment.count_links(aligned)
+    assert gathered.count() == 300 and gathered.agg(F.max(F.size("places"))).first()[0] == most
+    assert asked.count() == asked.select("a", "b").distinct().count() > most
+
+
 def test_empty_table(spark):
     assert alignment.weigh(alignment.align(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
