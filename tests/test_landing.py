@@ -69,5 +69,20 @@ def test_copies_keep_every_byte(spark, scratch):
     assert not [n for n in storage.list_files(spark, f"{scratch}/out") if "_copies" in n]
 
 
+def test_copies_are_cut_into_pieces(spark, scratch, monkeypatch):
+    """Files are read in splits and their lines put back in order; none is held whole, which binary files would be."""
+    write(f"{scratch}/in/long.csv", "".join(f"{i},\r\n" for i in range(50_000)))
+    write(f"{scratch}/in/marked.csv", b"\xef\xbb\xbfa,b\n")
+    whole = []
+    monkeypatch.setattr(type(spark.read), "format", lambda reader, name: whole.append(name))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        storage.copy_files(spark, f"{scratch}/in", {"long.csv", "marked.csv"}, f"{scratch}/out")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    both = [[open(f"{scratch}/{side}/{name}".replace("file:", ""), "rb").read() for name in ("long.csv", "marked.csv")] for side in ("in", "out")]
+    assert both[0] == both[1] and whole == []
+
+
 def test_profile_of_an_empty_table(spark):
     assert profile_fields(spark.createDataFrame([], "a string, b double"), ["a", "b"]).count() == 0
