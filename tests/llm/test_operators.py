@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -306,6 +307,33 @@ def test_likelihood_counts_and_gain(docs, empty):
     assert scoring.score(empty, training=empty.part == 0).count() == 0
 
 
+def test_likelihood_follows_the_words_before(spark):
+    """Made-up texts in which each word decides the next; and the chances of all words add up to 1."""
+    follows = {f"w{i}": f"w{i * 7 % 499}" for i in range(1, 499)}
+    def chain(word, n):
+        return " ".join(accumulate(range(n), lambda w, _: follows[w], initial=word))
+
+    rng = random.Random(5)
+    texts = [chain(rng.choice(list(follows)), 50) for _ in range(600)]
+    found = scoring.score(spark.createDataFrame([(i, t, "", "", i) for i, t in enumerate(texts)], DOCS), training=F.col("part") % 7 != 2)
+    held_out = found.where("NOT training").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert held_out > -0.3
+
+    learned = [["a", "b", "a", None], ["b", None], [None], ["a", "a", "c", "b", None]]
+    n = Counter(w for ws in learned for w in ws)
+    padded = [["^", *ws] for ws in learned]
+    one = Counter(p for ws in padded for p in zip(ws, ws[1:]))
+    skip = Counter(p for ws in padded for p in zip(ws, [*ws[2:], None]))
+    both = Counter(p for ws in padded for p in zip(ws, ws[1:], ws[2:]))
+    words = [*n, "unknown"]
+    for u, w in one:
+        if w is not None:
+            column = lambda f: np.array([f(x) for x in words])
+            known = {"word": column(lambda x: n[x]), "one": column(lambda x: one[w, x]), "after_one": n[w], "skip": column(lambda x: skip[u, x]),
+                     "after_skip": n[None if u == "^" else u], "both": column(lambda x: both[u, w, x]), "after_both": one[u, w]}
+            assert math.isclose(scoring.chances(known, sum(n.values()), len(n), (4.0, 0.25, 64.0)).sum(), 1)
+
+
 def test_chat_log_folds_into_final_messages(spark):
     log = [(1, 0, 0, "message", "user", "Hi"), (1, 1, 0, "message", "assistant", "He"), (1, 1, 1, "delta", None, "llo"), (1, 1, 2, "regenerate", None, "Good "),
            (1, 1, 3, "delta", None, "day"), (1, 0, 1, "edit", None, "Hey"), (2, 0, 0, "message", None, None), (2, 0, 0, "message", "user", "twin")]
