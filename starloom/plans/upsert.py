@@ -17,7 +17,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom import storage
 from starloom.functions.time import calendar_parts, day_name, epoch_ms_to_timestamp
@@ -159,9 +158,12 @@ def songs_by_user(star: dict[str, DataFrame]) -> DataFrame:
 # next run computes them again.
 
 
-def read_upsert_star(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The committed upsert star: the union of committed deltas, users by latest commit."""
-    done = storage.commits(spark, out)
+def read_upsert_star(spark: SparkSession, out: str, done: list[tuple[int, dict]] | None = None) -> dict[str, DataFrame]:
+    """The committed upsert star: the union of committed deltas, users by latest commit.
+
+    ``done`` holds the commits if they are known already.
+    """
+    done = storage.commits(spark, out) if done is None else done
     star = {}
     for s in UPSERT_STAR:
         rows = storage.read_deltas(spark, out, s.name, s.schema, done)
@@ -284,20 +286,20 @@ def run_upsert_load(spark: SparkSession, catalog_path: str, log_path: str, out:
     if max_files is not None:
         pending = pending[:max_files]
     if not pending and markers:
-        return read_upsert_star(spark, out)["songplays"]
+        return read_upsert_star(spark, out, markers)["songplays"]
     run = uuid.uuid4().hex[:12]
-    stored = read_upsert_star(spark, out)
+    stored = read_upsert_star(spark, out, markers)
     for name, df in plan_commits(stored, src.catalog, src.log, pending, first, last_id, per_file).items():
         storage.write_deltas(df, out, name, run)
-    delta = {s.name: spark.read.schema(T.StructType(s.schema.fields + [T.StructField("commit", T.IntegerType())]))
-             .parquet(f"{out}/{s.name}/run={run}") for s in UPSERT_STAR}
+    delta = {s.name: storage.read_run(spark, out, s.name, s.schema, run) for s in UPSERT_STAR}
     commit_files = [[f] for f in pending] if per_file else [pending]
     good, problem = sound_commits(stored, delta, first, max(1, len(commit_files)))
     last_ids = dict(delta["songplays"].groupBy("commit").agg(F.max("songplay_id")).collect())
     for i, group in enumerate(commit_files[:good]):
         number = first + i
         last_id = last_ids.get(number, last_id)
-        storage.mark_commit(spark, out, number, {"run": run, "files": group, "last_songplay_id": last_id})
+        markers.append((number, {"run": run, "files": group, "last_songplay_id": last_id}))
+        storage.mark_commit(spark, out, *markers[-1])
     if problem:
         raise problem
-    return read_upsert_star(spark, out)["songplays"]
+    return read_upsert_star(spark, out, markers)["songplays"]

@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import schemas, storage
 from starloom.plans import daily, lake, lookup, shop, upsert, warehouse
@@ -140,3 +141,14 @@ def test_commits_of_ten_thousand_runs_are_readable(spark, scratch):
     done = [(1, {"run": "kept"}), (2, {"run": "kept"})] + [(n, {"run": f"run{n}"}) for n in range(3, 10_000)]
     found = storage.read_deltas(spark, scratch, "t", schemas.ddl("n int"), done)
     assert sorted(r.n for r in found.collect()) == [1, 2]
+
+
+def test_commits_of_a_run_share_their_files(spark, scratch):
+    rows = spark.range(200).selectExpr("int(id) n", "int(id) + 1 commit").coalesce(2)
+    storage.write_deltas(rows, scratch, "t", "new")
+    assert len(storage.list_files(spark, f"{scratch}/t", ".parquet")) <= 2
+    # A folder per commit, as earlier versions wrote.
+    rows.where("commit < 4").withColumn("commit", F.col("commit") + 500).write.partitionBy("commit").parquet(f"{scratch}/t/run=old")
+    done = [(n, {"run": "new"}) for n in (1, 2, 5)] + [(502, {"run": "old"})]
+    found = storage.read_deltas(spark, scratch, "t", schemas.ddl("n int"), done)
+    assert sorted((r.commit, r.n) for r in found.collect()) == [(1, 0), (2, 1), (5, 4), (502, 1)]
