@@ -34,6 +34,7 @@ from starloom.operators.loads import replace_partitions
 from starloom.operators.quality import CheckFailed, check_not_empty, gate
 from starloom.operators.ranking import top_k
 from starloom.schemas import spec
+from starloom.session import new_work_dir
 from starloom.sources.landed import read_shop_feeds
 from starloom.sources.staging import stage_shop_feeds
 
@@ -353,19 +354,30 @@ def _write_delta(df: DataFrame, path: str, label: str, column: str = "batch") ->
        .partitionBy(column).parquet(path))
 
 
+def stage_batches(feeds: dict[str, DataFrame], batches: list[str], path: str) -> dict[str, str]:
+    """Type the feeds once and store each batch's rows in a folder of its own under ``path``; the folders by batch."""
+    rows = staged(feeds).where(F.col("batch_id").isin(batches))
+    # Folders are numbered, since a folder name can't hold every batch name.
+    place = F.array_position(F.array(*[F.lit(b) for b in batches]), F.col("batch_id")).cast("int").alias("place")
+    rows.select("*", place).write.mode("overwrite").partitionBy("place").parquet(path)
+    return {b: f"{path}/place={n}" for n, b in enumerate(batches, 1)}
+
+
 def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batch: str, out: str,
-                          folders: dict[str, str] | None = None, archive: str | None = None) -> DataFrame:
+                          folders: dict[str, str] | None = None, archive: str | None = None, staging: str | None = None) -> DataFrame:
     """Load one month batch into the star at ``out``; return its fact rows with code and brand.
 
     Raises ``CheckFailed`` (and loads no fact rows) if a feed kept no row or
     the reconciliation counts differ.  A batch already committed is not
     loaded again.  With ``archive``, the batch's files in ``folders`` (one per
     feed) are then copied to ``archive/<feed>``, under their own paths, unless they are there.
+    ``staging`` names the batch's folder if ``stage_batches`` has stored its rows already.
     """
     if batch not in _marked(spark, out, "_batches"):
         # The batch's typed rows become a staging table; later steps read it, not the feeds.
-        staging = f"{out}/staging/batch={batch}"
-        staged(feeds).where(F.col("batch_id") == F.lit(batch)).write.mode("overwrite").parquet(staging)
+        if staging is None:
+            staging = f"{out}/staging/batch={batch}"
+            staged(feeds).where(F.col("batch_id") == F.lit(batch)).write.mode("overwrite").parquet(staging)
         rows = spark.read.parquet(staging)
         gate(batch_not_empty(rows, batch))
         kept = cleaned(rows)
@@ -392,7 +404,8 @@ def run_shop_monthly_load(spark: SparkSession, feeds: dict[str, DataFrame], batc
         after = read_fact(spark, out).agg(F.coalesce(F.max("f_id"), F.lit(0))).first()[0]
         fact = activity_fact(kept, products, brands, after).drop("category_code", "brand_name")
         day = F.to_date((F.col("ts") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")
-        (fact.withColumn("batch_id", F.lit(batch)).withColumn("event_date", day)
+        # A day's rows meet before they are written; else every task would add a file to every day.
+        (fact.withColumn("batch_id", F.lit(batch)).withColumn("event_date", day).hint("rebalance", "event_date")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "event_date").parquet(f"{out}/fact"))
         _record_loaded_files(rows, out, batch)
@@ -414,13 +427,19 @@ def _record_loaded_files(rows: DataFrame, out: str, batch: str) -> None:
 
 
 def run_shop_all_batches(spark: SparkSession, feeds: dict[str, DataFrame], out: str) -> list[tuple[str, str]]:
-    """Load every month batch in calendar order; a failing batch is reported and skipped."""
-    batches = [r[0] for r in reduce(DataFrame.unionByName, [f.select(batch_id().alias("b")) for f in feeds.values()])
-               .distinct().collect()]
+    """Load every month batch in calendar order; a failing batch is reported and skipped.
+
+    The feeds are read and typed once for all batches that are not loaded yet.
+    """
+    files = reduce(DataFrame.unionByName, [f.select("source_file").distinct() for f in feeds.values()])
+    batches = batch_order([r[0] for r in files.select(batch_id().alias("b")).distinct().collect()])
+    done = _marked(spark, out, "_batches")
+    pending = [b for b in batches if b not in done]
+    staging = stage_batches(feeds, pending, new_work_dir(spark, "shop-staging")) if pending else {}
     results = []
-    for b in batch_order(batches):
+    for b in batches:
         try:
-            run_shop_monthly_load(spark, feeds, b, out)
+            run_shop_monthly_load(spark, feeds, b, out, staging=staging.get(b))
             results.append((b, "loaded"))
         except CheckFailed as exc:
             results.append((b, f"failed: {exc}"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import storage
 from starloom.operators.quality import CheckFailed
 from starloom.plans import shop
 from starloom.sources.landed import FEED_SCHEMAS
@@ -86,3 +87,21 @@ def test_corrected_revenue_drops_days_that_a_batch_no_longer_has(spark, scratch)
     assert read() == [("2024-01-05", "a", 1), ("2024-01-05", "b", 1), ("2024-02-01", "a", 1)]
     shop.refresh_revenue(rows(("2024-02-09", "a", "2024-Feb")), "2024-Feb", scratch)
     assert read() == [("2024-01-05", "a", 1), ("2024-02-09", "a", 1)]
+
+
+def test_all_batches_read_the_feeds_once_and_write_a_file_per_day(spark, scratch, monkeypatch):
+    """Made-up rows; every shuffled part stays a task of its own, as with large batches."""
+    def month(m):
+        return [_row(m, f"05 09:00:{s:02d}", brand=f"b{s}") for s in range(30)]
+    feeds = _feeds(spark, multi=month(1) + month(2), electronics=[_row(1, "05 10:00:00"), _row(2, "05 10:00:00")],
+                   jewelry=[_row(1, "05 11:00:00"), _row(2, "05 11:00:00")])
+    calls, staged = [], shop.staged
+    monkeypatch.setattr(shop, "staged", lambda f: calls.append(f) or staged(f))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        results = shop.run_shop_all_batches(spark, feeds, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert results == [("2024-Jan", "loaded"), ("2024-Feb", "loaded")] and len(calls) == 1
+    assert sorted(map(tuple, shop.read_fact(spark, scratch).groupBy("batch_id").count().collect())) == [("2024-Feb", 32), ("2024-Jan", 32)]
+    assert len(storage.list_files(spark, f"{scratch}/fact", ".parquet")) == 2
