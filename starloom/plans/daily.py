@@ -26,7 +26,7 @@ from starloom.operators.quality import CheckFailed, check_constraints, check_dim
 from starloom.plans.music import MusicSources
 from starloom.schemas import DAILY_STAR, ddl
 from starloom.session import new_work_dir
-from starloom.sources.dated import FILE_DATE_PATTERN, file_date, render_template, stage_dated_log
+from starloom.sources.dated import FILE_DATE_PATTERN, file_date, read_dated_log, render_template, stage_dated_log
 from starloom.sources.json_files import land_log_files
 from starloom.sources.landed import read_log_records, read_song_records
 from starloom.sources.staging import stage_activity_log, stage_song_catalog
@@ -171,7 +171,7 @@ def log_dates(log_records: DataFrame) -> list[dt.date]:
 
 def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, out: str,
                        dates: list | None = None, rerun: bool = True, stop_on_failure: bool = False,
-                       catalog_format: str = "landed") -> DataFrame:
+                       catalog_format: str = "landed", log_format: str = "landed") -> DataFrame:
     """Load every run date, as the daily job would one date after another, in one pass.
 
     Each log row lands in the fact partition of the date its file names, and
@@ -182,11 +182,13 @@ def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, ou
     scheduled runs, a date that fails its gate keeps its facts and does not
     stop the others unless ``stop_on_failure``.  With ``rerun``, the middle
     date is then loaded again by the daily job itself, which must leave the
-    same state.  Returns the whole fact table.
+    same state.  Returns the whole fact table.  ``log_format`` is ``landed``,
+    or ``dated`` for a landed log kept by ``file_date``.
     """
-    records = read_log_records(spark, log_path).withColumn("run_date", file_date("log_file"))
+    records = read_dated_log(spark, log_path) if log_format == "dated" else read_log_records(spark, log_path).withColumn("file_date", file_date("log_file"))
     days = sorted(dates or log_dates(records))
-    log = stage_activity_log(records.where(F.col("run_date").isin(days))).withColumn("run_date", file_date("log_file"))
+    chosen = records.where(F.col("file_date").isin(days))
+    log = stage_activity_log(chosen, carry=("file_date",)).withColumnRenamed("file_date", "run_date")
     catalog = stage_song_catalog(read_song_records(spark, catalog_path, catalog_format))
     fact = daily_songplays(log, catalog, carry=("run_date",))
     (fact.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -210,7 +212,7 @@ def run_daily_backfill(spark: SparkSession, log_path: str, catalog_path: str, ou
         gate(spark.read.parquet(f"{out}/checks"))
     if rerun and days:
         try:
-            run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out, catalog_format=catalog_format)
+            run_daily_load(spark, log_path, catalog_path, days[len(days) // 2], out, log_format=log_format, catalog_format=catalog_format)
         except CheckFailed:
             if stop_on_failure:
                 raise
@@ -270,9 +272,11 @@ def run_file_backfill(spark: SparkSession, log_template: str, catalog_path: str,
     if not named_days:
         return listed.select("*", F.lit(0).cast("long").alias("events"), F.lit(0).cast("long").alias("facts"), F.lit("missing").alias("outcome"))
     landed = new_work_dir(spark, "landed-log")
-    land_log_files(spark, [f for day in named_days for f in files[day]]).write.parquet(landed)
-    run_daily_backfill(spark, landed, catalog_path, out, named_days, rerun=False, catalog_format=catalog_format)
-    events = read_log_records(spark, landed).groupBy(file_date("log_file").alias("run_date")).agg(F.count(F.lit(1)).alias("events"))
+    # Kept by date, so that no later step has to find the date in each row's file name.
+    records = land_log_files(spark, [f for day in named_days for f in files[day]])
+    records.withColumn("file_date", file_date("log_file")).write.partitionBy("file_date").parquet(landed)
+    run_daily_backfill(spark, landed, catalog_path, out, named_days, rerun=False, catalog_format=catalog_format, log_format="dated")
+    events = read_dated_log(spark, landed).groupBy(F.col("file_date").alias("run_date")).agg(F.count(F.lit(1)).alias("events"))
     facts = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/songplays").groupBy("run_date").agg(F.count(F.lit(1)).alias("facts"))
     empty = spark.read.parquet(f"{out}/checks").where("NOT passed AND subject LIKE 'users@%'")
     empty = empty.select(F.to_date(F.substring_index("subject", "@", -1)).alias("run_date"), F.lit("failed").alias("failed")).distinct()

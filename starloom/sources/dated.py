@@ -35,6 +35,11 @@ def store_dated_log(records: DataFrame, path: str) -> None:
     dated.hint("rebalance", "file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(path)
 
 
+def read_dated_log(spark: SparkSession, path: str) -> DataFrame:
+    """Landed log records kept by ``file_date``."""
+    return spark.read.schema(T.StructType([*schemas.LOG_RECORDS, T.StructField("file_date", T.DateType())])).parquet(path)
+
+
 def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str = "landed") -> DataFrame:
     """Typed log records of the files named for ``day``.
 
@@ -48,8 +53,7 @@ def stage_dated_log(spark: SparkSession, template: str, day: dt.date, fmt: str =
         records = read_log_records(spark, template).where(file_date("log_file") == F.lit(day))
         return stage_activity_log(records)
     if fmt == "dated":
-        stored = spark.read.schema(T.StructType([*schemas.LOG_RECORDS, T.StructField("file_date", T.DateType())])).parquet(template)
-        return stage_activity_log(stored.where(F.col("file_date") == F.lit(day)))
+        return stage_activity_log(read_dated_log(spark, template).where(F.col("file_date") == F.lit(day)))
     if fmt == "json":
         from starloom.sources.json_files import land_log_files
 

@@ -61,3 +61,10 @@ def test_numbers_run_across_gathered_blocks(spark):
     for coarse in (None, F.floor(F.col("v") / 9000)):
         numbered = sequence_numbers(rows, "n", [F.col("v")], [F.floor(F.col("v") / 100)], coarse=coarse).collect()
         assert [r.v for r in sorted(numbered, key=lambda r: r.n)] == sorted(values) and sorted(r.n for r in numbered) == list(range(1, 501))
+
+
+def test_backfill_takes_a_log_kept_by_date(spark, scratch, tables):
+    store_dated_log(read_log_records(spark, f"{tables}/listen_events.parquet"), f"{scratch}/log")
+    facts = [sorted(map(str, daily.run_daily_backfill(spark, path, f"{tables}/song_files.parquet", f"{scratch}/{fmt}", log_format=fmt).collect()))
+             for path, fmt in ((f"{scratch}/log", "dated"), (f"{tables}/listen_events.parquet", "landed"))]
+    assert facts[0] == facts[1] and facts[0]
